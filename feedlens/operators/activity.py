@@ -13,6 +13,7 @@ match filled with zeros) for comparison with tables it already filled.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -28,6 +29,7 @@ from feedlens.functions import (
     is_view,
     report_day,
     time_in,
+    utc_date,
 )
 from feedlens.sources.logs import COUNTERS
 
@@ -37,9 +39,11 @@ DIMENSIONS = ["gender", "age", "os"]
 SLICE_COLUMNS = ["event_date", "dimension", "dimension_value"] + COUNTERS
 
 
-def _day_rows(log: DataFrame, as_of) -> tuple[DataFrame, object]:
-    d = report_day(as_of)
-    return log.where(time_in("time", *day_bounds(d))), d
+def _dated_rows(log: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Rows dated ``first``..``last`` with their UTC ``event_date``."""
+    return log.where(time_in("time", *day_bounds(first, last))).withColumn(
+        "event_date", utc_date("time")
+    )
 
 
 def _latest_value(attr: str) -> Column:
@@ -51,18 +55,18 @@ def _latest_value(attr: str) -> Column:
 
 def user_feed_activity(feed: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Views and likes on day D per (user_id, os, gender, age), nulls grouped as values."""
-    rows, d = _day_rows(feed, as_of)
-    agg = rows.groupBy("user_id", *ATTRIBUTES).agg(
+    d = report_day(as_of)
+    agg = _dated_rows(feed, d, d).groupBy("event_date", "user_id", *ATTRIBUTES).agg(
         F.count_if(is_view()).alias("views"), F.count_if(is_like()).alias("likes")
     )
-    return agg.select(F.lit(d).alias("event_date"), "user_id", "os", "gender", "age", "views", "likes")
+    return agg.select("event_date", "user_id", "os", "gender", "age", "views", "likes")
 
 
 def _received_counters(messages: DataFrame) -> DataFrame:
-    """Per recipient: messages received and distinct senders."""
+    """Per date and recipient: messages received and distinct senders."""
     return (
         messages.where(F.col("receiver_id").isNotNull())
-        .groupBy(F.col("receiver_id").alias("user_id"))
+        .groupBy("event_date", F.col("receiver_id").alias("user_id"))
         .agg(
             F.count("*").alias("messages_received"),
             F.count_distinct("user_id").alias("users_received"),
@@ -76,15 +80,16 @@ def user_message_activity(messages: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame
     One row per sender or non-null recipient. Attributes come from the user's
     latest sent row with a non-null value; users who only received have none.
     """
-    rows, d = _day_rows(messages, as_of)
-    sent = rows.groupBy("user_id").agg(
+    d = report_day(as_of)
+    rows = _dated_rows(messages, d, d)
+    sent = rows.groupBy("event_date", "user_id").agg(
         F.count("*").alias("messages_sent"),
         F.count_distinct("receiver_id").alias("users_sent"),
         *[_latest_value(a) for a in ATTRIBUTES],
     )
-    joined = sent.join(_received_counters(rows), "user_id", "full")
+    joined = sent.join(_received_counters(rows), ["event_date", "user_id"], "full")
     return joined.select(
-        F.lit(d).alias("event_date"),
+        "event_date",
         "user_id",
         *ATTRIBUTES,
         *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ["messages_sent", "users_sent"]],
@@ -105,8 +110,8 @@ def user_message_activity_literal(messages: DataFrame, as_of=DEFAULT_AS_OF) -> D
     their distinct senders. One row per attribute combination u sent with;
     users who only received get none.
     """
-    rows, d = _day_rows(messages, as_of)
-    groups = rows.select("user_id", "receiver_id", *ATTRIBUTES).distinct()
+    d = report_day(as_of)
+    groups = _dated_rows(messages, d, d).select("user_id", "receiver_id", *ATTRIBUTES).distinct()
     by_sender = groups.groupBy("user_id").agg(
         F.count("*").alias("messages_received"),
         F.count_distinct("receiver_id").alias("users_received"),
@@ -130,16 +135,23 @@ def user_message_activity_literal(messages: DataFrame, as_of=DEFAULT_AS_OF) -> D
 
 
 def user_daily_profile(feed: DataFrame, messages: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """One row per user active on D: latest attributes, age band and six counters.
+    """One row per user active on D: latest attributes, age band and six counters."""
+    d = report_day(as_of)
+    return user_daily_profiles(feed, messages, d, d)
 
-    Feed rows and sent messages are unioned and aggregated per user in one pass
-    (views, likes, messages and distinct recipients sent, latest attributes);
-    the received side is aggregated per recipient; the two per-user tables are
-    joined on the user.
+
+def user_daily_profiles(feed: DataFrame, messages: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """One row per (date, user) active on each date of ``first``..``last``.
+
+    Feed rows and sent messages are unioned and aggregated per (date, user) in
+    one pass (views, likes, messages and distinct recipients sent, latest
+    attributes); the received side is aggregated per (date, recipient); the
+    two per-user tables are joined on (date, user).
     """
-    feed_rows, d = _day_rows(feed, as_of)
-    msg_rows, _ = _day_rows(messages, as_of)
+    feed_rows = _dated_rows(feed, first, last)
+    msg_rows = _dated_rows(messages, first, last)
     acts = feed_rows.select(
+        "event_date",
         "user_id",
         "time",
         *ATTRIBUTES,
@@ -149,6 +161,7 @@ def user_daily_profile(feed: DataFrame, messages: DataFrame, as_of=DEFAULT_AS_OF
         F.lit(None).cast("bigint").alias("receiver_id"),
     ).unionByName(
         msg_rows.select(
+            "event_date",
             "user_id",
             "time",
             *ATTRIBUTES,
@@ -158,16 +171,16 @@ def user_daily_profile(feed: DataFrame, messages: DataFrame, as_of=DEFAULT_AS_OF
             "receiver_id",
         )
     )
-    own = acts.groupBy("user_id").agg(
+    own = acts.groupBy("event_date", "user_id").agg(
         F.sum("is_view").alias("views"),
         F.sum("is_like").alias("likes"),
         F.sum("is_message").alias("messages_sent"),
         F.count_distinct("receiver_id").alias("users_sent"),
         *[_latest_value(a) for a in ATTRIBUTES],
     )
-    joined = own.join(_received_counters(msg_rows), "user_id", "full")
+    joined = own.join(_received_counters(msg_rows), ["event_date", "user_id"], "full")
     return joined.select(
-        F.lit(d).alias("event_date"),
+        "event_date",
         "user_id",
         "os",
         "gender",
@@ -215,16 +228,16 @@ def _slice_values(profile: DataFrame, unknown: str | None) -> DataFrame:
     return profile.select("event_date", F.inline(pairs), *COUNTERS)
 
 
-def _zero_age_rows(profile: DataFrame, event_date) -> DataFrame:
-    """The six age bands with zero counters, so empty bands still give a row."""
+def _zero_age_rows(profile: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """The six age bands with zero counters for each date, so empty bands still give a row."""
     labels = F.array(*[F.lit(label) for label, _, _ in AGE_BANDS])
     spark = profile.sparkSession
     return spark.range(1).select(
-        F.lit(event_date).cast("date").alias("event_date"),
+        F.explode(F.sequence(F.lit(first), F.lit(last))).alias("event_date"),
         F.lit("age").alias("dimension"),
         F.explode(labels).alias("dimension_value"),
-        *[F.lit(0).cast("bigint").alias(c) for c in COUNTERS],
-    )
+    ).select("event_date", "dimension", "dimension_value",
+             *[F.lit(0).cast("bigint").alias(c) for c in COUNTERS])
 
 
 def _sum_slices(values: DataFrame) -> DataFrame:
@@ -234,18 +247,23 @@ def _sum_slices(values: DataFrame) -> DataFrame:
 
 
 def daily_slices(profile: DataFrame, as_of=DEFAULT_AS_OF, literal: bool = False) -> DataFrame:
-    """Gender, age and OS slices of one day's profile in one long table.
+    """Slices of day D; see :func:`slices_for_dates`."""
+    d = report_day(as_of)
+    return slices_for_dates(profile, d, d, literal)
+
+
+def slices_for_dates(profile: DataFrame, first: dt.date, last: dt.date, literal: bool = False) -> DataFrame:
+    """Gender, age and OS slices of every date of first..last in one long table.
 
     One aggregation serves all three dimensions. The six age bands are always
     present. By default null or invalid values form an 'unknown' row; with
     ``literal=True`` (input from :func:`user_daily_profile_literal`) rows with
     no age band drop out of the age dimension and values are kept as stored.
     """
-    d = report_day(as_of)
     values = _slice_values(profile, unknown=None if literal else "unknown")
     if literal:
         values = values.where(F.col("dimension_value").isNotNull() | (F.col("dimension") != "age"))
-    values = values.unionByName(_zero_age_rows(profile, d))
+    values = values.unionByName(_zero_age_rows(profile, first, last))
     return _sum_slices(values).select(*SLICE_COLUMNS)
 
 
@@ -256,7 +274,7 @@ def dimension_slice(profile: DataFrame, dimension: str, as_of=DEFAULT_AS_OF) ->
     d = report_day(as_of)
     values = _slice_values(profile, unknown="unknown").where(F.col("dimension") == dimension)
     if dimension == "age":
-        values = values.unionByName(_zero_age_rows(profile, d))
+        values = values.unionByName(_zero_age_rows(profile, d, d))
     return _sum_slices(values).select(*SLICE_COLUMNS)
 
 

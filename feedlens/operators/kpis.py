@@ -61,7 +61,8 @@ def feed_kpis_all_days(feed: DataFrame) -> DataFrame:
 
 def feed_digest(kpis: DataFrame) -> DataFrame:
     """The morning text stating a day's feed numbers, one row per KPI row."""
-    ctr_text = F.coalesce(F.format_string("%.4f", F.col("ctr")), F.lit("n/a"))
+    ctr = F.col("ctr")
+    ctr_text = F.when(ctr.isNotNull(), F.format_string("%.4f", ctr)).otherwise(F.lit("n/a"))
     text = F.format_string(
         "Feed summary for %s: DAU %d, views %d, likes %d, CTR %s",
         F.date_format("event_date", "yyyy-MM-dd"),

@@ -89,3 +89,8 @@ def remove_staging_dir(spark: SparkSession, path: str) -> None:
         raise ValueError(f"not a staging folder: {path}")
     fs, hpath = _fs(spark, path)
     fs.delete(hpath, True)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())

@@ -98,13 +98,26 @@ def read_outbox(spark: SparkSession, path: str, channel: str | None = None) -> D
     return df if channel is None else df.where(F.col("channel") == channel)
 
 
-def write_chart(df: DataFrame, charts_dir: str, chart: str, run_key: str) -> None:
-    """Store the data behind one chart; a rerun of ``run_key`` replaces it."""
-    _overwrite_partitions(df.withColumn("run_key", F.lit(run_key)), f"{charts_dir}/{chart}", ["run_key"])
+def write_chart(df: DataFrame, charts_dir: str, chart: str, run_key: str) -> T.StructType:
+    """Store the data behind one chart; a rerun of ``run_key`` replaces it.
 
-
-def read_chart(spark: SparkSession, charts_dir: str, chart: str, run_key: str | None = None) -> DataFrame:
-    df = spark.read.parquet(f"{charts_dir}/{chart}")
+    Returns the stored schema, for reading the chart back even when it is empty.
+    """
+    out = df.withColumn("run_key", F.lit(run_key))
+    _overwrite_partitions(out, f"{charts_dir}/{chart}", ["run_key"])
+    return out.schema
+
+
+def read_chart(spark: SparkSession, charts_dir: str, chart: str, run_key: str | None = None,
+               schema: T.StructType | None = None) -> DataFrame:
+    """A stored chart table; with ``schema`` an absent or empty chart reads as no rows."""
+    path = f"{charts_dir}/{chart}"
+    if schema is not None:
+        if not path_exists(spark, path):
+            return spark.createDataFrame([], schema)
+        df = spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    else:
+        df = spark.read.parquet(path)
     return df if run_key is None else df.where(F.col("run_key") == run_key)
 
 
