@@ -213,13 +213,22 @@ def with_deviation(flags: DataFrame) -> DataFrame:
     return flags.withColumn("deviation", dev)
 
 
+def two_decimals(x: Column) -> Column:
+    """``x`` as text with two decimals, ties rounded to even as Python's formatting does.
+
+    Java's ``%.2f`` rounds ties up (40.625 gives 40.63); rounding first makes the
+    formatter only print digits that are already final.
+    """
+    return F.format_string("%.2f", round_even(x, 2))
+
+
 def alert_text(metric: Column, value: Column, deviation: Column) -> Column:
     """The alert message: metric, current value and change from the previous bucket."""
-    pct = F.when(deviation.isNotNull(), F.format_string("%.2f", deviation * 100)).otherwise(F.lit("n/a"))
+    pct = F.when(deviation.isNotNull(), two_decimals(deviation * 100)).otherwise(F.lit("n/a"))
     return F.format_string(
         "Metric %s:\ncurrent value - %s\ndeviation from previous value - %s%%",
         metric,
-        F.format_string("%.2f", value),
+        two_decimals(value),
         pct,
     )
 
