@@ -116,17 +116,25 @@ def metric_series(buckets: DataFrame, metrics: list[str] = METRICS) -> DataFrame
 
 
 def _with_rules(series: DataFrame, rules: DataFrame) -> DataFrame:
-    """Attach a and n per metric; a metric without a rule or with n < 1 fails the query."""
+    """Attach a and n per metric (null when the metric has no rule)."""
     rules = rules.select(
         "metric", F.col("fence_multiplier").alias("a"), F.col("window_rows").alias("n")
     )
-    joined = series.join(rules, "metric", "left")
-    checked_n = (
+    return series.join(rules, "metric", "left")
+
+
+def _checked_metric() -> Column:
+    """The metric column, failing the query for a row whose metric has no usable rule.
+
+    It is part of every output row, so no optimisation can skip the check for
+    a row that is returned.
+    """
+    return (
         F.when(F.col("n").isNull(), F.raise_error(F.concat(F.lit("no alert rule for metric "), F.col("metric"))))
         .when(F.col("n") < 1, F.raise_error(F.lit("window_rows must be at least 1")))
-        .otherwise(F.col("n"))
+        .otherwise(F.col("metric"))
+        .alias("metric")
     )
-    return joined.withColumn("n", checked_n.cast("int"))
 
 
 def score_series(series: DataFrame, rules: DataFrame, centred: bool) -> DataFrame:
@@ -172,7 +180,8 @@ def score_series(series: DataFrame, rules: DataFrame, centred: bool) -> DataFram
     smoothed = spread.groupBy("metric", F.col("k").alias("idx")).agg(
         F.avg("up_raw").alias("up"), F.avg("low_raw").alias("low")
     )
-    return fenced.join(smoothed, ["metric", "idx"], "left")
+    scored = fenced.join(smoothed, ["metric", "idx"], "left")
+    return scored.select(_checked_metric(), *[c for c in scored.columns if c != "metric"])
 
 
 def iqr_bands(series: DataFrame, rules: DataFrame) -> DataFrame:
