@@ -232,7 +232,7 @@ def _zero_age_rows(profile: DataFrame, first: dt.date, last: dt.date) -> DataFra
     """The six age bands with zero counters for each date, so empty bands still give a row."""
     labels = F.array(*[F.lit(label) for label, _, _ in AGE_BANDS])
     spark = profile.sparkSession
-    return spark.range(1).select(
+    return spark.range(0, 1, 1, 1).select(
         F.explode(F.sequence(F.lit(first), F.lit(last))).alias("event_date"),
         F.lit("age").alias("dimension"),
         F.explode(labels).alias("dimension_value"),

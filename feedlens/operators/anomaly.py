@@ -42,7 +42,7 @@ def _micros(t: dt.datetime) -> int:
 def bucket_grid(spark, period: Period) -> DataFrame:
     """Every 15-minute bucket start of ``period``."""
     start = _micros(period.start)
-    return spark.range(period.n_buckets).select(
+    return spark.range(0, period.n_buckets, 1, 1).select(
         F.timestamp_micros(F.lit(start) + F.col("id") * F.lit(BUCKET_MICROS)).alias("bucket")
     )
 
@@ -148,13 +148,12 @@ def score_series(series: DataFrame, rules: DataFrame, centred: bool) -> DataFram
     """
     pos = Window.partitionBy("metric").orderBy("bucket")
     base = _with_rules(series.withColumn("idx", F.row_number().over(pos)), rules)
-    lookback = base.select(
-        "metric", "idx", F.explode(F.sequence(F.col("idx") - F.col("n"), F.col("idx") - 1)).alias("j")
+    # Row j lies in the look-back of rows j+1..j+n: send its value there.
+    forward = base.select(
+        "metric", F.explode(F.sequence(F.col("idx") + 1, F.col("idx") + F.col("n"))).alias("idx"),
+        F.col("value").alias("v"),
     )
-    history = lookback.join(
-        base.select("metric", F.col("idx").alias("j"), F.col("value").alias("v")), ["metric", "j"]
-    )
-    quartiles = history.groupBy("metric", "idx").agg(
+    quartiles = forward.groupBy("metric", "idx").agg(
         F.count("v").alias("cnt"),
         F.percentile("v", 0.25).alias("p25"),
         F.percentile("v", 0.75).alias("p75"),

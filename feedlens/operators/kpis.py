@@ -118,7 +118,7 @@ def feed_weekly_active_users(
 def _date_grid(like: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
     """One row per date of ``first..last`` (a calendar of the report's own range)."""
     spark = like.sparkSession
-    return spark.range(1).select(
+    return spark.range(0, 1, 1, 1).select(
         F.explode(F.sequence(F.lit(first), F.lit(last))).alias("event_date")
     )
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feedlens.functions import DEFAULT_AS_OF, SPAN_END, SPAN_START, Period, floor_to_bucket
 from feedlens.operators import anomaly
 from feedlens.plans import inputs
+from feedlens.plans.concurrency import run_concurrently
 from feedlens.sources.tables import read_chart, run_key_of, write_chart, write_outbox
 
 
@@ -81,13 +82,17 @@ def alert_check_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
     schema = write_chart(_buckets(spark, data_dir, as_of), charts, "alert_buckets", run)
     stored = read_chart(spark, charts, "alert_buckets", run, schema).drop("run_key")
     series = anomaly.metric_series(stored)
-    write_chart(anomaly.iqr_bands(series, rules), charts, "alert_bands", run)
     latest = anomaly.alert_messages(anomaly.anomaly_flags(series, rules)).where(
         F.col("bucket") == F.lit(period.last_bucket)
     )
-    schema = write_chart(latest, charts, "alerts_sent", run)
-    sent = read_chart(spark, charts, "alerts_sent", run, schema).drop("run_key")
-    write_outbox(sent.select(alert_key().alias("key"), "text"), f"{wh}/outbox", "alerts", run)
+
+    def send():
+        schema = write_chart(latest, charts, "alerts_sent", run)
+        sent = read_chart(spark, charts, "alerts_sent", run, schema).drop("run_key")
+        write_outbox(sent.select(alert_key().alias("key"), "text"), f"{wh}/outbox", "alerts", run)
+        return sent
+
+    sent, _ = run_concurrently(send, lambda: write_chart(anomaly.iqr_bands(series, rules), charts, "alert_bands", run))
     return sent.select("metric", "bucket", "value", "deviation", "text")
 
 

@@ -95,8 +95,10 @@ def daily_activity_etl(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
 
 
 def run_slice_days(spark: SparkSession, data_dir: str, table: str, first: dt.date, last: dt.date) -> None:
-    """Compute the slices of ``first``..``last`` in one job and replace their partitions."""
-    create_slice_table(spark, table)
+    """Compute the slices of ``first``..``last`` in one job and replace their partitions.
+
+    The partitioned write creates the table when it is absent.
+    """
     feed, messages = inputs.logs(spark, data_dir)
     profile = activity.user_daily_profiles(feed, messages, first, last)
     write_slice_days(activity.slices_for_dates(profile, first, last), table)
@@ -135,11 +137,11 @@ def activity_backfill(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, s
     """
     table = f"{inputs.warehouse_of(spark, data_dir, warehouse)}/activity_backfill"
     first, last = parse_date(start), report_day(as_of)
-    create_slice_table(spark, table)
     done = finished_dates(spark, table)
     todo = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
     for lo, hi in _runs([d for d in todo if d not in done], days_per_job):
         run_slice_days(spark, data_dir, table, lo, hi)
+    create_slice_table(spark, table)
     return read_slice_table(spark, table).where(
         F.col("event_date").between(F.lit(first), F.lit(last))
     )

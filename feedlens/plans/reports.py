@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feedlens.functions import DEFAULT_AS_OF, DEFAULT_START, week_bounds
 from feedlens.operators import kpis, retention, segments
 from feedlens.plans import inputs
+from feedlens.plans.concurrency import run_concurrently
 from feedlens.sources.tables import read_chart, run_key_of, write_chart, write_outbox
 
 # --- feed report -----------------------------------------------------------
@@ -239,16 +240,31 @@ def app_report_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
     wh = inputs.warehouse_of(spark, data_dir, warehouse)
     run, charts = run_key_of(as_of), f"{wh}/charts"
     feed, messages = inputs.logs(spark, data_dir)
-    schema = write_chart(segments.app_daily_summary(feed, messages, as_of), charts, "app_daily_summary", run)
-    summary = read_chart(spark, charts, "app_daily_summary", run, schema).drop("run_key")
-    breakdown = segments.os_breakdown(segments.feed_segments(feed, as_of=as_of))
-    schema = write_chart(breakdown, charts, "os_breakdown", run)
-    stored = read_chart(spark, charts, "os_breakdown", run, schema).drop("run_key")
-    for measure in ("events_pct", "dau", "ctr"):
-        write_chart(segments.os_pivot(stored, measure), charts, f"os_pivot_{measure}", run)
-    for name, log in (("feed", feed), ("messages", messages)):
+
+    def summary_and_text():
+        schema = write_chart(segments.app_daily_summary(feed, messages, as_of), charts, "app_daily_summary", run)
+        stored = read_chart(spark, charts, "app_daily_summary", run, schema).drop("run_key")
+        write_outbox(app_report_text(stored, as_of), f"{wh}/outbox", "app_report", run)
+        return stored
+
+    def os_mix():
+        breakdown = segments.os_breakdown(segments.feed_segments(feed, as_of=as_of))
+        schema = write_chart(breakdown, charts, "os_breakdown", run)
+        stored = read_chart(spark, charts, "os_breakdown", run, schema).drop("run_key")
+        run_concurrently(*[
+            (lambda m=m: write_chart(segments.os_pivot(stored, m), charts, f"os_pivot_{m}", run))
+            for m in ("events_pct", "dau", "ctr")
+        ])
+
+    def matrix(name, log):
         rates = retention.retention_rates(retention.cohort_activity(log, as_of, "window"))
         write_chart(retention.retention_matrix(rates, as_of), charts, f"retention_matrix_{name}", run)
-    write_outbox(app_report_text(summary, as_of), f"{wh}/outbox", "app_report", run)
+
+    summary, _, _, _ = run_concurrently(
+        summary_and_text,
+        os_mix,
+        lambda: matrix("feed", feed),
+        lambda: matrix("messages", messages),
+    )
     return summary
 
