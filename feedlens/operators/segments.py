@@ -11,7 +11,7 @@ many-to-many join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions import (
@@ -260,9 +260,10 @@ def os_breakdown(segments: DataFrame) -> DataFrame:
         F.sum("views").cast("bigint").alias("views"),
         F.sum("likes").cast("bigint").alias("likes"),
     )
-    # One row per OS value of a date reaches this window.
-    total = F.sum("events").over(Window.partitionBy("event_date")).cast("bigint")
-    return per_os.withColumn("total_events", total).select(
+    # One total per date (at most the dates of the report), joined back to its OS rows;
+    # a date can hold many malformed OS values, so no window gathers them in one task.
+    totals = segments.groupBy("event_date").agg(F.sum("events").cast("bigint").alias("total_events"))
+    return per_os.join(totals, "event_date").select(
         "event_date",
         "os",
         "dau",
