@@ -77,17 +77,22 @@ def feed_digest(kpis: DataFrame) -> DataFrame:
 def feed_weekly_active_users(
     feed: DataFrame, as_of=DEFAULT_AS_OF, start=DEFAULT_START, days: int = 7
 ) -> DataFrame:
-    """For each date from start+6 through D: distinct users that day and over the 7 days ending it.
+    """For each date from start+6 through D: distinct feed users that day and over the 7 days ending it."""
+    return weekly_active_users(feed, as_of, start, days)
 
-    Each distinct user-day is spread to the (at most 7) report dates whose window
-    holds it, then counted per report date: the work is linear in user-days and
-    no user's rows are gathered in one place.
+
+def weekly_active_users(log: DataFrame, as_of=DEFAULT_AS_OF, start=DEFAULT_START, days: int = 7) -> DataFrame:
+    """Daily and rolling ``days``-day distinct users of any log with ``user_id`` and ``time``.
+
+    Each distinct user-day is spread to the (at most ``days``) report dates
+    whose window holds it, then counted per report date: the work is linear in
+    user-days and no user's rows are gathered in one place.
     """
     first_report = parse_date(start) + dt.timedelta(days=days - 1)
     last_report = report_day(as_of)
     scan_from = first_report - dt.timedelta(days=days - 1)
     user_days = (
-        feed.where(time_in("time", *day_bounds(scan_from, last_report)))
+        log.where(time_in("time", *day_bounds(scan_from, last_report)))
         .select("user_id", utc_date("time").alias("active_date"))
         .distinct()
     )
@@ -104,7 +109,7 @@ def feed_weekly_active_users(
         F.count_if(F.col("active_date") == F.col("event_date")).alias("dau"),
         F.count_distinct("user_id").alias("wau"),
     )
-    grid = _date_grid(feed, first_report, last_report)
+    grid = _date_grid(log, first_report, last_report)
     return (
         grid.join(counts, "event_date", "left")
         .select(
@@ -115,6 +120,23 @@ def feed_weekly_active_users(
     )
 
 
+def message_kpis_all_days(messages: DataFrame) -> DataFrame:
+    """Messenger headline numbers for every UTC date of the log.
+
+    message_dau: distinct senders; messages: rows; receivers: distinct non-null
+    recipients; messages_per_user: messages / message_dau at 2 places.
+    """
+    daily = messages.groupBy(utc_date("time").alias("event_date")).agg(
+        F.count_distinct("user_id").alias("message_dau"),
+        F.count("*").alias("messages"),
+        F.count_distinct("receiver_id").alias("receivers"),
+    )
+    return daily.select(
+        "event_date", "message_dau", "messages", "receivers",
+        round_even(ratio("messages", "message_dau"), 2).alias("messages_per_user"),
+    )
+
+
 def _date_grid(like: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
     """One row per date of ``first..last`` (a calendar of the report's own range)."""
     spark = like.sparkSession

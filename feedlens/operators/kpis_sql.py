@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from feedlens.operators.sql_fragments import D, FEED, WEEK_START, ratio, round_even
+from feedlens.operators.sql_fragments import D, FEED, MESSAGES, WEEK_START, ratio, round_even
 
 _DAILY = f"""
 SELECT d AS event_date, CAST(COUNT(DISTINCT user_id) AS BIGINT) AS dau,
@@ -35,8 +35,9 @@ SELECT event_date,
 FROM ({FEED_DAILY_KPIS_SQL})
 """
 
-FEED_WEEKLY_ACTIVE_USERS_SQL = f"""
-WITH ud AS (SELECT DISTINCT user_id, d FROM ({FEED}) WHERE d BETWEEN DATE '2025-03-03' AND {D}),
+def _weekly_active_users(log: str) -> str:
+    return f"""
+WITH ud AS (SELECT DISTINCT user_id, d FROM ({log}) WHERE d BETWEEN DATE '2025-03-03' AND {D}),
 cal AS (SELECT CAST(range AS DATE) AS event_date
         FROM range(DATE '2025-03-09', DATE '2025-03-30', INTERVAL 1 DAY))
 SELECT event_date,
@@ -45,3 +46,14 @@ SELECT event_date,
              WHERE ud.d BETWEEN cal.event_date - 6 AND cal.event_date) AS BIGINT) AS wau
 FROM cal
 """
+
+
+FEED_WEEKLY_ACTIVE_USERS_SQL = _weekly_active_users(FEED)
+MESSAGE_WEEKLY_ACTIVE_USERS_SQL = _weekly_active_users(MESSAGES)
+
+MESSAGE_KPIS_ALL_DAYS_SQL = f"""
+SELECT d AS event_date, CAST(COUNT(DISTINCT user_id) AS BIGINT) AS message_dau,
+       CAST(COUNT(*) AS BIGINT) AS messages, CAST(COUNT(DISTINCT receiver_id) AS BIGINT) AS receivers,
+       {round_even(ratio("COUNT(*)", "COUNT(DISTINCT user_id)"), 2)} AS messages_per_user
+FROM ({MESSAGES}) m GROUP BY d
+"""

@@ -62,20 +62,21 @@ RETENTION_MESSAGES_HISTORY_SQL = _retention(MESSAGES, "history")
 _DAYS = ["2025_03_23", "2025_03_24", "2025_03_25", "2025_03_26", "2025_03_27", "2025_03_28", "2025_03_29"]
 
 
-def _matrix(log: str) -> str:
+def _matrix(log: str, basis: str = "window") -> str:
     cols = ", ".join(
         f"MAX(CAST(users AS DOUBLE) / cohort_size) FILTER (WHERE event_date = DATE '{d.replace('_', '-')}') "
         f"AS d_{d}"
         for d in _DAYS
     )
     return f"""
-WITH {_cohorts(log, 'window')}, {_RETENTION}
+WITH {_cohorts(log, basis)}, {_RETENTION}
 SELECT source, start_date, {cols} FROM retention GROUP BY source, start_date
 """
 
 
 RETENTION_MATRIX_FEED_SQL = _matrix(FEED)
 RETENTION_MATRIX_MESSAGES_SQL = _matrix(MESSAGES)
+RETENTION_MATRIX_FEED_HISTORY_SQL = _matrix(FEED, "history")
 
 RETENTION_FULL_SPAN_SQL = f"""
 WITH ud AS (SELECT DISTINCT user_id, d FROM ({FEED}) WHERE d BETWEEN DATE '2025-03-03' AND {D}),

@@ -40,6 +40,17 @@ def feed_weekly_active_users(spark: SparkSession, data_dir: str, as_of=DEFAULT_A
     return kpis.feed_weekly_active_users(inputs.feed(spark, data_dir), as_of, start)
 
 
+def message_kpis_all_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messenger senders, messages and receivers for every date of the log."""
+    return kpis.message_kpis_all_days(inputs.messages(spark, data_dir))
+
+
+def message_weekly_active_users(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
+                                start=DEFAULT_START) -> DataFrame:
+    """Daily and 7-day distinct message senders for each date from start+6 through D."""
+    return kpis.weekly_active_users(inputs.messages(spark, data_dir), as_of, start)
+
+
 def feed_report_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
                     warehouse: str | None = None) -> DataFrame:
     """Daily feed report: D's digest to the outbox and the 7-day trend as a chart table.
@@ -191,6 +202,11 @@ def retention_matrix_messages(spark: SparkSession, data_dir: str, as_of=DEFAULT_
     return retention.retention_matrix(retention_messages(spark, data_dir, as_of), as_of)
 
 
+def retention_matrix_feed_history(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Cohort-by-date retention matrix of feed users, cohorts by first date ever."""
+    return retention.retention_matrix(retention_feed_history(spark, data_dir, as_of), as_of)
+
+
 def retention_full_span(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
                         start=DEFAULT_START) -> DataFrame:
     """Day-by-day retention of every daily feed cohort from start through D."""

@@ -35,6 +35,11 @@ CASES = {
     "feed_report_job": (reports.feed_report_job, kpis_sql.FEED_REPORT_JOB_SQL, True),
     "feed_kpis_all_days": (reports.feed_kpis_all_days, kpis_sql.FEED_KPIS_ALL_DAYS_SQL, False),
     "feed_weekly_active_users": (reports.feed_weekly_active_users, kpis_sql.FEED_WEEKLY_ACTIVE_USERS_SQL, False),
+    "message_kpis_all_days": (reports.message_kpis_all_days, kpis_sql.MESSAGE_KPIS_ALL_DAYS_SQL, False),
+    "message_weekly_active_users": (
+        reports.message_weekly_active_users, kpis_sql.MESSAGE_WEEKLY_ACTIVE_USERS_SQL, False),
+    "retention_matrix_feed_history": (
+        reports.retention_matrix_feed_history, retention_sql.RETENTION_MATRIX_FEED_HISTORY_SQL, False),
     "feed_segments": (reports.feed_segments, segments_sql.FEED_SEGMENTS_SQL, False),
     "feed_segments_literal": (reports.feed_segments_literal, segments_sql.FEED_SEGMENTS_LITERAL_SQL, False),
     "message_segments": (reports.message_segments, segments_sql.MESSAGE_SEGMENTS_SQL, False),
