@@ -12,6 +12,7 @@ from feedlens.operators import activity, quality
 from feedlens.plans import inputs
 from feedlens.session import list_subdirs, path_exists
 from feedlens.sources.tables import (
+    append_slice_rows,
     as_slice_rows,
     create_slice_table,
     read_slice_table,
@@ -81,27 +82,37 @@ def slice_totals_check(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF)
 
 
 def daily_activity_etl(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
-                       warehouse: str | None = None) -> DataFrame:
+                       warehouse: str | None = None, mode: str = "overwrite") -> DataFrame:
     """The daily job: D's slices written over D's partition of the slice table.
 
     Both logs are checked against their schemas on read; the table is created
     if absent; only D's partition is replaced, so a rerun for the same
-    ``as_of`` leaves the table unchanged. Returns D's rows as read back.
+    ``as_of`` leaves the table unchanged. ``mode="append"`` adds the rows
+    instead, as a plain appending load would (a rerun then repeats them).
+    Returns D's rows as read back.
     """
     table = f"{inputs.warehouse_of(spark, data_dir, warehouse)}/slice_table"
     d = report_day(as_of)
-    run_slice_days(spark, data_dir, table, d, d)
+    run_slice_days(spark, data_dir, table, d, d, mode)
     return read_slice_table(spark, table).where(F.col("event_date") == F.lit(d))
 
 
-def run_slice_days(spark: SparkSession, data_dir: str, table: str, first: dt.date, last: dt.date) -> None:
-    """Compute the slices of ``first``..``last`` in one job and replace their partitions.
+def run_slice_days(spark: SparkSession, data_dir: str, table: str, first: dt.date, last: dt.date,
+                   mode: str = "overwrite") -> None:
+    """Compute the slices of ``first``..``last`` in one job and write their partitions.
 
-    The partitioned write creates the table when it is absent.
+    ``mode`` is "overwrite" (replace those dates' partitions) or "append". The
+    partitioned write creates the table when it is absent.
     """
+    if mode not in ("overwrite", "append"):
+        raise ValueError(f"mode must be 'overwrite' or 'append', not {mode!r}")
     feed, messages = inputs.logs(spark, data_dir)
     profile = activity.user_daily_profiles(feed, messages, first, last)
-    write_slice_days(activity.slices_for_dates(profile, first, last), table)
+    slices = activity.slices_for_dates(profile, first, last)
+    if mode == "append":
+        append_slice_rows(slices, table)
+    else:
+        write_slice_days(slices, table)
 
 
 def finished_dates(spark: SparkSession, table: str) -> set[dt.date]:

@@ -12,6 +12,8 @@ from feedlens.sources.logs import (
     read_messages,
     read_slice_history,
     read_table,
+    register_views,
+    sql_over_logs,
     stream_log,
     table_path,
 )
@@ -28,6 +30,8 @@ __all__ = [
     "read_messages",
     "read_slice_history",
     "read_table",
+    "register_views",
+    "sql_over_logs",
     "stream_log",
     "table_path",
 ]

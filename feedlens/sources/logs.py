@@ -145,3 +145,26 @@ def stream_log(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(location)
+
+
+def register_views(spark: SparkSession, data_dir: str) -> list[str]:
+    """Register the tables of a folder as temporary views named after them, checked on read.
+
+    After this, ad-hoc Spark SQL can name ``feed_actions``, ``message_actions``,
+    ``slice_history`` and ``alert_rules`` directly. Returns the view names.
+    """
+    readers = {
+        "feed_actions": read_feed,
+        "message_actions": read_messages,
+        "slice_history": read_slice_history,
+        "alert_rules": read_alert_rules,
+    }
+    for name, reader in readers.items():
+        reader(spark, table_path(data_dir, name)).createOrReplaceTempView(name)
+    return list(readers)
+
+
+def sql_over_logs(spark: SparkSession, data_dir: str, text: str, args: dict | None = None) -> DataFrame:
+    """Run Spark SQL ``text`` (with named ``args`` such as ``:day``) over the tables of a folder."""
+    register_views(spark, data_dir)
+    return spark.sql(text, args=args or {})

@@ -65,6 +65,11 @@ def write_slice_days(df: DataFrame, path: str) -> None:
     _overwrite_partitions(as_slice_rows(df), path, ["event_date"])
 
 
+def append_slice_rows(df: DataFrame, path: str) -> None:
+    """Add rows to the slice table without replacing anything."""
+    as_slice_rows(df).write.mode("append").partitionBy("event_date").parquet(path)
+
+
 def replace_slice_days(spark: SparkSession, rows: DataFrame, path: str) -> None:
     """Write rows derived from the table itself back over their own partitions.
 

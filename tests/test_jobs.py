@@ -110,3 +110,21 @@ def test_validation_quarantines_unusable_feed_rows(spark, tmp_path):
     by_rule = {r["rule"]: r["count"] for r in bad.groupBy("rule").count().collect()}
     assert by_rule.get("action_invalid", 0) == counts[("feed_actions", "action_invalid")]
     assert by_rule.get("time_outside_span", 0) == counts[("feed_actions", "time_outside_span")]
+
+
+def test_append_mode_repeats_rows(spark, tmp_path):
+    src, wh = data_dir(SRC), str(tmp_path)
+    once = daily.daily_activity_etl(spark, src, warehouse=wh, mode="append").count()
+    twice = daily.daily_activity_etl(spark, src, warehouse=wh, mode="append").count()
+    assert twice == 2 * once
+
+
+def test_sql_over_logs(spark):
+    from feedlens.sources import sql_over_logs
+
+    text = (
+        "SELECT count(DISTINCT user_id) AS dau FROM feed_actions "
+        "WHERE time >= to_timestamp(:lo) AND time < to_timestamp(:hi)"
+    )
+    got = sql_over_logs(spark, data_dir(SRC), text, {"lo": "2025-03-29 00:00:00", "hi": "2025-03-30 00:00:00"})
+    assert got.collect()[0]["dau"] == reports.feed_daily_kpis(spark, data_dir(SRC)).collect()[0]["dau"]
