@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from feedlens.operators import activity_sql, anomaly_sql, kpis_sql, retention_sql, segments_sql
@@ -86,7 +88,7 @@ CASES = {
     "log_ingest_stream": (streams.log_ingest_stream, anomaly_sql.LOG_INGEST_STREAM_SQL, True),
 }
 
-FOLDERS = ("sf0.01", "odd")
+FOLDERS = tuple(os.environ.get("FEEDLENS_TEST_FOLDERS", "sf0.01,odd").split(","))
 
 
 @pytest.fixture(scope="module", params=FOLDERS)
