@@ -1,14 +1,19 @@
 """15-minute app metrics kept up to date from the two logs read as streams, and alerts on them.
 
 Exact distinct users per bucket cannot be kept by a streaming aggregation, and
-late rows of any delay must still count, so the stream lands compact facts
-instead: each micro-batch is reduced to one row per (bucket, log, user) and
-written into a facts table under partitions (date, batch_id). A replayed batch
-overwrites exactly its own partitions, which makes the sink idempotent and the
-whole job exactly-once together with the stream checkpoint. After each batch
-the metrics of the dates it touched are recomputed from the facts (partition
-pruned) and replace those dates in the metrics table; rows outside the span
-are dropped before anything is stored and hold nothing back.
+late rows of any delay must still count, so the stream keeps compact facts
+instead: one row per (bucket, log, user) with its row, view and like counts,
+in a table partitioned by date. Each micro-batch merges its own facts into the
+dates it touches (old facts of those dates plus the batch's, summed per key),
+and stamps each rewritten date with the batch id. Structured Streaming only
+ever replays the last uncommitted batch, and each date's partition is replaced
+atomically, so a replayed batch skips the dates already stamped with its id:
+the sink is idempotent and the job exactly-once with the stream checkpoint.
+A batch reads and rewrites only the dates it touches, so its work does not grow
+with the number of batches run before. The metrics of the touched dates are
+then recomputed from the facts and replace those dates in the metrics table.
+Rows outside the span are dropped before anything is stored and hold nothing
+back.
 
 With rules attached, each batch also rescores the zero-filled series from the
 span start to the latest bucket and sends alerts for closed buckets to the
@@ -35,7 +40,7 @@ from feedlens.functions import (
     utc_date,
 )
 from feedlens.operators import anomaly
-from feedlens.session import path_exists
+from feedlens.session import new_staging_dir, path_exists, remove_staging_dir
 from feedlens.sources.logs import FEED_SCHEMA, MESSAGE_SCHEMA, read_alert_rules, stream_log
 from feedlens.sources.tables import read_outbox, write_outbox
 
@@ -47,10 +52,11 @@ FACTS_SCHEMA = T.StructType(
         T.StructField("rows", T.LongType()),
         T.StructField("views", T.LongType()),
         T.StructField("likes", T.LongType()),
+        T.StructField("through_batch", T.LongType()),
         T.StructField("date", T.DateType()),
-        T.StructField("batch_id", T.LongType()),
     ]
 )
+FACT_KEYS = ["date", "bucket", "src", "user_id"]
 METRICS_SCHEMA = T.StructType(
     [
         T.StructField("bucket", T.TimestampType()),
@@ -122,25 +128,52 @@ class BucketSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        facts = batch.groupBy(
-            bucket_start("time").alias("bucket"), "src", "user_id"
+        n = int(batch_id)
+        fresh = batch.groupBy(
+            utc_date(bucket_start("time")).alias("date"), bucket_start("time").alias("bucket"), "src", "user_id"
         ).agg(
             F.count("*").alias("rows"),
             F.sum("is_view").alias("views"),
             F.sum("is_like").alias("likes"),
-        ).select(
-            "bucket", "src", "user_id", "rows", "views", "likes",
-            utc_date("bucket").alias("date"), F.lit(int(batch_id)).cast("long").alias("batch_id"),
         )
-        _write_partitions(facts, self.facts_path, ["date", "batch_id"])
-        if not path_exists(spark, self.facts_path):
+        touched = self._merge_facts(spark, fresh, n)
+        if touched is None:
             return
         stored = spark.read.schema(FACTS_SCHEMA).parquet(self.facts_path)
-        touched = stored.where(F.col("batch_id") == int(batch_id)).select("date").distinct()
         refreshed = metrics_from_facts(stored.join(touched, "date", "left_semi"))
         _write_partitions(refreshed.select(*[f.name for f in METRICS_SCHEMA.fields]), self.metrics_path, ["date"])
         if self.rules_path and self.outbox:
-            self.send_alerts(spark, f"batch-{int(batch_id):010d}", closed_only=True)
+            self.send_alerts(spark, f"batch-{n:010d}", closed_only=True)
+
+    def _merge_facts(self, spark: SparkSession, fresh: DataFrame, n: int) -> DataFrame | None:
+        """Merge a batch's facts into the dates it touches; returns those dates (None if none)."""
+        staging = new_staging_dir(spark, self.state_dir)
+        fresh.write.mode("overwrite").parquet(staging)
+        try:
+            staged = spark.read.schema(fresh.schema).parquet(staging)
+            touched = staged.select("date").distinct()
+            if not path_exists(spark, self.facts_path):
+                merged = staged.withColumn("through_batch", F.lit(n).cast("long"))
+            else:
+                old = spark.read.schema(FACTS_SCHEMA).parquet(self.facts_path).join(touched, "date", "left_semi")
+                done = old.groupBy("date").agg(F.max("through_batch").alias("t")).where(F.col("t") >= n)
+                todo = staged.join(done.select("date"), "date", "left_anti")
+                merged = (
+                    old.join(done.select("date"), "date", "left_anti").drop("through_batch")
+                    .unionByName(todo)
+                    .groupBy(*FACT_KEYS)
+                    .agg(F.sum("rows").alias("rows"), F.sum("views").alias("views"), F.sum("likes").alias("likes"))
+                    .withColumn("through_batch", F.lit(n).cast("long"))
+                )
+            out = new_staging_dir(spark, self.state_dir)
+            merged.select(*[f.name for f in FACTS_SCHEMA.fields]).write.mode("overwrite").parquet(out)
+            try:
+                _write_partitions(spark.read.schema(FACTS_SCHEMA).parquet(out), self.facts_path, ["date"])
+            finally:
+                remove_staging_dir(spark, out)
+            return touched.checkpoint(eager=True)
+        finally:
+            remove_staging_dir(spark, staging)
 
     def send_alerts(self, spark: SparkSession, run_key: str, closed_only: bool) -> None:
         """Send alerts not yet in the outbox; ``closed_only`` skips the latest bucket."""

@@ -87,3 +87,17 @@ def test_ingest_restart_is_exactly_once(spark, tmp_path):
     assert_same_rows(got, duck_rows(_duck(folder), anomaly_sql.LOG_INGEST_STREAM_SQL))
     quarantined = spark.read.parquet(f"{out}/quarantine")
     assert quarantined.where(F.col("rule").isin("action_invalid", "time_outside_span")).count() > 0
+
+
+def test_batch_outside_span_changes_nothing(spark, tmp_path):
+    folder, state = str(tmp_path / "logs"), str(tmp_path / "state")
+    _land_half(spark, folder, 0)
+    _run(spark, folder, state, False)
+    before = spark_rows(buckets.read_stream_metrics(spark, state))
+    # Rows with a wrong client clock only: made up for the test, all outside the span.
+    stray = read_feed(spark, table_path(data_dir(SRC), "feed_actions")).limit(5).withColumn(
+        "time", F.to_timestamp(F.lit("1970-01-01 00:00:00"))
+    )
+    stray.write.mode("append").parquet(f"{folder}/feed_actions")
+    _run(spark, folder, state, False)
+    assert_same_rows(spark_rows(buckets.read_stream_metrics(spark, state)), before)
