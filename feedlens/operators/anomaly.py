@@ -148,38 +148,63 @@ def score_series(series: DataFrame, rules: DataFrame, centred: bool) -> DataFram
     """
     pos = Window.partitionBy("metric").orderBy("bucket")
     base = _with_rules(series.withColumn("idx", F.row_number().over(pos)), rules)
-    # Row j lies in the look-back of rows j+1..j+n: send its value there.
+    # Row j lies in the look-back of rows j+1..j+n: its value is sent there. It is
+    # also sent to itself (offset 0) carrying its own columns, so one aggregation
+    # per position yields both the row and its quartiles, with no join back.
+    own = F.struct("bucket", "value", "a", "n")
+    # A metric without a rule keeps its own row (n taken as 0), so the check fails it.
+    n0 = F.coalesce(F.col("n"), F.lit(0))
     forward = base.select(
-        "metric", F.explode(F.sequence(F.col("idx") + 1, F.col("idx") + F.col("n"))).alias("idx"),
-        F.col("value").alias("v"),
-    )
-    quartiles = forward.groupBy("metric", "idx").agg(
-        F.count("v").alias("cnt"),
-        F.percentile("v", 0.25).alias("p25"),
-        F.percentile("v", 0.75).alias("p75"),
+        "metric",
+        F.explode(F.sequence(F.col("idx"), F.col("idx") + F.greatest(n0, F.lit(0)))).alias("k"),
+        "idx",
+        own.alias("own"),
+        "value",
+    ).withColumn("is_self", F.col("k") == F.col("idx"))
+    prior = F.when(~F.col("is_self"), F.col("value"))
+    quartiles = forward.groupBy("metric", F.col("k").alias("idx")).agg(
+        F.max(F.when(F.col("is_self"), F.col("own"))).alias("own"),
+        F.count(prior).alias("cnt"),
+        F.percentile(prior, 0.25).alias("p25"),
+        F.percentile(prior, 0.75).alias("p75"),
+    ).where(F.col("own").isNotNull())
+    full = F.col("cnt") == F.col("own.n")
+    fenced = quartiles.select(
+        "metric", "idx",
+        F.col("own.bucket").alias("bucket"), F.col("own.value").alias("value"),
+        F.col("own.a").alias("a"), F.col("own.n").alias("n"),
+        F.when(full, F.col("p25")).alias("q25"), F.when(full, F.col("p75")).alias("q75"),
     )
-    full = F.col("cnt") == F.col("n")
     fenced = (
-        base.join(quartiles, ["metric", "idx"], "left")
-        .withColumn("q25", F.when(full, F.col("p25")))
-        .withColumn("q75", F.when(full, F.col("p75")))
-        .withColumn("iqr", F.col("q75") - F.col("q25"))
+        fenced.withColumn("iqr", F.col("q75") - F.col("q25"))
         .withColumn("up_raw", F.col("q75") + F.col("a") * F.col("iqr"))
         .withColumn("low_raw", F.col("q25") - F.col("a") * F.col("iqr"))
     )
-    half_down = F.floor(F.col("n") / 2).cast("int")
-    half_up = F.ceil(F.col("n") / 2).cast("int")
+    # Each row's fences are sent to every row whose smoothing frame holds it;
+    # again the row also reaches itself with its own columns.
+    n1 = F.greatest(F.coalesce(F.col("n"), F.lit(1)), F.lit(1))
+    half_down = F.floor(n1 / 2).cast("int")
+    half_up = F.ceil(n1 / 2).cast("int")
     first_target = F.col("idx") - half_up + 1 if centred else F.col("idx")
-    spread = fenced.where(F.col("up_raw").isNotNull()).select(
+    keep = F.struct("bucket", "value", "a", "n", "q25", "q75", "iqr", "up_raw", "low_raw")
+    spread = fenced.select(
         "metric",
+        F.col("idx").alias("src_idx"),
         F.explode(F.sequence(first_target, F.col("idx") + half_down)).alias("k"),
+        keep.alias("own"),
         "up_raw",
         "low_raw",
     )
     smoothed = spread.groupBy("metric", F.col("k").alias("idx")).agg(
-        F.avg("up_raw").alias("up"), F.avg("low_raw").alias("low")
+        F.max(F.when(F.col("k") == F.col("src_idx"), F.col("own"))).alias("own"),
+        F.avg("up_raw").alias("up"),
+        F.avg("low_raw").alias("low"),
+    ).where(F.col("own").isNotNull())
+    scored = smoothed.select(
+        "metric", "idx", *[F.col(f"own.{c}").alias(c) for c in
+                           ["bucket", "value", "a", "n", "q25", "q75", "iqr", "up_raw", "low_raw"]],
+        "up", "low",
     )
-    scored = fenced.join(smoothed, ["metric", "idx"], "left")
     return scored.select(_checked_metric(), *[c for c in scored.columns if c != "metric"])
 
 
