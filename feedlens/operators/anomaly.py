@@ -4,10 +4,11 @@ Metrics are aggregated per 15-minute bucket straight from the logs, with the
 time range pushed into the scan. The detector needs, for every bucket, the
 quartiles of the previous n buckets and a mean over nearby fences, where n and
 the fence multiplier a come per metric from the rules table. Spark's window
-frames need constant bounds, so instead each row is spread to the positions
-whose frame holds it (``explode(sequence(...))``) and joined back on (metric,
-position): an equi-join over row positions that works for any n per metric,
-needs nothing collected to the driver, and costs O(rows * n).
+frames need constant bounds, so instead each row is sent to the positions
+whose frame holds it (``explode(sequence(...))``) and aggregated there, keyed
+by (metric, position); each row also reaches its own position carrying its
+own columns, so no join back is needed. This works for any n per metric,
+collects nothing to the driver, and costs O(rows * n).
 """
 
 from __future__ import annotations
