@@ -146,27 +146,31 @@ class BucketSink:
             self.send_alerts(spark, f"batch-{n:010d}", closed_only=True)
 
     def _merge_facts(self, spark: SparkSession, fresh: DataFrame, n: int) -> DataFrame | None:
-        """Merge a batch's facts into the dates it touches; returns those dates (None if none)."""
+        """Merge a batch's facts into the dates it touches; returns those dates."""
+        columns = [f.name for f in FACTS_SCHEMA.fields]
+        stamp = F.lit(n).cast("long").alias("through_batch")
+        if not path_exists(spark, self.facts_path):
+            # The first batch of a stream has nothing to merge with.
+            _write_partitions(fresh.select("*", stamp).select(*columns), self.facts_path, ["date"])
+            stored = spark.read.schema(FACTS_SCHEMA).parquet(self.facts_path)
+            return stored.select("date").distinct().checkpoint(eager=True)
         staging = new_staging_dir(spark, self.state_dir)
         fresh.write.mode("overwrite").parquet(staging)
         try:
             staged = spark.read.schema(fresh.schema).parquet(staging)
             touched = staged.select("date").distinct()
-            if not path_exists(spark, self.facts_path):
-                merged = staged.withColumn("through_batch", F.lit(n).cast("long"))
-            else:
-                old = spark.read.schema(FACTS_SCHEMA).parquet(self.facts_path).join(touched, "date", "left_semi")
-                done = old.groupBy("date").agg(F.max("through_batch").alias("t")).where(F.col("t") >= n)
-                todo = staged.join(done.select("date"), "date", "left_anti")
-                merged = (
-                    old.join(done.select("date"), "date", "left_anti").drop("through_batch")
-                    .unionByName(todo)
-                    .groupBy(*FACT_KEYS)
-                    .agg(F.sum("rows").alias("rows"), F.sum("views").alias("views"), F.sum("likes").alias("likes"))
-                    .withColumn("through_batch", F.lit(n).cast("long"))
-                )
+            old = spark.read.schema(FACTS_SCHEMA).parquet(self.facts_path).join(touched, "date", "left_semi")
+            done = old.groupBy("date").agg(F.max("through_batch").alias("t")).where(F.col("t") >= n)
+            todo = staged.join(done.select("date"), "date", "left_anti")
+            merged = (
+                old.join(done.select("date"), "date", "left_anti").drop("through_batch")
+                .unionByName(todo)
+                .groupBy(*FACT_KEYS)
+                .agg(F.sum("rows").alias("rows"), F.sum("views").alias("views"), F.sum("likes").alias("likes"))
+                .select("*", stamp)
+            )
             out = new_staging_dir(spark, self.state_dir)
-            merged.select(*[f.name for f in FACTS_SCHEMA.fields]).write.mode("overwrite").parquet(out)
+            merged.select(*columns).write.mode("overwrite").parquet(out)
             try:
                 _write_partitions(spark.read.schema(FACTS_SCHEMA).parquet(out), self.facts_path, ["date"])
             finally:
