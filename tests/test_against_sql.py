@@ -97,7 +97,7 @@ def folder(request):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, tmp_path, folder, name):
+def test_matches_duckdb_statement(spark, tmp_path, folder, name):
     job, sql, writes = CASES[name]
     src = data_dir(folder)
     df = job(spark, src, warehouse=str(tmp_path)) if writes else job(spark, src)
