@@ -7,7 +7,7 @@ from feedlens.streaming.buckets import (
     run_bucket_stream,
     start_bucket_stream,
 )
-from feedlens.streaming.ingest import read_landed, run_feed_ingest
+from feedlens.streaming.ingest import read_landed, run_feed_ingest, start_feed_ingest
 
 __all__ = [
     "BucketSink",
@@ -17,4 +17,5 @@ __all__ = [
     "run_bucket_stream",
     "run_feed_ingest",
     "start_bucket_stream",
+    "start_feed_ingest",
 ]

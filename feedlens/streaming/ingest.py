@@ -22,7 +22,7 @@ LANDED_SCHEMA = T.StructType(FEED_SCHEMA.fields + [T.StructField("event_date", T
 FEED_COLUMNS = [f.name for f in FEED_SCHEMA.fields]
 
 
-def run_feed_ingest(
+def start_feed_ingest(
     spark: SparkSession,
     location: str,
     out_dir: str,
@@ -30,27 +30,47 @@ def run_feed_ingest(
     span_end=SPAN_END,
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
-) -> None:
-    """Land the good rows of a feed log folder; runs until the available input is processed."""
+    trigger: dict | None = None,
+) -> list:
+    """Start the landing and quarantine queries of a feed log folder; returns both queries.
+
+    ``trigger`` is passed to ``DataStreamWriter.trigger``, e.g.
+    ``{"processingTime": "1 minute"}``; the default processes what is available
+    and stops.
+    """
     probe = spark.read.option("pathGlobFilter", file_glob).parquet(location) if file_glob else spark.read.parquet(location)
     check_schema(probe, FEED_SCHEMA, "feed_actions")
     out_dir = out_dir.rstrip("/")
+    when = trigger or {"availableNow": True}
     stream = stream_log(spark, location, FEED_SCHEMA, file_glob, max_files_per_trigger)
     tagged = stream.withColumn("_failed", feed_failures(stream, span_start, span_end))
     good = tagged.where(F.size("_failed") == 0).select(*FEED_COLUMNS, utc_date("time").alias("event_date"))
     bad = tagged.where(F.size("_failed") > 0).select(*FEED_COLUMNS, F.explode("_failed").alias("rule"))
-    queries = [
+    return [
         good.writeStream.format("parquet")
         .option("checkpointLocation", f"{out_dir}/checkpoints/landed")
         .partitionBy("event_date")
-        .trigger(availableNow=True)
+        .trigger(**when)
         .start(f"{out_dir}/landed"),
         bad.writeStream.format("parquet")
         .option("checkpointLocation", f"{out_dir}/checkpoints/quarantine")
         .partitionBy("rule")
-        .trigger(availableNow=True)
+        .trigger(**when)
         .start(f"{out_dir}/quarantine"),
     ]
+
+
+def run_feed_ingest(
+    spark: SparkSession,
+    location: str,
+    out_dir: str,
+    span_start=SPAN_START,
+    span_end=SPAN_END,
+    file_glob: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> None:
+    """Land the good rows of a feed log folder; runs until the available input is processed."""
+    queries = start_feed_ingest(spark, location, out_dir, span_start, span_end, file_glob, max_files_per_trigger)
     for q in queries:
         q.awaitTermination()
 

@@ -101,3 +101,19 @@ def test_batch_outside_span_changes_nothing(spark, tmp_path):
     stray.write.mode("append").parquet(f"{folder}/feed_actions")
     _run(spark, folder, state, False)
     assert_same_rows(spark_rows(buckets.read_stream_metrics(spark, state)), before)
+
+
+def test_ingest_with_processing_time_trigger(spark, tmp_path):
+    folder, out = str(tmp_path / "logs"), str(tmp_path / "out")
+    _land_half(spark, folder, 0)
+    queries = ingest.start_feed_ingest(
+        spark, f"{folder}/feed_actions", out, trigger={"processingTime": "1 second"}
+    )
+    try:
+        for q in queries:
+            q.processAllAvailable()
+    finally:
+        for q in queries:
+            q.stop()
+    got = spark_rows(ingest.read_landed(spark, out))
+    assert_same_rows(got, duck_rows(_duck(folder), anomaly_sql.LOG_INGEST_STREAM_SQL))
