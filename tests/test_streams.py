@@ -117,3 +117,19 @@ def test_ingest_with_processing_time_trigger(spark, tmp_path):
             q.stop()
     got = spark_rows(ingest.read_landed(spark, out))
     assert_same_rows(got, duck_rows(_duck(folder), anomaly_sql.LOG_INGEST_STREAM_SQL))
+
+
+def test_bucket_stream_with_processing_time_trigger(spark, tmp_path):
+    folder, state = str(tmp_path / "logs"), str(tmp_path / "state")
+    _land_half(spark, folder, 0)
+    _land_half(spark, folder, 1)
+    query = buckets.start_bucket_stream(
+        spark, f"{folder}/feed_actions", f"{folder}/message_actions", state,
+        trigger={"processingTime": "1 second"},
+    )
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = spark_rows(buckets.read_stream_metrics(spark, state))
+    assert_same_rows(got, duck_rows(_duck(folder), anomaly_sql.BUCKET_METRICS_STREAM_SQL))
