@@ -54,3 +54,24 @@ def test_approximate_users_within_tolerance(spark):
                 assert r[col] == 0
             else:
                 assert abs(r[col] - e[col]) <= 0.05 * e[col]
+
+
+def test_results_do_not_depend_on_session_time_zone(spark):
+    from feedlens.operators import anomaly_sql, kpis_sql
+    from tests.conftest import duck_over
+    from tests.support import assert_same_rows
+
+    src = data_dir("sf0.01")
+    con = duck_over(src)
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        for df, sql in (
+            (reports.feed_daily_kpis(spark, src), kpis_sql.FEED_DAILY_KPIS_SQL),
+            (alerts.bucket_metrics(spark, src).drop("bucket"), anomaly_sql.BUCKET_METRICS_SQL),
+        ):
+            cols = df.columns
+            want = (cols, [tuple(r) for r in con.sql(f"SELECT {', '.join(cols)} FROM ({sql})").fetchall()])
+            assert_same_rows((cols, [tuple(r) for r in df.collect()]), want)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
