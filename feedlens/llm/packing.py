@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.llm.batches import text_bytes, text_slices
-from feedlens.llm.tokens import TextEncoder, tokenizer_path
+from feedlens.llm.tokens import text_encoder, tokenizer_path
 from feedlens.llm.workspace import Workspace
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -86,7 +86,7 @@ def pack_documents(docs: DataFrame, tokenizer: str = "byte_bpe_50k.json", tokeni
     schema = [f.strip().split() for f in PIECES.split(",")]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer_path(tokenizer, tokenizer_dir))
+        encoder = text_encoder(tokenizer_path(tokenizer, tokenizer_dir))
         end = end_id.to_bytes(4, "little")
         types = {"long": pa.int64(), "int": pa.int32()}
         arrow = pa.schema([(name, types[kind]) for name, kind in schema])

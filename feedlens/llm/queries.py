@@ -10,13 +10,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.llm import external_shuffle, packing, token_store, warc
+from feedlens.llm import decontamination, external_shuffle, packing, token_store, warc
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, its words within ten-word spans of benchmark items, and a digest of those items."""
+    found = decontamination.find_contamination(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the pages to web archives with equal payloads stored once, then read every record back."""
     records = warc.read_archives(warc.write_archives(_table(spark, data_dir, "pages")), payloads=False)

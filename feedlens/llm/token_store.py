@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from feedlens.llm.batches import text_bytes, text_slices
 from feedlens.llm.files import open_file, open_new
 from feedlens.llm.perfect_hash import PerfectHash, mix
-from feedlens.llm.tokens import TextEncoder, tokenizer_path
+from feedlens.llm.tokens import text_encoder, tokenizer_path
 from feedlens.llm.workspace import Workspace
 
 SHARDS = "path string, first_key long, last_key long, n_documents long, n_ids long, id_bytes int"
@@ -87,7 +87,7 @@ def write_token_store(docs: DataFrame, tokenizer: str = "word_bpe_49k.json", tok
     folder = space.folder("shards")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, keys, lengths, path = TextEncoder(tokenizer_path(tokenizer, tokenizer_dir)), [], [], None
+        encoder, keys, lengths, path = text_encoder(tokenizer_path(tokenizer, tokenizer_dir)), [], [], None
         kind = np.dtype("<u2" if encoder.vocabulary_size <= 1 << 16 else "<u4")
         end = end_id.to_bytes(4, "little")
         for part in text_slices(batches):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import os
 import re
 
@@ -18,17 +19,22 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+@functools.lru_cache(maxsize=2)
+def text_encoder(path: str) -> TextEncoder:
+    """The encoder of this Python process, which later tasks on the same executor use again."""
+    return TextEncoder(path)
+
+
 class TextEncoder:
     """Ids of whole texts as little-endian unsigned 32-bit integers.
 
     It serves tokenizers that cut texts at white space before they merge
     anything, which makes the ids of a text those of its words in a row. Ids of
-    words are kept for the next texts, up to ``max_words`` words; frequent
-    words are thus encoded once per task. Special tokens written in a text are
-    ordinary text.
+    words are kept for the next texts, up to ``max_words`` words and then those
+    of the latest texts. Special tokens written in a text are ordinary text.
     """
 
-    def __init__(self, path: str, max_words: int = 300_000):
+    def __init__(self, path: str, max_words: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
@@ -45,10 +51,10 @@ class TextEncoder:
         """Ids of each UTF-8 text; texts of a call share memory, so pass a bounded slice."""
         words = [self._words(text) for text in texts]
         known = self._known
-        new = list(set().union(*words).difference(known))
+        distinct = set().union(*words)
+        new = list(distinct.difference(known))
         if len(known) + len(new) > self._max_words:
-            known.clear()
-            new = list(set().union(*words))
+            known = self._known = {word: known[word] for word in distinct.intersection(known)}
         for start in range(0, len(new), 10_000):
             part = new[start:start + 10_000]
             plain = [w.decode() if isinstance(w, bytes) else w for w in part]
