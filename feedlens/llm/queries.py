@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.llm import decontamination, external_shuffle, packing, token_store, warc
+from feedlens.llm import credentials, decontamination, external_shuffle, packing, token_store, warc
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -42,6 +42,17 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_store.look_up(token_store.write_token_store(docs), docs)
 
 
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, counts of plain secrets, a digest of their places, and all spans with the linked ones."""
+    found = credentials.find_secrets(_table(spark, data_dir, "documents"))
+    kinds = credentials.BASE_KINDS
+    base = F.filter("spans", lambda s: s["kind"] < len(kinds))
+    counts = [F.size(F.filter("spans", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{kind}")
+              for i, kind in enumerate(kinds)]
+    return found.select("doc_id", *counts, F.sha2(credentials.named(base), 256).alias("base_sha256"),
+                        credentials.named(F.col("spans")).alias("spans"))
+
+
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shuffle the corpus into 16 shards that differ by one row at most; each document's place."""
     shards = external_shuffle.shuffle_into_shards(_table(spark, data_dir, "documents"))
