@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.llm import credentials, decontamination, external_shuffle, packing, token_store, warc
+from feedlens.llm import credentials, decontamination, external_shuffle, packing, similar, token_store, warc
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -42,6 +42,11 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_store.look_up(token_store.write_token_store(docs), docs)
 
 
+def similar_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document its class of near-duplicates and the number of documents it is similar to."""
+    return similar.similar_documents(_table(spark, data_dir, "documents")).select("doc_id", "class_id", "n_links")
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, counts of plain secrets, a digest of their places, and all spans with the linked ones."""
     found = credentials.find_secrets(_table(spark, data_dir, "documents"))
