@@ -3,17 +3,55 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from feedlens.llm import packing
+from feedlens.llm import credentials, decontamination, packing, similar, toxicity
+from feedlens.llm.queries import toxicity_training
 from feedlens.llm.workspace import Workspace
 
 
+def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose id and text are in ``dropped`` (``doc_id``, ``text_hash``)."""
+    gone = dropped.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
+    return docs.join(gone, docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_hash")), "left_anti")
+
+
+def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drop documents whose worst window is toxic (0.3 or more)."""
+    network = toxicity.fit(toxicity_training(spark, data_dir))
+    return toxicity.score_toxicity(docs, network).where("toxicity < 0.3").select(*docs.columns)
+
+
+def drop_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keep the document with the smallest id of each class of near-duplicates; rows equal in id and text count once."""
+    classes = similar.similar_documents(docs)
+    return _without(docs, classes.where("doc_id <> class_id"))
+
+
+def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drop documents that share ten words in a row with a benchmark item."""
+    benchmark = spark.read.parquet(f"{data_dir.rstrip('/')}/benchmark.parquet")
+    found = decontamination.find_contamination(docs, benchmark).where("n_hit > 0").select("doc_id").distinct()
+    return docs.join(found.withColumnRenamed("doc_id", "_id"), docs["doc_id"].eqNullSafe(F.col("_id")), "left_anti")
+
+
+def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Replace secrets in the texts by a mark; every document stays."""
+    return credentials.redact(docs)
+
+
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Place the documents in training sequences of 1024 tokens."""
     return packing.pack_documents(docs)
 
 
-STAGES = [("packing", pack)]
+STAGES = [
+    ("toxicity", drop_toxic),
+    ("near_duplicates", drop_similar),
+    ("decontamination", drop_contaminated),
+    ("secrets", redact_secrets),
+    ("packing", pack),
+]
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.llm import credentials, decontamination, external_shuffle, packing, similar, token_store, warc
+from feedlens.llm import credentials, decontamination, external_shuffle, packing, quality_rules, similar, token_store, toxicity, warc
+from feedlens.llm.workspace import Workspace
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -25,6 +26,35 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
                         (F.col("n_hit") > 0).alias("contaminated"))
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document its counts and whether to keep it, by fixed limits and by rules learned from ``labels``."""
+    space = Workspace(spark, "quality")
+    counts = space.save(quality_rules.text_counts(_table(spark, data_dir, "documents")), "counts")
+    measured = counts.selectExpr("*", *[f"{sql} AS {name}" for name, sql in quality_rules.MEASURES.items()])
+    labels = _table(spark, data_dir, "labels").where("quality IN (0, 1)").selectExpr("doc_id", "1 - quality AS junk")
+    rules = quality_rules.learn_rules(space.save(
+        measured.select("doc_id", *quality_rules.MEASURES).join(labels, "doc_id"), "labelled"))
+    failed = F.expr("n_words < 20 OR 100 * n_repeat_words > 30 * n_words")
+    return measured.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                           failed.alias("base_failed"),
+                           (~failed & F.expr(quality_rules.case_expression(rules))).alias("kept"))
+
+
+def toxicity_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled documents without those held out for measuring (a quarter, by a checksum of their ids)."""
+    learned = F.crc32(F.col("doc_id").cast("string")) % 4 != 2
+    labels = _table(spark, data_dir, "labels").where(learned).select("doc_id", "toxic")
+    return _table(spark, data_dir, "documents").select("doc_id", "text").join(labels, "doc_id")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of each document, from 0 to 1, and whether it counts as toxic."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    scored = toxicity.score_toxicity(docs, toxicity.fit(toxicity_training(spark, data_dir)))
+    return scored.select("doc_id", (F.crc32(F.col("doc_id").cast("string")) % 4 == 2).alias("held_out"),
+                         F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.3).cast("int").alias("predicted"))
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the pages to web archives with equal payloads stored once, then read every record back."""
     records = warc.read_archives(warc.write_archives(_table(spark, data_dir, "pages")), payloads=False)
