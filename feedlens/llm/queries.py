@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.llm import credentials, decontamination, external_shuffle, packing, quality_rules, similar, token_store, toxicity, warc
+from feedlens.llm import credentials, decontamination, external_shuffle, log_bilinear, packing, quality_rules, similar, token_store, toxicity, warc
 from feedlens.llm.workspace import Workspace
 
 
@@ -88,6 +88,14 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
                         credentials.named(F.col("spans")).alias("spans"))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability by word counts and by a language model; a seventh is held out of learning."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    scored = log_bilinear.score_texts(docs, docs.where(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shuffle the corpus into 16 shards that differ by one row at most; each document's place."""
     shards = external_shuffle.shuffle_into_shards(_table(spark, data_dir, "documents"))
