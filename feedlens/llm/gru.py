@@ -23,7 +23,7 @@ def features(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     own = np.array([xxhash.xxh32_intdigest(w) % ROWS for w in words], np.int64)
     marked = np.frombuffer(b"".join(b"<%b>" % w for w in words), np.uint8).astype(np.int64)
     lengths = np.array([len(w) + 2 for w in words], np.int64)
-    owner, ends = np.repeat(np.arange(len(words)), lengths), np.repeat(np.cumsum(lengths), lengths)
+    owner, ends = np.repeat(np.arange(len(words), dtype=np.int32), lengths), np.repeat(np.cumsum(lengths), lengths)
     rows, owners = [], []
     for size in _GRAMS:
         n = max(len(marked) - size + 1, 0)
@@ -31,7 +31,7 @@ def features(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         for j in range(size):
             code = (code * 1_000_003 + marked[j:j + n]) & 0xFFFFFFFFFF
         whole = np.arange(n) + size <= ends[:n]
-        rows.append(((code ^ (code >> 17)) % ROWS)[whole])
+        rows.append(((code ^ (code >> 17)) % ROWS)[whole].astype(np.int32))
         owners.append(owner[:n][whole])
     owners, rows = np.concatenate(owners), np.concatenate(rows)
     order = np.argsort(owners, kind="stable")

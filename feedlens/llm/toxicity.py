@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedlens.llm.batches import text_bytes, text_slices
 from feedlens.llm.gru import Adam, Network, features
@@ -108,7 +109,7 @@ class Scorer:
         return 1 / (1 + np.exp(-np.maximum.reduceat(np.concatenate(logits), first).astype(np.float64)))
 
 
-def fit(labelled: DataFrame, per_class: int = 2000) -> Network:
+def fit(labelled: DataFrame, per_class: int = 1500) -> Network:
     """Train on ``labelled`` (``doc_id``, ``text``, ``toxic``), on at most ``per_class`` rows of each label.
 
     Which rows is decided by a hash of ``doc_id``. Null labels are left out.
@@ -137,5 +138,4 @@ def score_toxicity(docs: DataFrame, network: Network) -> DataFrame:
                                              names=[*part.schema.names, "toxicity"])
 
     kept = docs.select(*[f"`{name}`" for name in names])
-    schema = kept.schema.add("toxicity", "double")
-    return kept.mapInArrow(score, schema)
+    return kept.mapInArrow(score, T.StructType([*kept.schema.fields, T.StructField("toxicity", T.DoubleType())]))
