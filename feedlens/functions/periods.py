@@ -126,3 +126,8 @@ def bucket_hm(col: str | Column) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     minute_of_day = F.floor(F.pmod(F.unix_micros(c), F.lit(DAY_MICROS)) / F.lit(60_000_000))
     return F.format_string("%02d:%02d", F.floor(minute_of_day / 60), F.pmod(minute_of_day, F.lit(60)))
+
+
+def bucket_label(col: str | Column) -> Column:
+    """Start of a 15-minute bucket as 'yyyy-MM-ddTHH:mm:00' in UTC, one label per instant."""
+    return F.concat(utc_date(col).cast("string"), F.lit("T"), bucket_hm(col), F.lit(":00"))

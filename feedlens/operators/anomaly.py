@@ -41,10 +41,10 @@ def _micros(t: dt.datetime) -> int:
 
 
 def bucket_grid(spark, period: Period) -> DataFrame:
-    """Every 15-minute bucket start of ``period``."""
-    start = _micros(period.start)
-    return spark.range(0, period.n_buckets, 1, 1).select(
-        F.timestamp_micros(F.lit(start) + F.col("id") * F.lit(BUCKET_MICROS)).alias("bucket")
+    """Every 15-minute bucket up to the last full one of ``period``, also the one it starts within."""
+    first, last = (_micros(t) // BUCKET_MICROS for t in (period.start, period.end))
+    return spark.range(first, max(first, last), 1, 1).select(
+        F.timestamp_micros(F.col("id") * F.lit(BUCKET_MICROS)).alias("bucket")
     )
 
 

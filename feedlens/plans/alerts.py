@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.functions import DEFAULT_AS_OF, SPAN_END, SPAN_START, Period, floor_to_bucket
+from feedlens.functions.periods import bucket_label
 from feedlens.operators import anomaly
 from feedlens.plans import inputs
 from feedlens.plans.concurrency import run_concurrently
@@ -63,7 +64,7 @@ def alert_messages(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> D
 
 def alert_key(metric="metric", bucket="bucket"):
     """Outbox key of an alert: metric and bucket start, e.g. 'views@2025-03-30T11:45:00'."""
-    return F.concat_ws("@", F.col(metric), F.date_format(F.col(bucket), "yyyy-MM-dd'T'HH:mm:ss"))
+    return F.concat_ws("@", F.col(metric), bucket_label(bucket))
 
 
 def alert_check_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,

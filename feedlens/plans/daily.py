@@ -13,11 +13,11 @@ from feedlens.plans import inputs
 from feedlens.session import list_subdirs, path_exists
 from feedlens.sources.tables import (
     append_slice_rows,
-    as_slice_rows,
     create_slice_table,
     read_slice_table,
     replace_slice_days,
     write_slice_days,
+    write_slice_table,
 )
 
 
@@ -174,15 +174,14 @@ def upsert_slices(spark: SparkSession, table: str, new_rows: DataFrame) -> None:
 
 def slice_table_upsert(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
                        warehouse: str | None = None) -> DataFrame:
-    """Merge D's slices into a slice table that starts as ``slice_history``.
+    """Merge D's slices into a copy of ``slice_history``, taken anew in every run; returns the whole table.
 
-    Returns the whole table after the merge; running it twice gives the same table.
+    D's slices are stored before the merge, which reads them more than once.
     """
     table = f"{inputs.warehouse_of(spark, data_dir, warehouse)}/slice_table_merged"
-    if not path_exists(spark, table):
-        write_slice_days(inputs.slice_history(spark, data_dir), table)
-    slices = activity.daily_slices(_profile(spark, data_dir, as_of), as_of)
-    upsert_slices(spark, table, as_slice_rows(slices))
+    write_slice_table(inputs.slice_history(spark, data_dir), table)
+    write_slice_table(activity.daily_slices(_profile(spark, data_dir, as_of), as_of), f"{table}_day")
+    upsert_slices(spark, table, read_slice_table(spark, f"{table}_day"))
     return read_slice_table(spark, table)
 
 
@@ -194,8 +193,7 @@ def repair_slice_table(spark: SparkSession, table: str) -> None:
 def slice_history_repair(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Remove repeated loads from (a stored copy of) ``slice_history``; returns the table."""
     table = f"{inputs.warehouse_of(spark, data_dir, warehouse)}/slice_history_repaired"
-    if not path_exists(spark, table):
-        write_slice_days(inputs.slice_history(spark, data_dir), table)
+    write_slice_table(inputs.slice_history(spark, data_dir), table)
     repair_slice_table(spark, table)
     return read_slice_table(spark, table)
 
@@ -205,5 +203,5 @@ def log_validation(spark: SparkSession, data_dir: str, warehouse: str | None = N
     feed, messages = inputs.logs(spark, data_dir)
     _, bad = quality.split_feed(feed)
     quarantine = f"{inputs.warehouse_of(spark, data_dir, warehouse)}/quarantine/feed_actions"
-    bad.write.mode("overwrite").partitionBy("rule").parquet(quarantine)
+    bad.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("rule").parquet(quarantine)
     return quality.log_validation(feed, messages)

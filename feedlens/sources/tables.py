@@ -3,7 +3,8 @@
 All of them are Parquet folders partitioned by a key the job owns (a date, a
 channel and run, a chart and run). Writes use dynamic partition overwrite, so a
 rerun replaces exactly the partitions it wrote before and leaves all others
-alone; this makes every job safe to retry after a failure.
+alone; this makes every job safe to retry after a failure. A run's messages and
+charts replace those of an earlier run for the same key even if there are none now.
 """
 
 from __future__ import annotations
@@ -38,6 +39,12 @@ def _overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) -
     )
 
 
+def _replace_partition(df: DataFrame, path: str, **keys: str) -> None:
+    """Make ``df`` the whole content of one partition, also when it has no rows."""
+    folder = "/".join([path, *(f"{name}={value}" for name, value in keys.items())])
+    df.drop(*keys).write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
+
+
 def as_slice_rows(df: DataFrame) -> DataFrame:
     """Slice rows in the stored layout: counters as doubles."""
     return df.select(
@@ -65,6 +72,12 @@ def write_slice_days(df: DataFrame, path: str) -> None:
     _overwrite_partitions(as_slice_rows(df), path, ["event_date"])
 
 
+def write_slice_table(df: DataFrame, path: str) -> None:
+    """Make ``df`` the whole slice table, whatever it held before."""
+    rows = as_slice_rows(df).write.mode("overwrite").option("partitionOverwriteMode", "static")
+    rows.partitionBy("event_date").parquet(path)
+
+
 def append_slice_rows(df: DataFrame, path: str) -> None:
     """Add rows to the slice table without replacing anything."""
     as_slice_rows(df).write.mode("append").partitionBy("event_date").parquet(path)
@@ -93,7 +106,7 @@ def write_outbox(rows: DataFrame, path: str, channel: str, run_key: str) -> None
         F.lit(channel).alias("channel"),
         F.lit(run_key).alias("run_key"),
     )
-    _overwrite_partitions(out, path, ["channel", "run_key"])
+    _replace_partition(out, path, channel=channel, run_key=run_key)
 
 
 def read_outbox(spark: SparkSession, path: str, channel: str | None = None) -> DataFrame:
@@ -109,7 +122,7 @@ def write_chart(df: DataFrame, charts_dir: str, chart: str, run_key: str) -> T.S
     Returns the stored schema, for reading the chart back even when it is empty.
     """
     out = df.withColumn("run_key", F.lit(run_key))
-    _overwrite_partitions(out, f"{charts_dir}/{chart}", ["run_key"])
+    _replace_partition(out, f"{charts_dir}/{chart}", run_key=run_key)
     return out.schema
 
 

@@ -39,6 +39,7 @@ from feedlens.functions import (
     time_in,
     utc_date,
 )
+from feedlens.functions.periods import bucket_label
 from feedlens.operators import anomaly
 from feedlens.session import new_staging_dir, path_exists, remove_staging_dir
 from feedlens.sources.logs import FEED_SCHEMA, MESSAGE_SCHEMA, read_alert_rules, stream_log
@@ -191,7 +192,7 @@ class BucketSink:
 
 
 def _alert_key():
-    return F.concat_ws("@", F.col("metric"), F.date_format("bucket", "yyyy-MM-dd'T'HH:mm:ss"))
+    return F.concat_ws("@", F.col("metric"), bucket_label("bucket"))
 
 
 def read_stream_metrics(spark: SparkSession, state_dir: str) -> DataFrame:

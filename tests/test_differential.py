@@ -1,4 +1,4 @@
-"""Random inputs checked against pandas: rolling quartiles, smoothing and age bands."""
+"""Random inputs checked in plain Python and pandas: rolling quartiles, smoothing and age bands."""
 
 from __future__ import annotations
 
@@ -20,20 +20,26 @@ values = st.lists(
 )
 
 
-def _pandas_bands(vals, a, n, centred):
-    s = pd.Series([math.nan if v is None else v for v in vals], dtype="float64")
-    prev = s.shift(1)
-    q25 = prev.rolling(n).quantile(0.25)
-    q75 = prev.rolling(n).quantile(0.75)
-    iqr = q75 - q25
-    up, low = q75 + a * iqr, q25 - a * iqr
-    if centred:
-        up = up.rolling(n, center=True, min_periods=1).mean()
-        low = low.rolling(n, center=True, min_periods=1).mean()
-    else:
-        up = up.rolling(n // 2 + 1, min_periods=1).mean()
-        low = low.rolling(n // 2 + 1, min_periods=1).mean()
-    return q25.tolist(), q75.tolist(), low.tolist(), up.tolist()
+def _quartile(values, q):
+    """The value at position q(n-1) of the sorted values, linearly between its neighbours."""
+    ordered = sorted(values)
+    below, part = divmod(q * (len(ordered) - 1), 1)
+    return ordered[int(below)] + part * (ordered[min(int(below) + 1, len(ordered) - 1)] - ordered[int(below)])
+
+
+def _expected_row(vals, i, a, n, centred):
+    """Quartiles of the n values before row i, and the mean fences of the rows around or up to it."""
+    def quartiles(row):
+        if row < n or None in vals[row - n:row]:
+            return None
+        return _quartile(vals[row - n:row], 0.25), _quartile(vals[row - n:row], 0.75)
+
+    last = i + (n + 1) // 2 - 1 if centred else i
+    known = [q for row in range(max(i - n // 2, 0), min(last, len(vals) - 1) + 1) if (q := quartiles(row))]
+    lows = [first - a * (third - first) for first, third in known]
+    ups = [third + a * (third - first) for first, third in known]
+    mean = lambda x: sum(x) / len(x) if x else None
+    return *(quartiles(i) or (None, None)), mean(lows), mean(ups)
 
 
 def _close(x, y):
@@ -45,18 +51,15 @@ def _close(x, y):
 @settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(vals=values, a=st.sampled_from([1.5, 3.8, 4.0, 6.5]), n=st.sampled_from([1, 2, 3, 4, 5]),
        centred=st.booleans())
-def test_bands_match_pandas_rolling(spark, vals, a, n, centred):
+def test_bands_match_their_definition(spark, vals, a, n, centred):
     series = spark.createDataFrame(
         [("m", BASE + dt.timedelta(minutes=15 * i), v) for i, v in enumerate(vals)],
         "metric string, bucket timestamp, value double",
     )
     got = anomaly.score_series(series, rules(spark, [("m", a, n)]), centred).orderBy("bucket").collect()
-    q25, q75, low, up = _pandas_bands(vals, a, n, centred)
     for i, row in enumerate(got):
-        assert _close(row["q25"], q25[i]), (i, row["q25"], q25[i])
-        assert _close(row["q75"], q75[i]), (i, row["q75"], q75[i])
-        assert _close(row["low"], low[i]), (i, row["low"], low[i])
-        assert _close(row["up"], up[i]), (i, row["up"], up[i])
+        for name, want in zip(("q25", "q75", "low", "up"), _expected_row(vals, i, a, n, centred)):
+            assert _close(row[name], want), (i, name, row[name], want)
 
 
 def test_age_bands_match_pandas_cut(spark):

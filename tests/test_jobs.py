@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from feedlens.plans import alerts, daily, reports
 from feedlens.session import list_subdirs
+from feedlens.sources import tables
 from feedlens.sources.tables import read_outbox, read_slice_table
 from tests.conftest import data_dir
 from tests.support import assert_same_rows, spark_rows
@@ -128,3 +129,22 @@ def test_sql_over_logs(spark):
     )
     got = sql_over_logs(spark, data_dir(SRC), text, {"lo": "2025-03-29 00:00:00", "hi": "2025-03-30 00:00:00"})
     assert got.collect()[0]["dau"] == reports.feed_daily_kpis(spark, data_dir(SRC)).collect()[0]["dau"]
+
+
+def test_an_empty_result_replaces_the_last_one(spark, tmp_path):
+    outbox, charts = str(tmp_path / "outbox"), str(tmp_path / "charts")
+    rows = spark.createDataFrame([("k", "made-up text")], "key string, text string")
+    for part in (rows, rows.limit(0)):
+        tables.write_outbox(part, outbox, "alerts", "run-1")
+        tables.write_outbox(rows, outbox, "alerts", "run-2")
+        schema = tables.write_chart(part, charts, "one", "run-1")
+    assert [r["run_key"] for r in tables.read_outbox(spark, outbox).collect()] == ["run-2"]
+    assert tables.read_chart(spark, charts, "one", "run-1", schema).count() == 0
+
+
+def test_merge_does_not_depend_on_earlier_runs(spark, tmp_path):
+    used, fresh = str(tmp_path / "used"), str(tmp_path / "fresh")
+    folder = data_dir("sf0.001")
+    daily.slice_table_upsert(spark, folder, as_of="2025-03-20 12:00:00", warehouse=used).count()
+    again = daily.slice_table_upsert(spark, folder, warehouse=used)
+    assert_same_rows(spark_rows(again), spark_rows(daily.slice_table_upsert(spark, folder, warehouse=fresh)))
