@@ -2,28 +2,27 @@
 
 Exact distinct users per bucket cannot be kept by a streaming aggregation, and
 late rows of any delay must still count, so the stream keeps compact facts
-instead: one row per (bucket, log, user) with its row, view and like counts,
-in a table partitioned by date. Each micro-batch merges its own facts into the
-dates it touches (old facts of those dates plus the batch's, summed per key),
-and stamps each rewritten date with the batch id. Structured Streaming only
-ever replays the last uncommitted batch, and each date's partition is replaced
-atomically, so a replayed batch skips the dates already stamped with its id:
-the sink is idempotent and the job exactly-once with the stream checkpoint.
-A batch reads and rewrites only the dates it touches, so its work does not grow
-with the number of batches run before. The metrics of the touched dates are
-then recomputed from the facts and replace those dates in the metrics table.
-Rows outside the span are dropped before anything is stored and hold nothing
-back.
+instead: one row per (bucket, log, user) with its row, view and like counts.
+Every micro-batch adds its facts in a folder of its own and never changes those
+of another batch. It then recomputes the buckets it touched from all facts up
+to it and stores them, again in its own folder; readers take each bucket from
+the latest batch that has it. Structured Streaming only ever replays the last
+uncommitted batch, which then writes its own folders anew, so a stop at any
+point neither loses nor repeats a row. Rows outside the span are dropped before
+anything is stored and hold nothing back.
 
 With rules attached, each batch also rescores the zero-filled series from the
 span start to the latest bucket and sends alerts for closed buckets to the
 outbox once: alerts already in the outbox under another batch are skipped, and
-the batch's own partition is rewritten on replay.
+the batch's own partition is rewritten on replay. A bucket is closed when both
+logs have passed it, so a log that is read late raises no false alert.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,9 +38,9 @@ from feedlens.functions import (
     time_in,
     utc_date,
 )
-from feedlens.functions.periods import bucket_label
+from feedlens.functions.periods import bucket_label, floor_to_bucket
 from feedlens.operators import anomaly
-from feedlens.session import new_staging_dir, path_exists, remove_staging_dir
+from feedlens.session import path_exists
 from feedlens.sources.logs import FEED_SCHEMA, MESSAGE_SCHEMA, read_alert_rules, stream_log
 from feedlens.sources.tables import read_outbox, write_outbox
 
@@ -53,11 +52,10 @@ FACTS_SCHEMA = T.StructType(
         T.StructField("rows", T.LongType()),
         T.StructField("views", T.LongType()),
         T.StructField("likes", T.LongType()),
-        T.StructField("through_batch", T.LongType()),
+        T.StructField("batch", T.LongType()),
         T.StructField("date", T.DateType()),
     ]
 )
-FACT_KEYS = ["date", "bucket", "src", "user_id"]
 METRICS_SCHEMA = T.StructType(
     [
         T.StructField("bucket", T.TimestampType()),
@@ -66,9 +64,10 @@ METRICS_SCHEMA = T.StructType(
         T.StructField("likes", T.LongType()),
         T.StructField("users_mess", T.LongType()),
         T.StructField("messages", T.LongType()),
-        T.StructField("date", T.DateType()),
+        T.StructField("batch", T.LongType()),
     ]
 )
+METRIC_COUNTS = ["users_action", "views", "likes", "users_mess", "messages"]
 STREAM_COLUMNS = ["bucket", "users_action", "views", "likes", "ctr", "users_mess", "messages"]
 ALERT_CHANNEL = "alert_stream"
 
@@ -93,14 +92,10 @@ def tagged_rows(feed: DataFrame, messages: DataFrame, span_start=SPAN_START, spa
     return f.unionByName(m)
 
 
-def _write_partitions(df: DataFrame, path: str, cols: list[str]) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(path)
-
-
 def metrics_from_facts(facts: DataFrame) -> DataFrame:
-    """Per (date, bucket): the six metric counts from landed facts."""
+    """Per bucket: the metric counts from stored facts."""
     feed, msg = F.col("src") == "feed", F.col("src") == "msg"
-    return facts.groupBy("date", "bucket").agg(
+    return facts.groupBy("bucket").agg(
         F.count_distinct(F.when(feed, F.col("user_id"))).alias("users_action"),
         F.coalesce(F.sum(F.when(feed, F.col("views"))), F.lit(0)).alias("views"),
         F.coalesce(F.sum(F.when(feed, F.col("likes"))), F.lit(0)).alias("likes"),
@@ -110,22 +105,20 @@ def metrics_from_facts(facts: DataFrame) -> DataFrame:
 
 
 class BucketSink:
-    """``foreachBatch`` target that maintains the facts and metrics tables under ``state_dir``."""
+    """``foreachBatch`` target that maintains the facts and metrics tables under ``state_dir``.
+
+    ``outage_after`` sets how far one log may fall behind the other before its
+    missing rows count as an outage and raise alerts; by default they do so only
+    once the input is drained.
+    """
 
     def __init__(self, state_dir: str, span_start=SPAN_START, rules_path: str | None = None,
-                 outbox: str | None = None):
+                 outbox: str | None = None, outage_after: dt.timedelta | None = None):
         self.state_dir = state_dir.rstrip("/")
         self.span_start = parse_instant(span_start)
         self.rules_path = rules_path
         self.outbox = outbox
-
-    @property
-    def facts_path(self) -> str:
-        return f"{self.state_dir}/facts"
-
-    @property
-    def metrics_path(self) -> str:
-        return f"{self.state_dir}/metrics"
+        self.outage_after = outage_after
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -137,58 +130,41 @@ class BucketSink:
             F.sum("is_view").alias("views"),
             F.sum("is_like").alias("likes"),
         )
-        touched = self._merge_facts(spark, fresh, n)
-        if touched is None:
-            return
-        stored = spark.read.schema(FACTS_SCHEMA).parquet(self.facts_path)
-        refreshed = metrics_from_facts(stored.join(touched, "date", "left_semi"))
-        _write_partitions(refreshed.select(*[f.name for f in METRICS_SCHEMA.fields]), self.metrics_path, ["date"])
+        self._write(fresh, "facts", n, "date")
+        facts = spark.read.schema(FACTS_SCHEMA).parquet(f"{self.state_dir}/facts").where(F.col("batch") <= n)
+        touched = facts.where(F.col("batch") == n).select("date", "bucket").distinct()
+        self._write(metrics_from_facts(facts.join(touched, ["date", "bucket"], "left_semi")), "metrics", n)
         if self.rules_path and self.outbox:
             self.send_alerts(spark, f"batch-{n:010d}", closed_only=True)
 
-    def _merge_facts(self, spark: SparkSession, fresh: DataFrame, n: int) -> DataFrame | None:
-        """Merge a batch's facts into the dates it touches; returns those dates."""
-        columns = [f.name for f in FACTS_SCHEMA.fields]
-        stamp = F.lit(n).cast("long").alias("through_batch")
-        if not path_exists(spark, self.facts_path):
-            # The first batch of a stream has nothing to merge with.
-            _write_partitions(fresh.select("*", stamp).select(*columns), self.facts_path, ["date"])
-            stored = spark.read.schema(FACTS_SCHEMA).parquet(self.facts_path)
-            return stored.select("date").distinct().checkpoint(eager=True)
-        staging = new_staging_dir(spark, self.state_dir)
-        fresh.write.mode("overwrite").parquet(staging)
-        try:
-            staged = spark.read.schema(fresh.schema).parquet(staging)
-            touched = staged.select("date").distinct()
-            old = spark.read.schema(FACTS_SCHEMA).parquet(self.facts_path).join(touched, "date", "left_semi")
-            done = old.groupBy("date").agg(F.max("through_batch").alias("t")).where(F.col("t") >= n)
-            todo = staged.join(done.select("date"), "date", "left_anti")
-            merged = (
-                old.join(done.select("date"), "date", "left_anti").drop("through_batch")
-                .unionByName(todo)
-                .groupBy(*FACT_KEYS)
-                .agg(F.sum("rows").alias("rows"), F.sum("views").alias("views"), F.sum("likes").alias("likes"))
-                .select("*", stamp)
-            )
-            out = new_staging_dir(spark, self.state_dir)
-            merged.select(*columns).write.mode("overwrite").parquet(out)
-            try:
-                _write_partitions(spark.read.schema(FACTS_SCHEMA).parquet(out), self.facts_path, ["date"])
-            finally:
-                remove_staging_dir(spark, out)
-            return touched.checkpoint(eager=True)
-        finally:
-            remove_staging_dir(spark, staging)
+    def _write(self, df: DataFrame, table: str, n: int, *partition_by: str) -> None:
+        """Make ``df`` all that batch ``n`` holds in a table."""
+        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy(*partition_by).parquet(f"{self.state_dir}/{table}/batch={n}")
 
     def send_alerts(self, spark: SparkSession, run_key: str, closed_only: bool) -> None:
-        """Send alerts not yet in the outbox; ``closed_only`` skips the latest bucket."""
-        if not path_exists(spark, self.metrics_path):
+        """Send alerts not yet in the outbox; ``closed_only`` skips buckets that a log has not passed."""
+        if not path_exists(spark, f"{self.state_dir}/metrics"):
             return
-        alerts = series_alerts(spark, self.state_dir, self.span_start, self.rules_path, closed_only)
+        alerts = series_alerts(spark, self.state_dir, self.span_start, self.rules_path)
+        if closed_only:
+            alerts = alerts.join(closed_until(spark, self.state_dir, self.outage_after), F.col("bucket") < F.col("open"))
         keyed = alerts.select(_alert_key().alias("key"), "text")
         sent = read_outbox(spark, self.outbox, ALERT_CHANNEL).where(F.col("run_key") != run_key)
-        fresh = keyed.join(sent.select("key"), "key", "left_anti").checkpoint(eager=True)
-        write_outbox(fresh, self.outbox, ALERT_CHANNEL, run_key)
+        write_outbox(keyed.join(sent.select("key"), "key", "left_anti"), self.outbox, ALERT_CHANNEL, run_key)
+
+
+def closed_until(spark: SparkSession, state_dir: str, outage_after: dt.timedelta | None = None) -> DataFrame:
+    """One row: the first bucket (``open``) that may still change, null when a log has no rows yet."""
+    def latest(column: str) -> Column:
+        return F.max(F.when(F.col(column) > 0, F.col("bucket")))
+
+    ends = read_stream_metrics(spark, state_dir).agg(
+        latest("users_action").alias("feed"), latest("messages").alias("msg"))
+    both = F.when(F.col("feed").isNotNull() & F.col("msg").isNotNull(), F.least("feed", "msg"))
+    if outage_after is None:
+        return ends.select(both.alias("open"))
+    return ends.select(F.greatest(both, F.greatest("feed", "msg") - F.lit(outage_after)).alias("open"))
 
 
 def _alert_key():
@@ -197,8 +173,9 @@ def _alert_key():
 
 def read_stream_metrics(spark: SparkSession, state_dir: str) -> DataFrame:
     """The metrics table maintained by the stream: one row per bucket holding a row."""
-    m = spark.read.schema(METRICS_SCHEMA).parquet(f"{state_dir.rstrip('/')}/metrics")
-    return m.select(
+    stored = spark.read.schema(METRICS_SCHEMA).parquet(f"{state_dir.rstrip('/')}/metrics")
+    latest = stored.groupBy("bucket").agg(F.max(F.struct("batch", *METRIC_COUNTS)).alias("m"))
+    return latest.select("bucket", "m.*").select(
         "bucket", "users_action", "views", "likes",
         round_even(ratio("likes", "views"), 2).alias("ctr"),
         "users_mess", "messages",
@@ -210,29 +187,19 @@ def series_from_metrics(spark: SparkSession, state_dir: str, span_start) -> Data
     stored = read_stream_metrics(spark, state_dir)
     grid = stored.agg(F.max("bucket").alias("last")).select(
         F.explode(
-            F.sequence(F.lit(parse_instant(span_start)), F.col("last"), F.expr("INTERVAL 15 MINUTES"))
+            F.sequence(F.lit(floor_to_bucket(span_start)), F.col("last"), F.expr("INTERVAL 15 MINUTES"))
         ).alias("bucket")
     )
-    counts = ["users_action", "views", "likes", "users_mess", "messages"]
-    filled = grid.join(stored.select("bucket", *counts), "bucket", "left").select(
-        "bucket", *[F.coalesce(c, F.lit(0)).alias(c) for c in counts]
+    filled = grid.join(stored.select("bucket", *METRIC_COUNTS), "bucket", "left").select(
+        "bucket", *[F.coalesce(c, F.lit(0)).alias(c) for c in METRIC_COUNTS]
     )
     return anomaly.metric_series(anomaly.with_bucket_labels(filled))
 
 
-def series_alerts(spark: SparkSession, state_dir: str, span_start, rules_path: str,
-                  closed_only: bool = False) -> DataFrame:
-    """Alert rows (metric, bucket, value, deviation, text) over the stored series.
-
-    ``closed_only`` leaves out the latest bucket, which may still receive rows.
-    """
+def series_alerts(spark: SparkSession, state_dir: str, span_start, rules_path: str) -> DataFrame:
+    """Alert rows (metric, bucket, value, deviation, text) over the stored series."""
     series = series_from_metrics(spark, state_dir, span_start)
-    flags = anomaly.anomaly_flags(series, read_alert_rules(spark, rules_path))
-    if closed_only:
-        # Every metric's series spans the same grid, so its last bucket is the latest one.
-        last = F.max("bucket").over(Window.partitionBy("metric"))
-        flags = flags.withColumn("_last", last).where(F.col("bucket") < F.col("_last")).drop("_last")
-    return anomaly.alert_messages(flags)
+    return anomaly.alert_messages(anomaly.anomaly_flags(series, read_alert_rules(spark, rules_path)))
 
 
 def read_stream_alerts(spark: SparkSession, state_dir: str, span_start, rules_path: str) -> DataFrame:
@@ -252,16 +219,18 @@ def start_bucket_stream(
     rules_path: str | None = None,
     outbox: str | None = None,
     trigger: dict | None = None,
+    outage_after: dt.timedelta | None = None,
 ):
     """Start the bucket stream; returns the ``StreamingQuery``.
 
     ``trigger`` is passed to ``DataStreamWriter.trigger``, e.g.
     ``{"processingTime": "1 minute"}``; the default processes what is available
-    and stops.
+    and stops. ``outage_after``: see :class:`BucketSink`; set it for a stream that
+    never drains its input.
     """
     feed = stream_log(spark, feed_location, FEED_SCHEMA, feed_glob, max_files_per_trigger)
     messages = stream_log(spark, message_location, MESSAGE_SCHEMA, message_glob, max_files_per_trigger)
-    sink = BucketSink(state_dir, span_start, rules_path, outbox)
+    sink = BucketSink(state_dir, span_start, rules_path, outbox, outage_after)
     writer = (
         tagged_rows(feed, messages, span_start, span_end)
         .writeStream.foreachBatch(sink)
@@ -286,8 +255,8 @@ def run_bucket_stream(
 ) -> None:
     """Run the bucket stream until all available input is processed.
 
-    With an outbox, alerts of the final (latest) bucket are sent once the input
-    is drained, since no later bucket closes it.
+    With an outbox, alerts of buckets that are still open are sent once the input
+    is drained, since no later row closes them.
     """
     query = start_bucket_stream(
         spark, feed_location, message_location, state_dir, span_start, span_end,

@@ -76,6 +76,38 @@ def test_bucket_stream_restart_and_replay(spark, tmp_path, with_alerts):
         assert read_alert_rules(spark, rules).count() == 6
 
 
+def test_metrics_survive_a_stop_within_a_batch(spark, tmp_path):
+    folder, state = str(tmp_path / "logs"), str(tmp_path / "state")
+    _land_half(spark, folder, 0)
+    _run(spark, folder, state, False)
+    before = spark_rows(buckets.read_stream_metrics(spark, state))
+    _replay_last_batch(state)
+    last = max((f for f in os.listdir(f"{state}/facts") if f.startswith("batch=")), key=lambda f: int(f[6:]))
+    for table in ("facts", "metrics"):
+        os.rename(f"{state}/{table}/{last}", tmp_path / table)
+    _run(spark, folder, state, False)
+    assert_same_rows(spark_rows(buckets.read_stream_metrics(spark, state)), before)
+
+
+def test_alerts_wait_for_the_log_that_is_behind(spark, tmp_path):
+    folder, state = str(tmp_path / "logs"), str(tmp_path / "state")
+    src = data_dir(SRC)
+    for name, reader, days in (("feed_actions", read_feed, [7, 21, 40]), ("message_actions", read_messages, [3, 5, 14, 40])):
+        rows, first = reader(spark, table_path(src, name)), 0
+        for last in days:
+            day = F.datediff("time", F.lit("2025-03-03"))
+            rows.where((day >= first) & (day < last)).coalesce(1).write.mode("append").parquet(f"{folder}/{name}")
+            first = last
+    rules = table_path(src, "alert_rules")
+    buckets.run_bucket_stream(spark, f"{folder}/feed_actions", f"{folder}/message_actions", state,
+                              max_files_per_trigger=1, rules_path=rules, outbox=f"{state}/outbox")
+    found = buckets.read_stream_alerts(spark, state, "2025-03-03 00:00:00", rules)
+    sent = read_outbox(spark, f"{state}/outbox", buckets.ALERT_CHANNEL)
+    keys = sorted(r["key"] for r in sent.collect())
+    assert keys and keys == sorted(r[0] for r in found.select(buckets._alert_key()).collect())
+    assert sent.where("run_key <> 'drained'").count() > 0
+
+
 def test_ingest_restart_is_exactly_once(spark, tmp_path):
     folder, out = str(tmp_path / "logs"), str(tmp_path / "out")
     _land_half(spark, folder, 0)
