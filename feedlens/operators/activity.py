@@ -47,7 +47,11 @@ def _dated_rows(log: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
 
 
 def _latest_value(attr: str) -> Column:
-    """The attribute on the latest row where it is non-null; ties go to the greatest value."""
+    """The attribute on the latest row where it is non-null; ties go to the greatest value.
+
+    A maximum of structs needs sorted input, so callers first reduce the log to
+    one row per attribute combination with its latest ``time``.
+    """
     return F.max(F.when(F.col(attr).isNotNull(), F.struct(F.col("time"), F.col(attr).alias("v"))))[
         "v"
     ].alias(attr)
@@ -82,8 +86,11 @@ def user_message_activity(messages: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame
     """
     d = report_day(as_of)
     rows = _dated_rows(messages, d, d)
-    sent = rows.groupBy("event_date", "user_id").agg(
-        F.count("*").alias("messages_sent"),
+    combinations = rows.groupBy("event_date", "user_id", "receiver_id", *ATTRIBUTES).agg(
+        F.count("*").alias("n"), F.max("time").alias("time")
+    )
+    sent = combinations.groupBy("event_date", "user_id").agg(
+        F.sum("n").alias("messages_sent"),
         F.count_distinct("receiver_id").alias("users_sent"),
         *[_latest_value(a) for a in ATTRIBUTES],
     )
@@ -143,10 +150,11 @@ def user_daily_profile(feed: DataFrame, messages: DataFrame, as_of=DEFAULT_AS_OF
 def user_daily_profiles(feed: DataFrame, messages: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
     """One row per (date, user) active on each date of ``first``..``last``.
 
-    Feed rows and sent messages are unioned and aggregated per (date, user) in
-    one pass (views, likes, messages and distinct recipients sent, latest
-    attributes); the received side is aggregated per (date, recipient); the
-    two per-user tables are joined on (date, user).
+    Feed rows and sent messages are unioned and reduced to one row per (date,
+    user, recipient, attributes), then to one per (date, user) with its views,
+    likes, messages and distinct recipients sent and latest attributes; the
+    received side is aggregated per (date, recipient); the two per-user tables
+    are joined on (date, user).
     """
     feed_rows = _dated_rows(feed, first, last)
     msg_rows = _dated_rows(messages, first, last)
@@ -171,7 +179,11 @@ def user_daily_profiles(feed: DataFrame, messages: DataFrame, first: dt.date, la
             "receiver_id",
         )
     )
-    own = acts.groupBy("event_date", "user_id").agg(
+    counters = ["is_view", "is_like", "is_message"]
+    combinations = acts.groupBy("event_date", "user_id", "receiver_id", *ATTRIBUTES).agg(
+        *[F.sum(c).alias(c) for c in counters], F.max("time").alias("time")
+    )
+    own = combinations.groupBy("event_date", "user_id").agg(
         F.sum("is_view").alias("views"),
         F.sum("is_like").alias("likes"),
         F.sum("is_message").alias("messages_sent"),

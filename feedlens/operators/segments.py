@@ -28,6 +28,8 @@ from feedlens.functions import (
 from feedlens.functions.joins import null_safe_join
 
 SEGMENT = ["event_date", "os", "source"]
+#: Parts that the recipients of every sender are dealt over in joins.
+RECIPIENT_PARTS = 8
 
 
 def week_rows(log: DataFrame, as_of=DEFAULT_AS_OF, days: int = 7) -> DataFrame:
@@ -52,6 +54,20 @@ def _message_pairs(msg_week: DataFrame) -> DataFrame:
     return msg_week.groupBy("user_id", "receiver_id").agg(F.count("*").alias("n"))
 
 
+def with_recipients(users: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Join rows per ``user_id`` with the non-null recipients of that user's messages.
+
+    One sender may hold a large share of all pairs. The recipients are therefore
+    dealt over parts by their ids and ``users``, the small side, meets each part.
+    """
+    parts = F.lit(RECIPIENT_PARTS)
+    dealt = pairs.where(F.col("receiver_id").isNotNull()).select(
+        "user_id", "receiver_id", F.pmod(F.hash("receiver_id"), parts).alias("part")
+    )
+    copies = users.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return copies.join(dealt, ["user_id", "part"]).drop("part")
+
+
 def _weighted_totals(rows: DataFrame, weight: str | None) -> list:
     w = F.lit(1) if weight is None else F.col(weight)
     return [
@@ -132,8 +148,7 @@ def both_services_segments(feed: DataFrame, messages: DataFrame, as_of=DEFAULT_A
         F.count("*").alias("dau"), *_weighted_totals(both, "m" if literal else None)
     )
     recipients = (
-        both.select(*SEGMENT, "user_id")
-        .join(pairs.where(F.col("receiver_id").isNotNull()).select("user_id", "receiver_id"), "user_id")
+        with_recipients(both.select(*SEGMENT, "user_id"), pairs)
         .groupBy(*SEGMENT)
         .agg(F.count_distinct("receiver_id").alias("receivers"))
     )
@@ -217,8 +232,7 @@ def app_daily_summary(feed: DataFrame, messages: DataFrame, as_of=DEFAULT_AS_OF,
         F.sum("events").alias("both_events"),
     )
     both_recv = (
-        both_user_day.select("event_date", "user_id")
-        .join(pairs.where(F.col("receiver_id").isNotNull()).select("user_id", "receiver_id"), "user_id")
+        with_recipients(both_user_day.select("event_date", "user_id"), pairs)
         .groupBy("event_date")
         .agg(F.count_distinct("receiver_id").alias("both_receivers"))
     )

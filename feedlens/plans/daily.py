@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from feedlens.functions import DEFAULT_AS_OF, DEFAULT_START, parse_date, report_day
 from feedlens.operators import activity, quality
 from feedlens.plans import inputs
-from feedlens.session import list_subdirs, path_exists
+from feedlens.session import path_exists
 from feedlens.sources.tables import (
     append_slice_rows,
     create_slice_table,
@@ -116,13 +116,21 @@ def run_slice_days(spark: SparkSession, data_dir: str, table: str, first: dt.dat
 
 
 def finished_dates(spark: SparkSession, table: str) -> set[dt.date]:
-    """Dates whose partition is present in the slice table.
+    """Dates that :func:`mark_finished` noted for a slice table.
 
-    Dynamic partition overwrite moves a partition into place only when its job
-    commits, so a present partition is a complete one.
+    A partition's presence says too little: on storage that renames by copying,
+    a stop can leave half of it.
     """
-    names = list_subdirs(spark, table) if path_exists(spark, table) else []
-    return {dt.date.fromisoformat(n.split("=", 1)[1]) for n in names if n.startswith("event_date=")}
+    if not path_exists(spark, f"{table}_finished"):
+        return set()
+    noted = spark.read.schema("event_date date").parquet(f"{table}_finished")
+    return {row["event_date"] for row in noted.distinct().collect()}
+
+
+def mark_finished(spark: SparkSession, table: str, first: dt.date, last: dt.date) -> None:
+    """Note that the partitions of ``first``..``last`` are complete."""
+    dates = spark.range(0, 1, 1, 1).select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias("event_date"))
+    dates.write.mode("append").parquet(f"{table}_finished")
 
 
 def _runs(dates: list[dt.date], max_days: int) -> list[tuple[dt.date, dt.date]]:
@@ -140,7 +148,7 @@ def activity_backfill(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, s
                       warehouse: str | None = None, days_per_job: int = 7) -> DataFrame:
     """Run the daily slice job for every date from ``start`` through D, resumably.
 
-    Dates whose partition already exists are skipped; the others are computed
+    Dates noted as finished are skipped; the others are computed
     in runs of up to ``days_per_job`` consecutive dates, each run one Spark job
     that scans only its own dates and commits one partition per date. A stop
     loses at most the run in flight, which the next start redoes; no finished
@@ -152,6 +160,7 @@ def activity_backfill(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, s
     todo = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
     for lo, hi in _runs([d for d in todo if d not in done], days_per_job):
         run_slice_days(spark, data_dir, table, lo, hi)
+        mark_finished(spark, table, lo, hi)
     create_slice_table(spark, table)
     return read_slice_table(spark, table).where(
         F.col("event_date").between(F.lit(first), F.lit(last))

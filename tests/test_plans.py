@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from feedlens.operators import segments
 from feedlens.plans import alerts, daily, reports
 from tests.conftest import data_dir
 
@@ -75,3 +77,27 @@ def test_results_do_not_depend_on_session_time_zone(spark):
             assert_same_rows((cols, [tuple(r) for r in df.collect()]), want)
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_recipients_of_one_hot_sender_meet_in_several_tasks(spark):
+    pairs = spark.range(4000).selectExpr("1L AS user_id", "id AS receiver_id")
+    users = spark.createDataFrame([(1, "iOS"), (2, "iOS")], "user_id long, os string")
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merging)
+    spark.conf.set(merging, "false")
+    try:
+        joined = segments.with_recipients(users.hint("merge"), pairs)
+        tasks = joined.groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set(merging, before)
+    assert sum(row["count"] for row in tasks) == 4000
+    assert len(tasks) > 2
+
+
+def test_latest_attributes_are_taken_from_reduced_rows(spark):
+    src = data_dir("sf0.001")
+    for query in (daily.user_daily_profile, daily.user_message_activity):
+        plan = _plan(query(spark, src))
+        assert "SortAggregate" in plan
+        below = plan[plan.rindex("SortAggregate"):]
+        assert "HashAggregate(keys=[event_date" in below
