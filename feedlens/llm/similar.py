@@ -62,7 +62,8 @@ def shingle_sets(texts: list[bytes], hasher: WordHashes, k: int) -> tuple[np.nda
             if size < k:
                 whole &= lengths[text.astype(np.int64)] == size
             keys.append((text[whole] << np.uint64(_OWNER)) | (grams[whole] >> np.uint64(64 - _OWNER)))
-    keys = np.unique(np.concatenate(keys))
+    keys = np.sort(np.concatenate(keys))
+    keys = keys[np.diff(keys, prepend=~keys[:1]) != 0]
     return keys & np.uint64((1 << _OWNER) - 1), (keys >> np.uint64(_OWNER)).astype(np.int64)
 
 

@@ -17,21 +17,25 @@ def plain_words(text: bytes) -> list[bytes]:
     return text.translate(_LETTERS).split()
 
 
+class _Known(dict):
+    """Hashes of words, each computed when it is first asked for."""
+
+    def __missing__(self, word: bytes) -> int:
+        value = self[word] = xxhash.xxh64_intdigest(word)
+        return value
+
+
 class WordHashes:
-    """Hashes of words, kept for the next texts up to ``max_words`` words."""
+    """Hashes of words, kept for the next texts until there are more than ``max_words``."""
 
     def __init__(self, max_words: int = 1_000_000):
-        self._known: dict[bytes, int] = {}
+        self._known = _Known()
         self._max_words = max_words
 
     def of(self, words: list[bytes]) -> np.ndarray:
-        known = self._known
-        new = set(words).difference(known)
-        if len(known) + len(new) > self._max_words:
-            known.clear()
-            new = set(words)
-        known.update(zip(new, map(xxhash.xxh64_intdigest, new)))
-        return np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
+        if len(self._known) > self._max_words:
+            self._known.clear()
+        return np.fromiter(map(self._known.__getitem__, words), np.uint64, len(words))
 
 
 def shingles(hashes: np.ndarray, lengths: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
