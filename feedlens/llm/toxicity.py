@@ -36,8 +36,12 @@ def windows_of(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.where(place < lengths[text][:, None], begins[text][:, None] + place, -1), first
 
 
-def train(texts: list[bytes], labels: np.ndarray, steps: int = 500, batch: int = 48, seed: int = 1) -> Network:
-    """Fit the network to labelled texts; half of each batch is toxic, which the bias makes up for in the end."""
+def train(texts: list[bytes], labels: np.ndarray, counts: tuple[int, int], steps: int = 500, batch: int = 48,
+          seed: int = 1) -> Network:
+    """Fit the network to labelled texts; half of each batch is toxic, which the bias makes up for in the end.
+
+    ``counts`` are the numbers of clean and toxic rows that the texts were taken from.
+    """
     network, draw = Network(seed), np.random.default_rng(seed)
     classes = [np.flatnonzero(labels == label) for label in (0, 1)]
     if not all(map(len, classes)):
@@ -74,7 +78,7 @@ def train(texts: list[bytes], labels: np.ndarray, steps: int = 500, batch: int =
         if len(used):
             inside[inside >= 0] = at
             adam.step(network.gradients(*parts_of(used), inside, labels[chosen].astype(np.float32)))
-    network.p["b"] += np.float32(np.log(len(classes[1]) / len(classes[0])))
+    network.p["b"] += np.float32(np.log(counts[1] / counts[0]))
     return network
 
 
@@ -112,14 +116,17 @@ class Scorer:
 def fit(labelled: DataFrame, per_class: int = 1500) -> Network:
     """Train on ``labelled`` (``doc_id``, ``text``, ``toxic``), on at most ``per_class`` rows of each label.
 
-    Which rows is decided by a hash of ``doc_id``. Null labels are left out.
+    Which rows is decided by a hash of ``doc_id``. Null labels are left out. How
+    common toxic rows are is counted over all of ``labelled``.
     """
     ids = labelled.select("doc_id", "toxic").where("toxic IN (0, 1)")
+    counts = {int(label): n for label, n in ids.groupBy("toxic").count().collect()}
     some = [ids.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class).select("doc_id")
             for label in (0, 1)]
     picked = labelled.where("toxic IN (0, 1)").join(some[0].union(some[1]).distinct(), "doc_id")
     rows = sorted(picked.select("doc_id", "toxic", "text").collect(), key=lambda r: (r["doc_id"], r["text"] or ""))
-    return train([(r["text"] or "").encode() for r in rows], np.array([r["toxic"] for r in rows]))
+    return train([(r["text"] or "").encode() for r in rows], np.array([r["toxic"] for r in rows]),
+                 (counts.get(0, 0), counts.get(1, 0)))
 
 
 def score_toxicity(docs: DataFrame, network: Network) -> DataFrame:

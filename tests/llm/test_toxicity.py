@@ -60,6 +60,20 @@ def test_learns_insults_and_scores_whole_texts(spark):
     assert score_toxicity(docs.limit(0), network).count() == 0
 
 
+def test_a_capped_sample_keeps_the_share_of_toxic_rows(spark):
+    texts = [prose(i, 40, 300) + (" blorgface snirk" if i % 10 == 0 else "") for i in range(600)]
+    labelled = documents(spark, texts).selectExpr("doc_id", "text", "IF(doc_id % 10 = 0, 1, 0) AS toxic")
+    fresh = [None, "", "!!", *(prose(1000 + i, 40, 300) + (" snirk blorgface" if i % 2 else "") for i in range(40))]
+    expected = [False] * 3 + [i % 2 == 1 for i in range(40)]
+    bias = []
+    for per_class in (50, 1500):
+        network = fit(labelled, per_class)
+        got = {r["doc_id"]: r["toxicity"] >= 0.3 for r in score_toxicity(documents(spark, fresh), network).collect()}
+        assert [got[i] for i in range(len(fresh))] == expected
+        bias.append(float(network.p["b"][0]))
+    assert abs(bias[0] - bias[1]) < 1
+
+
 def test_one_label_only(spark):
     docs = spark.createDataFrame([(1, "a b", 0), (2, None, 0), (3, "c", None)], "doc_id long, text string, toxic int")
     assert {r["toxicity"] < 0.3 for r in score_toxicity(docs, fit(docs)).collect()} == {True}
