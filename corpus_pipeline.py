@@ -23,9 +23,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of near-duplicates; rows equal in id and text count once."""
-    classes = similar.similar_documents(docs)
-    return _without(docs, classes.where("doc_id <> class_id"))
+    """Keep one row of each class of near-duplicates: the one with the smallest id, rows without an id last.
+
+    Rows are told apart by a number saved with them, so repeated rows and rows that share an id are one class's rows
+    like any others. Texts without words are like nothing and stay.
+    """
+    space = Workspace(spark, "distinct")
+    rows = space.save(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "rows")
+    classes = similar.similar_documents(rows.select(F.col("row").alias("doc_id"), "doc.text"))
+    ranked = rows.select("row", "doc.doc_id").join(
+        classes.select(F.col("doc_id").alias("row"), "class_id", "text_hash"), "row")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash", "row"))
+    kept = ranked.groupBy("class_id").agg(first.alias("first")).select("first.row")
+    return rows.join(kept, "row", "left_semi").select("doc.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
