@@ -41,8 +41,7 @@ def drop_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that share ten words in a row with a benchmark item."""
     benchmark = spark.read.parquet(f"{data_dir.rstrip('/')}/benchmark.parquet")
-    found = decontamination.find_contamination(docs, benchmark).where("n_hit > 0").select("doc_id").distinct()
-    return docs.join(found.withColumnRenamed("doc_id", "_id"), docs["doc_id"].eqNullSafe(F.col("_id")), "left_anti")
+    return _without(docs, decontamination.find_contamination(docs, benchmark).where("n_hit > 0"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from feedlens.llm.words import WordHashes, plain_words, shingles
 from feedlens.llm.workspace import Workspace
 
 _MARK = "print:bigint,at:int,before:int,need:int,around:binary"
-_SCANNED = f"row long, id long, n_words long, marks array<struct<{_MARK}>>"
+_SCANNED = f"row long, id long, text_hash long, n_words long, marks array<struct<{_MARK}>>"
 _FILTER_BITS = 1 << 23
 
 
@@ -73,11 +73,12 @@ def _scan(rows: DataFrame, span: int, k: int, short: list[int], wanted: np.ndarr
                                                  [field.split(":")[0] for field in _MARK.split(",")])
             bounds = np.searchsorted(np.array(columns[0], np.int64), np.arange(len(texts) + 1))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(row, row + len(texts))), part.column("id").cast(pa.int64()), pa.array(lengths),
-                 pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), structs)], ["row", "id", "n_words", "marks"])
+                [pa.array(np.arange(row, row + len(texts))), part.column("id").cast(pa.int64()), part.column("text_hash"),
+                 pa.array(lengths), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), structs)],
+                ["row", "id", "text_hash", "n_words", "marks"])
             row += len(texts)
 
-    return rows.mapInArrow(scan, _SCANNED)
+    return rows.select("id", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(scan, _SCANNED)
 
 
 def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,7 +103,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, span: int = 10, k:
     """Words of every document (``doc_id``, ``text``) that lie in a span shared with an item (``item_id``, ``text``).
 
     A span is ``span`` words in a row of an item, or the whole item if it has
-    fewer. Returns per row of ``docs``: ``doc_id``, ``n_words``, ``n_hit``,
+    fewer. Returns per row of ``docs``: ``doc_id``, ``text_hash`` (xxhash64 of the text), ``n_words``, ``n_hit``,
     ``items`` (sorted ids of the items with a span there, as strings) and
     ``spans`` (merged, as word positions, end exclusive). Texts without words,
     null ones included, have no hits, and items without words match nothing.
@@ -144,7 +145,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, span: int = 10, k:
                                  F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")))
     found = (hits.select("row", F.col("item").alias("id")).distinct().join(names, "id").groupBy("row")
              .agg(F.sort_array(F.collect_list(F.coalesce("item", F.lit("null")))).alias("items")))
-    return (scanned.select("row", F.col("id").alias("doc_id"), "n_words").join(spans.join(found, "row"), "row", "left")
-            .select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
+    return (scanned.select("row", F.col("id").alias("doc_id"), "text_hash", "n_words").join(spans.join(found, "row"), "row", "left")
+            .select("doc_id", "text_hash", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
                     F.coalesce("items", F.array().cast("array<string>")).alias("items"),
                     F.coalesce("spans", F.array().cast("array<struct<start:bigint,end:bigint>>")).alias("spans")))

@@ -18,3 +18,12 @@ def test_one_row_of_each_class_stays(spark):
     assert kept.columns == ["doc_id", "text"]
     found = Counter((r["doc_id"], (r["text"] or "").lower().removesuffix(" more")) for r in kept.collect())
     assert found == Counter([(3, base), (None, other), (9, third), (9, prose(4, 80)), (None, ""), (5, "")])
+
+
+def test_only_contaminated_rows_are_dropped(spark, tmp_path):
+    item = prose(1, 12)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    clean = [(None, prose(2, 30)), (None, None), (4, prose(3, 30)), (4, ""), (5, prose(4, 30))]
+    docs = spark.createDataFrame([*clean, (None, item), (4, f"before {item} after"), (4, f"before {item} after")], SCHEMA)
+    kept = corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path))
+    assert Counter(map(tuple, kept.collect())) == Counter(clean)
