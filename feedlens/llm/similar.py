@@ -30,7 +30,7 @@ from feedlens.llm.workspace import Workspace
 
 #: Shingles that a set samples in each run, and per further split of a full bucket.
 SAMPLES, FURTHER = 4.0, 1.5
-#: Shingles kept per set for further splits.
+#: Shingles that a set keeps in each run for further splits; smaller sets keep all.
 RESERVE = 12.0
 #: Splits of a full bucket before its sets count as candidates together.
 SPLITS = 2
@@ -67,13 +67,18 @@ def shingle_sets(texts: list[bytes], hasher: WordHashes, k: int) -> tuple[np.nda
     return keys & np.uint64((1 << _OWNER) - 1), (keys >> np.uint64(_OWNER)).astype(np.int64)
 
 
-def _lists(owner: np.ndarray, values: np.ndarray, n: int) -> pa.ListArray:
-    bounds = np.searchsorted(owner, np.arange(n + 1))
-    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values.view(np.int64)))
+def _lists(runs: list[tuple[np.ndarray, np.ndarray]], n: int) -> pa.ListArray:
+    """For each of ``n`` texts a list per run, from the sorted text numbers and the values of every run."""
+    place = np.concatenate([owner * len(runs) + run for run, (owner, _) in enumerate(runs)])
+    order = np.argsort(place, kind="stable")
+    bounds = np.searchsorted(place[order], np.arange(n * len(runs) + 1))
+    values = np.concatenate([values for _, values in runs])[order].view(np.int64)
+    inner = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values))
+    return pa.ListArray.from_arrays(pa.array(np.arange(n + 1) * len(runs), pa.int32()), inner)
 
 
 def _describe(docs: DataFrame, k: int, runs: int) -> DataFrame:
-    """For each document its set's hash and size, sketch, sampled shingles and reserve."""
+    """For each document its set's hash and size, sketch, and each run's sampled shingles and reserve."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHashes()
         for part in text_slices(batches):
@@ -90,23 +95,20 @@ def _describe(docs: DataFrame, k: int, runs: int) -> DataFrame:
             share = np.maximum(size, 1)[owner]
 
             def sampled(seed: int, expected: float) -> np.ndarray:
-                return mix(tokens, seed) / 2.0**64 * share < expected
+                return np.flatnonzero(mix(tokens, seed) / 2.0**64 * share < expected)
 
-            chosen = [(owner[s], mix(tokens[s], 10 + run)) for run in range(runs)
-                      for s in [np.flatnonzero(sampled(100 + run, SAMPLES))]]
-            order = np.argsort(np.concatenate([o for o, _ in chosen]), kind="stable")
-            reserve = np.flatnonzero(sampled(99, RESERVE))
+            chosen = [(owner[s], mix(tokens[s], 10 + run)) for run in range(runs) for s in [sampled(100 + run, SAMPLES)]]
+            reserve = [(owner[s], tokens[s]) for run in range(runs) for s in [sampled(10_000 + run, RESERVE)]]
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id").cast(pa.int64()), part.column("text_hash"),
                  pa.array(mix(total + size.astype(np.uint64), 3).view(np.int64), mask=size == 0), pa.array(size),
                  pa.array(sketch[:, 0]), pa.array(sketch[:, 1]),
-                 _lists(np.concatenate([o for o, _ in chosen])[order], np.concatenate([t for _, t in chosen])[order], n),
-                 _lists(owner[reserve], tokens[reserve], n)],
+                 _lists(chosen, n), _lists(reserve, n)],
                 ["doc_id", "text_hash", "node", "size", "s0", "s1", "chosen", "reserve"])
 
     return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(
         describe, "doc_id long, text_hash long, node long, size long, s0 long, s1 long, "
-                  "chosen array<long>, reserve array<long>")
+                  "chosen array<array<long>>, reserve array<array<long>>")
 
 
 def _least_linked(linked: np.ndarray, nodes: np.ndarray) -> np.ndarray:
@@ -141,7 +143,8 @@ def _bits(x: np.ndarray) -> np.ndarray:
 
 def _candidates(sets: DataFrame, space: Workspace, bucket: int) -> DataFrame:
     """Links ``a``, ``b`` between sets that met on a chosen path and look alike."""
-    members = sets.select("node", F.explode(F.array_distinct("chosen")).alias("path"))
+    members = sets.select("node", F.posexplode("chosen").alias("run", "paths")).select(
+        "node", "run", F.explode(F.array_distinct("paths")).alias("path"))
     links = []
     for depth in range(SPLITS + 1):
         members = space.save(members, f"members_{depth}")
@@ -155,10 +158,11 @@ def _candidates(sets: DataFrame, space: Workspace, bucket: int) -> DataFrame:
         if depth == SPLITS:
             links.append(more.where("node <> least").select(F.col("node").alias("a"), F.col("least").alias("b")))
         else:
-            taken = F.filter("reserve", lambda t: F.pmod(F.xxhash64("path", t), F.lit(1 << 20)) < int(
-                FURTHER / RESERVE * (1 << 20)))
-            members = more.select("path", "node").join(sets.select("node", "reserve"), "node").select(
-                "node", F.explode(F.transform(taken, lambda t: F.xxhash64(F.lit(depth), "path", t))).alias("path"))
+            share = F.lit(FURTHER) / F.least("size", F.lit(RESERVE))
+            taken = F.filter(F.col("reserve")[F.col("run")],
+                             lambda t: F.pmod(F.xxhash64("path", t), F.lit(1 << 20)) < share * (1 << 20))
+            members = more.select("path", "node", "run").join(sets.select("node", "size", "reserve"), "node").select(
+                "node", "run", F.explode(F.transform(taken, lambda t: F.xxhash64(F.lit(depth), "path", t))).alias("path"))
     out = links[0]
     for more in links[1:]:
         out = out.union(more)
@@ -228,7 +232,7 @@ def similar_documents(docs: DataFrame, similarity: float = 0.8, k: int = 5, reca
     texts = space.save(_describe(docs, k, runs_for(recall, similarity)), "texts")
     sets = space.save(texts.where("node IS NOT NULL").groupBy("node").agg(
         F.count("*").alias("weight"), F.min(F.struct("doc_id", "text_hash")).alias("first"),
-        *[F.first(c).alias(c) for c in ("s0", "s1", "chosen", "reserve")]), "sets")
+        *[F.first(c).alias(c) for c in ("size", "s0", "s1", "chosen", "reserve")]), "sets")
     groups = connected_components(_candidates(sets, space, bucket), space, "candidates")
 
     sizes = groups.groupBy("root").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))

@@ -56,3 +56,11 @@ def test_repeated_rows_and_no_rows(spark):
     got = sorted((r["doc_id"] or 0, r["class_id"] or 0, r["n_links"]) for r in similar_documents(docs).collect())
     assert got == [(0, 0, 0), (2, 2, 0), (4, 4, 1), (4, 4, 1)]
     assert similar_documents(docs.limit(0)).count() == 0
+
+
+def test_short_texts_that_share_a_line_in_full_buckets(spark):
+    lines = [prose(5000 + i, 8, 10**9) for i in range(250)]
+    texts = [text for i, line in enumerate(lines) for text in [line, *(f"{line} own{i}x{j}" for j in range(8))]]
+    got = {r["doc_id"]: (r["class_id"], r["n_links"])
+           for r in similar_documents(documents(spark, texts), bucket=6).collect()}
+    assert got == {9 * i + j: (9 * i, 1 if j else 8) for i in range(250) for j in range(9)}
