@@ -3,12 +3,15 @@
 The model predicts a word's *unit* from the units of the words before it: the
 context's vectors, scaled by position, add up to one vector, whose products
 with all units' vectors become probabilities by a softmax. The most frequent
-words are units of their own. All others share units by their last letters,
-and within its unit a word is as likely as its smoothed count in the corpus.
+words are units of their own; their number grows with the vocabulary. The next
+ones share units with words about as frequent, and the rarest, which tasks hold
+no counts of, share units by their last letters. Within its unit a word is as
+likely as its smoothed count in the corpus.
 """
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -23,7 +26,7 @@ from pyspark.sql import functions as F
 from feedlens.llm.batches import text_bytes, text_slices
 from feedlens.llm.workspace import Workspace
 
-UNITS, OWN, SIZE, CONTEXT, NOISE = 128, 64, 16, 2, 20
+SIZE, CONTEXT, NOISE = 32, 2, 128
 END = b"\n"  # no word holds white space
 _SCORED = ("row long, doc_id long, n_tokens long, n_known long, counts_log double, model_log double, rare array<bigint>")
 
@@ -38,18 +41,28 @@ def _hashes(words: list[bytes]) -> np.ndarray:
 
 
 def _endings(words: list[bytes]) -> np.ndarray:
-    """The shared unit of each word, by its last bytes."""
-    return np.array([OWN + xxhash.xxh32_intdigest(w[-4:]) % (UNITS - OWN) for w in words], np.int64)
+    """A hash of each word's last bytes."""
+    return np.array([xxhash.xxh32_intdigest(w[-4:]) for w in words], np.int64)
+
+
+def units_for(distinct: int) -> tuple[int, int, int]:
+    """For a vocabulary of ``distinct`` words, the numbers of words with an own unit, of units by count and by ending."""
+    root = math.isqrt(distinct)
+    return 64 + 2 * root, 16 + root // 4, 16 + root // 4
 
 
 class Vocabulary(NamedTuple):
-    """Counts of the most frequent words, sorted by hash, and the totals of the whole corpus."""
+    """Counts and units of the most frequent words, sorted by hash, and the totals of the whole corpus.
+
+    The last ``endings`` units are those of all other words.
+    """
 
     hashes: np.ndarray
     counts: np.ndarray
     units: np.ndarray
     unit_counts: np.ndarray
     shared_log: np.ndarray
+    endings: int
     total: int
     distinct: int
 
@@ -68,78 +81,96 @@ class _Words:
         hashes = _hashes(distinct)
         place = np.minimum(np.searchsorted(self.v.hashes, hashes), len(self.v.hashes) - 1)
         frequent = self.v.hashes[place] == hashes
-        units = np.where(frequent & (self.v.units[place] >= 0), self.v.units[place], _endings(distinct))
+        others = len(self.v.unit_counts) - self.v.endings + _endings(distinct) % self.v.endings
+        units = np.where(frequent, self.v.units[place], others)
         counts = np.where(frequent, self.v.counts[place], 0)
         lengths = np.array([len(text) for text in split])
         return lengths, units[at], counts[at], frequent[at], hashes[at]
 
 
 def _contexts(units: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Units of the words before each word; ``UNITS`` before a text's start."""
+    """Units of the words before each word; -1 before a text's start."""
     within = np.arange(len(units)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    return np.stack([np.where(within >= j, np.roll(units, j), UNITS) for j in range(1, CONTEXT + 1)])
+    return np.stack([np.where(within >= j, np.roll(units, j), -1) for j in range(1, CONTEXT + 1)])
 
 
 class Model:
     """The vectors of context and predicted units, weights of positions, and biases."""
 
-    SHAPES = ((UNITS + 1, SIZE), (UNITS, SIZE), (CONTEXT, SIZE), (UNITS,))
-
     def __init__(self, unit_counts: np.ndarray, flat: np.ndarray | None = None):
-        share = (unit_counts + 1) / (unit_counts.sum() + UNITS)
-        self.noise = share
+        n = len(unit_counts)
+        shapes = ((n + 1, SIZE), (n, SIZE), (CONTEXT, SIZE), (n,))
+        share = (unit_counts + 1) / (unit_counts.sum() + n)
+        self.noise, self._squares = share, None
         if flat is None:
             draw = np.random.default_rng(5)
-            self.parts = [draw.normal(0, 0.1, s).astype(np.float32) for s in self.SHAPES]
+            self.parts = [draw.normal(0, 0.1, s).astype(np.float32) for s in shapes]
             self.parts[2][:] = 1
             self.parts[3][:] = np.log(share)
         else:
-            ends = np.cumsum([np.prod(s) for s in self.SHAPES])
-            self.parts = [p.reshape(s).astype(np.float32) for p, s in zip(np.split(flat, ends[:-1]), self.SHAPES)]
+            ends = np.cumsum([np.prod(s) for s in shapes])
+            self.parts = [p.reshape(s).astype(np.float32) for p, s in zip(np.split(flat, ends[:-1]), shapes)]
 
     def predicted(self, contexts: np.ndarray) -> np.ndarray:
         given, _, scale, _ = self.parts
         return sum(given[c] * scale[j] for j, c in enumerate(contexts))
 
-    def log_probabilities(self, units: np.ndarray, contexts: np.ndarray, batch: int = 8192) -> np.ndarray:
-        """Normalised natural log-probability of each unit after its context."""
-        out = np.empty(len(units), np.float32)
-        for i in range(0, len(units), batch):
-            logits = self.predicted(contexts[:, i:i + batch]) @ self.parts[1].T + self.parts[3]
-            chosen = logits[np.arange(len(logits)), units[i:i + batch]]
+    def log_probabilities(self, units: np.ndarray, contexts: np.ndarray, batch: int = 512) -> np.ndarray:
+        """Normalised natural log-probability of each unit after its context.
+
+        The sum over all units is taken once per distinct context.
+        """
+        _, target, _, bias = self.parts
+        code = np.zeros(len(units), np.int64)
+        for c in contexts:
+            code = code * (len(target) + 1) + c + 1
+        _, first, at = np.unique(code, return_index=True, return_inverse=True)
+        distinct, total = contexts[:, first], np.empty(len(first), np.float32)
+        for i in range(0, len(first), batch):
+            logits = self.predicted(distinct[:, i:i + batch]) @ target.T + bias
             most = logits.max(1)
-            out[i:i + batch] = chosen - most - np.log(np.exp(logits - most[:, None]).sum(1))
+            logits -= most[:, None]
+            total[i:i + batch] = most + np.log(np.exp(logits, out=logits).sum(1))
+        out = bias[units] - total[at]
+        for i in range(0, len(units), 8192):
+            out[i:i + 8192] += (self.predicted(contexts[:, i:i + 8192]) * target[units[i:i + 8192]]).sum(1)
         return out
 
-    def learn(self, units: np.ndarray, contexts: np.ndarray, draw: np.random.Generator, rate: float, batch: int = 512) -> None:
+    def learn(self, units: np.ndarray, contexts: np.ndarray, draw: np.random.Generator, rate: float,
+              batch: int = 256) -> None:
         """Noise-contrastive steps: tell each word from ``NOISE`` words drawn by frequency."""
         given, target, scale, bias = self.parts
-        squares = [np.full_like(p, 1e-3) for p in self.parts]
-        odds = np.log(NOISE * self.noise).astype(np.float32)
+        if self._squares is None:
+            self._squares = [np.full_like(p, 1e-3) for p in self.parts]
+        odds, ends = np.log(NOISE * self.noise).astype(np.float32), np.cumsum(self.noise)
+
+        def update(part: int, rows: np.ndarray, steps: np.ndarray) -> None:
+            order = np.argsort(rows, kind="stable")
+            rows = rows[order]
+            starts = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
+            step, rows = np.add.reduceat(steps[order], starts) / n, rows[starts]
+            self._squares[part][rows] += step**2
+            self.parts[part][rows] += rate * step / np.sqrt(self._squares[part][rows])
+
         for i in range(0, len(units), batch):
             u, c = units[i:i + batch], contexts[:, i:i + batch]
-            noise = draw.choice(UNITS, NOISE, p=self.noise)
-            vector, each = self.predicted(c), np.arange(len(u))
-            drawn = np.zeros((NOISE, UNITS), np.float32)
-            drawn[np.arange(NOISE), noise] = -1
+            n = len(u)
+            noise = np.minimum(np.searchsorted(ends, draw.random(NOISE)), len(ends) - 1)
+            vector = self.predicted(c)
             false = 1 / (1 + np.exp(-(vector @ target[noise].T + bias[noise] - odds[noise])))
-            push = false @ drawn  # how much likelier each unit should be here
-            push[each, u] += 1 / (1 + np.exp((vector * target[u]).sum(1) + bias[u] - odds[u]))
-            back = push @ target
-            to_given, to_scale = np.zeros_like(given), np.zeros_like(scale)
-            for j in range(CONTEXT):
-                hot = np.zeros((len(u), UNITS + 1), np.float32)
-                hot[each, c[j]] = 1
-                pulled = hot.T @ back
-                to_scale[j] = (pulled * given).sum(0)
-                to_given += pulled * scale[j]
-            for part, square, step in zip(self.parts, squares, (to_given, push.T @ vector, to_scale, push.sum(0))):
-                square += (step / len(u)) ** 2
-                part += rate * (step / len(u)) / np.sqrt(square)
+            missed = 1 / (1 + np.exp((vector * target[u]).sum(1) + bias[u] - odds[u]))
+            back = missed[:, None] * target[u] - false @ target[noise]  # how the context's vector should move
+            to_scale = np.stack([(back * given[before]).sum(0) for before in c])
+            to_given = np.concatenate([back * scale[j] for j in range(CONTEXT)])
+            both = np.concatenate([u, noise])
+            update(1, both, np.concatenate([missed[:, None] * vector, -(false.T @ vector)]))
+            update(3, both, np.concatenate([missed, -false.sum(0)]))
+            update(0, c.ravel() % len(given), to_given)
+            update(2, np.arange(CONTEXT), to_scale)
 
 
 def count_words(docs: DataFrame) -> DataFrame:
-    """Counts of all words and ends in ``docs`` (``text``): ``hash``, ``ending`` (shared unit) and ``n``."""
+    """Counts of all words and ends in ``docs`` (``text``): ``hash``, ``ending`` (a hash of the last letters) and ``n``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter[bytes] = Counter()
 
@@ -172,23 +203,25 @@ def _vocabulary(words: DataFrame, most: int) -> tuple[Vocabulary, int]:
         if held > most:
             break
         least = r["n"]
-    rows = words.where(F.col("n") >= least).select("hash", "n", "ending").toPandas().sort_values("hash")
+    rows = words.where(F.col("n") >= least).select("hash", "n").toPandas().sort_values(["n", "hash"], ascending=[False, True])
     hashes, counts = rows["hash"].to_numpy(np.int64), rows["n"].to_numpy(np.int64)
-    units = np.full(len(hashes), -1)
-    top = np.lexsort((hashes, -counts))[:OWN]
-    units[top] = np.arange(len(top))
-    totals = words.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("k")).collect()
-    unit_counts, distinct = np.zeros(UNITS, np.int64), np.zeros(UNITS, np.int64)
-    for ending, n, k in totals:
-        unit_counts[ending], distinct[ending] = n, k
-    total, kinds, ending = int(unit_counts.sum()), int(distinct.sum()), rows["ending"].to_numpy(np.int64)[top]
-    np.subtract.at(unit_counts, ending, counts[top])
-    np.subtract.at(distinct, ending, 1)
-    shared = np.where(np.arange(UNITS) < OWN, 0, np.log10(unit_counts + distinct + 1.0))
-    unit_counts[:len(top)] = counts[top]
+    own, binned, endings = units_for(sum(r["k"] for r in levels))
+    own = min(own, len(hashes))
+    rest = np.cumsum(counts[own:])  # units by count hold about as many occurrences each
+    units = np.append(np.arange(own), own + (rest - counts[own:]) * binned // max(int(rest[-1]) if len(rest) else 0, 1))
+    size = own + binned + endings
+    unit_counts, distinct = np.zeros(size, np.int64), np.bincount(units, minlength=size)
+    np.add.at(unit_counts, units, counts)
+    rare = words.where(F.col("n") < least).groupBy((F.col("ending") % endings).alias("ending"))
+    for ending, n, k in rare.agg(F.sum("n"), F.count("*")).collect():
+        unit_counts[own + binned + ending], distinct[own + binned + ending] = n, k
+    total, kinds = int(unit_counts.sum()), int(distinct.sum())
+    unseen = np.arange(size) >= own + binned  # these units also hold all words that the corpus lacks
+    shared = np.log10(np.maximum(unit_counts + distinct + unseen, 1))
     if not len(hashes):
-        hashes, counts, units = np.zeros(1, np.int64), np.zeros(1, np.int64), np.full(1, -1)
-    return Vocabulary(hashes, counts, units, unit_counts, shared, total, kinds), int(least)
+        hashes, counts, units = np.zeros(1, np.int64), np.zeros(1, np.int64), np.full(1, size - 1)
+    order = np.argsort(hashes)
+    return Vocabulary(hashes[order], counts[order], units[order], unit_counts, shared, endings, total, kinds), int(least)
 
 
 def train(docs: DataFrame, vocabulary: Vocabulary, rate: float = 0.1) -> Model:
@@ -229,11 +262,11 @@ def score_texts(docs: DataFrame, training: DataFrame, most_words: int = 200_000)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, row = _Words(vocabulary), TaskContext.get().partitionId() << 40
-        for part in text_slices(batches, max_bytes=2 << 20):
+        for part in text_slices(batches):
             lengths, units, count, frequent, hashes = words.read(text_bytes(part))
             starts, log = np.cumsum(lengths) - lengths, np.log10(count + 1.0)
             likely = model.log_probabilities(units, _contexts(units, lengths)) / np.log(10)
-            within = np.where(units < OWN, 0, log - vocabulary.shared_log[units])
+            within = log - vocabulary.shared_log[units]
             bounds = np.append(0, np.cumsum(~frequent))[np.append(starts, len(units))]
             n = len(lengths)
             yield pa.RecordBatch.from_arrays(

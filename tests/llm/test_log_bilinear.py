@@ -9,7 +9,7 @@ from collections import Counter
 
 import numpy as np
 
-from feedlens.llm.log_bilinear import CONTEXT, UNITS, Model, score_texts
+from feedlens.llm.log_bilinear import CONTEXT, Model, score_texts
 from tests.llm.rows import ODD_TEXTS, documents
 
 
@@ -43,6 +43,17 @@ def test_scores(spark):
 
 
 def test_probabilities_add_up_to_one():
-    model = Model(np.arange(UNITS))
-    contexts = np.full((CONTEXT, UNITS), 7)
-    assert np.isclose(np.exp(model.log_probabilities(np.arange(UNITS), contexts)).sum(), 1, atol=1e-4)
+    model = Model(np.arange(300))
+    contexts = np.full((CONTEXT, 300), 7)
+    assert np.isclose(np.exp(model.log_probabilities(np.arange(300), contexts)).sum(), 1, atol=1e-4)
+
+
+def test_learns_which_of_many_words_follow_each_other(spark):
+    def text(seed):
+        draw = random.Random(seed)
+        return " ".join(f"{k}first {k}second" for k in (draw.randrange(150) for _ in range(100)))
+
+    learn = documents(spark, [text(i) for i in range(3000)]).coalesce(1)
+    rows = score_texts(documents(spark, [text(10_000 + i) for i in range(20)]), learn).collect()
+    # the score is negative, so a likelier text has less than the counts' score
+    assert sum(r["score"] for r in rows) > 0.73 * sum(r["base_score"] for r in rows)
