@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.llm import credentials, decontamination, external_shuffle, log_bilinear, packing, quality_rules, similar, token_store, toxicity, warc
+from feedlens.llm import credentials, decontamination, external_shuffle, html_text, log_bilinear, packing, quality_rules, similar, spelling, token_store, toxicity, warc, whitening
 from feedlens.llm.workspace import Workspace
 
 
@@ -108,3 +108,28 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the corpus into training sequences of 1024 tokens; each piece's place."""
     return packing.pack_documents(_table(spark, data_dir, "documents"))
+
+
+def spelling_forms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of the corpus with the more frequent spelling that each is a variant of.
+
+    Every 97th word of a document, by a checksum, loses a letter before it is
+    counted, so that the texts hold misspellings whatever their origin.
+    """
+    return spelling.spelling_variants(spelling.count_words(_table(spark, data_dir, "documents"), misspell_every=97))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 32 whitened components of each embedding, one per row, with their share of the variance."""
+    vectors = whitening.whole_numbers(_table(spark, data_dir, "embeddings"), "vec_id", "embedding")
+    fitted = whitening.fit(vectors).first(32)
+    share = F.array(*[F.lit(float(v / fitted.total)) for v in fitted.variances]).cast("array<double>")
+    rows = whitening.whiten(vectors, fitted).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return rows.select("vec_id", (F.col("at") + 1).alias("component"), F.lit(fitted.n).cast("long").alias("n"), "deviation", "whitened",
+                       F.get(share, F.col("at")).alias("explained"), F.lit(whitening.identity_error(vectors, fitted)).alias("identity_error"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page, without what surrounds the article."""
+    pages = _table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return html_text.extract_text(pages).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
