@@ -111,7 +111,7 @@ def user_message_activity_literal(messages: DataFrame, as_of=DEFAULT_AS_OF) -> D
     """Day D message counters as the original job computes them.
 
     Rows are first reduced to distinct (user_id, receiver_id, os, gender, age)
-    groups. For a sender u, ``messages_received`` counts u's groups and
+    groups. For a sender u, ``messages_received`` counts u's groups with a recipient and
     ``users_received`` u's distinct recipients (names swapped against their
     meaning); ``messages_sent`` counts groups with receiver u and ``users_sent``
     their distinct senders. One row per attribute combination u sent with;
@@ -120,7 +120,7 @@ def user_message_activity_literal(messages: DataFrame, as_of=DEFAULT_AS_OF) -> D
     d = report_day(as_of)
     groups = _dated_rows(messages, d, d).select("user_id", "receiver_id", *ATTRIBUTES).distinct()
     by_sender = groups.groupBy("user_id").agg(
-        F.count("*").alias("messages_received"),
+        F.count("receiver_id").alias("messages_received"),
         F.count_distinct("receiver_id").alias("users_received"),
     )
     by_receiver = (
@@ -303,3 +303,15 @@ def slice_totals_check(slices: DataFrame) -> DataFrame:
         [F.col(c).eqNullSafe(g) for c, g in zip(COUNTERS, gender_sums)],
     )
     return sums.select("dimension", *COUNTERS, same.alias("matches_gender"))
+
+
+def latest_loads(loads: DataFrame) -> DataFrame:
+    """For each date and dimension the rows of the latest load that has any, each once.
+
+    Loads are ordered by ``loaded_at``, then ``load_id``. A later load replaces an
+    earlier one as a whole, even if its counters are lower or values are missing.
+    """
+    order = F.struct("loaded_at", "load_id")
+    latest = loads.groupBy("event_date", "dimension").agg(F.max(order).alias("latest"))
+    chosen = latest.select("event_date", "dimension", "latest.loaded_at", "latest.load_id")
+    return loads.join(chosen, ["event_date", "dimension", "loaded_at", "load_id"], "left_semi").distinct()

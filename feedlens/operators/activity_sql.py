@@ -50,7 +50,7 @@ LEFT JOIN pick_age ON pick_age.u = users.u
 _LITERAL_MESSAGES = f"""
 {_DAY},
 g AS (SELECT DISTINCT user_id, receiver_id, os, gender, age FROM m),
-by_sender AS (SELECT user_id AS u, COUNT(*) AS mr, COUNT(DISTINCT receiver_id) AS ur FROM g GROUP BY user_id),
+by_sender AS (SELECT user_id AS u, COUNT(receiver_id) AS mr, COUNT(DISTINCT receiver_id) AS ur FROM g GROUP BY user_id),
 by_receiver AS (SELECT receiver_id AS u, COUNT(*) AS ms, COUNT(DISTINCT user_id) AS us
                 FROM g WHERE receiver_id IS NOT NULL GROUP BY receiver_id),
 combos AS (SELECT DISTINCT user_id, os, gender, age FROM g),
@@ -248,3 +248,11 @@ mr AS (
                                                   os_missing, source_invalid, receiver_missing, self_message)))
 SELECT * FROM fr UNION ALL SELECT * FROM mr
 """
+
+SLICE_TABLE_FROM_LOADS_SQL = """
+SELECT DISTINCT event_date, dimension, dimension_value, views, likes, messages_received, messages_sent, users_received, users_sent, load_id,
+       timezone('UTC', loaded_at) AS loaded_at
+FROM slice_loads s
+WHERE NOT EXISTS (FROM slice_loads l WHERE l.event_date = s.event_date AND l.dimension = s.dimension
+                  AND (l.loaded_at > s.loaded_at OR l.loaded_at = s.loaded_at AND l.load_id > s.load_id))
+"""

@@ -14,6 +14,7 @@ collects nothing to the driver, and costs O(rows * n).
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from feedlens.functions import (
     Period,
     bucket_hm,
     bucket_start,
+    floor_to_bucket,
     is_like,
     is_view,
     ratio,
@@ -110,10 +112,10 @@ def bucket_metrics(feed: DataFrame, messages: DataFrame, period: Period, literal
     return with_bucket_labels(filled)
 
 
-def metric_series(buckets: DataFrame, metrics: list[str] = METRICS) -> DataFrame:
-    """Long form (metric, bucket, value) of per-bucket metrics; a null value stays null."""
-    wide = buckets.select("bucket", *[F.col(m).cast("double").alias(m) for m in metrics])
-    return wide.unpivot(["bucket"], metrics, "metric", "value").select("metric", "bucket", "value")
+def metric_series(buckets: DataFrame, metrics: list[str] = METRICS, segment: Sequence[str] = ()) -> DataFrame:
+    """Long form (metric, bucket, value) of per-bucket metrics, also of segments; a null value stays null."""
+    wide = buckets.select(*segment, "bucket", *[F.col(m).cast("double").alias(m) for m in metrics])
+    return wide.unpivot([*segment, "bucket"], metrics, "metric", "value").select("metric", *segment, "bucket", "value")
 
 
 def _with_rules(series: DataFrame, rules: DataFrame) -> DataFrame:
@@ -138,16 +140,17 @@ def _checked_metric() -> Column:
     )
 
 
-def score_series(series: DataFrame, rules: DataFrame, centred: bool) -> DataFrame:
+def score_series(series: DataFrame, rules: DataFrame, centred: bool, segment: Sequence[str] = ()) -> DataFrame:
     """Quartiles of the previous n rows, raw IQR fences and their smoothed means.
 
     For row i of a metric (ordered by bucket), q25 and q75 are the linearly
     interpolated quartiles of rows i-n..i-1, null unless all n exist and are
     non-null. Fences are q75 + a*iqr and q25 - a*iqr; ``up`` and ``low`` are the
     means of the non-null fences over rows i-floor(n/2)..i+ceil(n/2)-1
-    (``centred``) or i-floor(n/2)..i (trailing), null if none.
+    (``centred``) or i-floor(n/2)..i (trailing), null if none. With ``segment``
+    columns each of their combinations has a series of its own for every metric.
     """
-    pos = Window.partitionBy("metric").orderBy("bucket")
+    pos = Window.partitionBy("metric", *segment).orderBy("bucket")
     base = _with_rules(series.withColumn("idx", F.row_number().over(pos)), rules)
     # Row j lies in the look-back of rows j+1..j+n: its value is sent there. It is
     # also sent to itself (offset 0) carrying its own columns, so one aggregation
@@ -157,13 +160,14 @@ def score_series(series: DataFrame, rules: DataFrame, centred: bool) -> DataFram
     n0 = F.coalesce(F.col("n"), F.lit(0))
     forward = base.select(
         "metric",
+        *segment,
         F.explode(F.sequence(F.col("idx"), F.col("idx") + F.greatest(n0, F.lit(0)))).alias("k"),
         "idx",
         own.alias("own"),
         "value",
     ).withColumn("is_self", F.col("k") == F.col("idx"))
     prior = F.when(~F.col("is_self"), F.col("value"))
-    quartiles = forward.groupBy("metric", F.col("k").alias("idx")).agg(
+    quartiles = forward.groupBy("metric", *segment, F.col("k").alias("idx")).agg(
         F.max(F.when(F.col("is_self"), F.col("own"))).alias("own"),
         F.count(prior).alias("cnt"),
         F.percentile(prior, 0.25).alias("p25"),
@@ -171,7 +175,7 @@ def score_series(series: DataFrame, rules: DataFrame, centred: bool) -> DataFram
     ).where(F.col("own").isNotNull())
     full = F.col("cnt") == F.col("own.n")
     fenced = quartiles.select(
-        "metric", "idx",
+        "metric", *segment, "idx",
         F.col("own.bucket").alias("bucket"), F.col("own.value").alias("value"),
         F.col("own.a").alias("a"), F.col("own.n").alias("n"),
         F.when(full, F.col("p25")).alias("q25"), F.when(full, F.col("p75")).alias("q75"),
@@ -190,19 +194,20 @@ def score_series(series: DataFrame, rules: DataFrame, centred: bool) -> DataFram
     keep = F.struct("bucket", "value", "a", "n", "q25", "q75", "iqr", "up_raw", "low_raw")
     spread = fenced.select(
         "metric",
+        *segment,
         F.col("idx").alias("src_idx"),
         F.explode(F.sequence(first_target, F.col("idx") + half_down)).alias("k"),
         keep.alias("own"),
         "up_raw",
         "low_raw",
     )
-    smoothed = spread.groupBy("metric", F.col("k").alias("idx")).agg(
+    smoothed = spread.groupBy("metric", *segment, F.col("k").alias("idx")).agg(
         F.max(F.when(F.col("k") == F.col("src_idx"), F.col("own"))).alias("own"),
         F.avg("up_raw").alias("up"),
         F.avg("low_raw").alias("low"),
     ).where(F.col("own").isNotNull())
     scored = smoothed.select(
-        "metric", "idx", *[F.col(f"own.{c}").alias(c) for c in
+        "metric", *segment, "idx", *[F.col(f"own.{c}").alias(c) for c in
                            ["bucket", "value", "a", "n", "q25", "q75", "iqr", "up_raw", "low_raw"]],
         "up", "low",
     )
@@ -222,15 +227,15 @@ def alert_flag(value: Column, low: Column, up: Column) -> Column:
     return F.when(out, F.lit(1)).otherwise(F.lit(0)).cast("int")
 
 
-def anomaly_flags(series: DataFrame, rules: DataFrame) -> DataFrame:
+def anomaly_flags(series: DataFrame, rules: DataFrame, segment: Sequence[str] = ()) -> DataFrame:
     """Per metric and bucket: the trailing band and whether the value falls outside it.
 
     The trailing frame gives every bucket the verdict it would get when checked
     as the latest bucket, so a backtest and the live check agree.
     """
-    scored = score_series(series, rules, centred=False)
+    scored = score_series(series, rules, centred=False, segment=segment)
     return scored.select(
-        "metric", "bucket", "value", "low", "up",
+        "metric", *segment, "bucket", "value", "low", "up",
         alert_flag(F.col("value"), F.col("low"), F.col("up")).alias("is_alert"),
     )
 
@@ -240,9 +245,9 @@ def latest_flags(flags: DataFrame, period: Period) -> DataFrame:
     return flags.where(F.col("bucket") == F.lit(period.last_bucket))
 
 
-def with_deviation(flags: DataFrame) -> DataFrame:
+def with_deviation(flags: DataFrame, segment: Sequence[str] = ()) -> DataFrame:
     """Add |1 - value / previous value| per metric; null without a non-zero previous value."""
-    prev = F.lag("value").over(Window.partitionBy("metric").orderBy("bucket"))
+    prev = F.lag("value").over(Window.partitionBy("metric", *segment).orderBy("bucket"))
     dev = F.when(prev.isNotNull() & (prev != 0), F.abs(F.lit(1.0) - F.col("value") / prev))
     return flags.withColumn("deviation", dev)
 
@@ -290,3 +295,70 @@ def alert_backtest(feed: DataFrame, messages: DataFrame, rules: DataFrame, perio
         .where(F.col("is_alert") == 1)
         .select("metric", "bucket", "value", "low", "up", "deviation")
     )
+
+
+SEGMENT = ["os", "source"]
+
+
+def segment_bucket_alerts(feed: DataFrame, messages: DataFrame, rules: DataFrame, period: Period) -> DataFrame:
+    """Alerts of the detector run on each operating system and traffic source by itself.
+
+    A segment is a pair found in either log within ``period``, null being a value
+    of its own. Every segment has all buckets of the period, zeros where nothing happened.
+    Users are counted once per bucket and segment before anything is joined, and both logs are
+    counted together, so null values need no matching.
+    """
+    def rows(log: DataFrame, service: str, view: Column, like: Column) -> DataFrame:
+        return log.where(time_in("time", period.start, period.end)).select(
+            *SEGMENT, bucket_start("time").alias("bucket"), "user_id", F.lit(service).alias("service"), view.alias("view"), like.alias("like"))
+
+    no = F.lit(False)
+    both = rows(feed, "feed", is_view(), is_like()).unionByName(rows(messages, "messenger", no, no))
+    users = both.groupBy(*SEGMENT, "bucket", "service", "user_id").agg(
+        F.count("*").alias("rows"), F.count_if("view").alias("views"), F.count_if("like").alias("likes"))
+    in_feed, sent = F.col("service") == "feed", F.col("service") == "messenger"
+    counts = users.groupBy(*SEGMENT, "bucket").agg(
+        F.count_if(in_feed).alias("users_action"), F.sum("views").alias("views"), F.sum("likes").alias("likes"),
+        F.count_if(sent).alias("users_mess"), F.sum(F.when(sent, F.col("rows")).otherwise(0)).alias("messages"))
+    names = ["users_action", "views", "likes", "users_mess", "messages"]
+    first, last = F.lit(floor_to_bucket(period.start)), F.lit(period.last_bucket)
+    per_segment = counts.groupBy(*SEGMENT).agg(F.map_from_entries(F.collect_list(F.struct("bucket", F.struct(*names)))).alias("found"))
+    filled = per_segment.select(
+        *SEGMENT, "found", F.explode(F.sequence(first, last, F.expr("INTERVAL 15 MINUTES"))).alias("bucket")).select(
+        *SEGMENT, "bucket", *[F.coalesce(F.try_element_at("found", F.col("bucket"))[c], F.lit(0)).alias(c) for c in names])
+    series = metric_series(filled.withColumn("ctr", round_even(ratio("likes", "views"), 2)), segment=SEGMENT)
+    flags = with_deviation(anomaly_flags(series, rules, SEGMENT), SEGMENT)
+    return flags.where("is_alert = 1").select("metric", *SEGMENT, "bucket", "value", "low", "up", "deviation")
+
+
+def alert_rule_tuning(series: DataFrame, windows: Sequence[int] = range(3, 9),
+                      multipliers: Sequence[float] = tuple(k / 2 for k in range(3, 17))) -> DataFrame:
+    """How many buckets of ``series`` each setting of the detector scores and flags, per metric.
+
+    The trailing band is linear in the fence multiplier: its mean quartiles and
+    mean interquartile range are computed once per window, and every multiplier
+    follows from them. A series is as long as the period has buckets.
+    """
+    in_order = Window.partitionBy("metric").orderBy("bucket")
+
+    def bands(n: int) -> Column:
+        look_back = in_order.rowsBetween(-n, -1)
+        full = F.count("value").over(look_back) == n
+        return F.struct(F.lit(n).alias("window_rows"), *[
+            F.when(full, F.percentile("value", q).over(look_back)).alias(name) for name, q in (("q25", 0.25), ("q75", 0.75))])
+
+    quartiles = series.select("metric", "bucket", "value", *[bands(n).alias(f"w{n}") for n in windows])
+
+    def smoothed(n: int) -> Column:
+        frame = in_order.rowsBetween(-(n // 2), 0)
+        low, high = F.col(f"w{n}.q25"), F.col(f"w{n}.q75")
+        return F.struct(F.lit(n).cast("int").alias("window_rows"), F.avg(low).over(frame).alias("q25"), F.avg(high).over(frame).alias("q75"),
+                        F.avg(high - low).over(frame).alias("iqr"))
+
+    means = quartiles.select("metric", "value", F.array(*[smoothed(n) for n in windows]).alias("means"))
+    scored = means.select("metric", "value", F.inline("means"))
+    tried = scored.select("*", F.explode(F.array(*[F.lit(float(a)) for a in multipliers])).alias("fence_multiplier"))
+    margin = F.col("fence_multiplier") * F.col("iqr")
+    flag = alert_flag(F.col("value"), F.col("q25") - margin, F.col("q75") + margin)
+    return tried.groupBy("metric", "window_rows", "fence_multiplier").agg(
+        F.count_if(F.col("value").isNotNull() & F.col("iqr").isNotNull()).alias("scored"), F.sum(flag.cast("long")).alias("alerts"))

@@ -160,3 +160,42 @@ FROM feed_actions
 WHERE action IN ('view', 'like')
   AND time >= TIMESTAMPTZ '2025-03-03 00:00:00+00' AND time < TIMESTAMPTZ '2025-03-31 00:00:00+00'
 """
+
+ALERT_RULE_TUNING_SQL = f"""
+WITH {_grid_metrics(SPAN_START, SPAN_END)}, {_SERIES.replace("series AS", "plain AS")},
+series AS (SELECT p.metric || '@' || n || '@' || (a / 2.0)::DOUBLE AS metric, bucket, value FROM plain p, range(3, 9) w(n), range(3, 17) f(a)),
+rules AS (SELECT DISTINCT metric, split_part(metric, '@', 3)::DOUBLE AS fence_multiplier, split_part(metric, '@', 2)::INTEGER AS window_rows
+          FROM series), {_bands(False).replace("JOIN alert_rules r", "JOIN rules r")}, {_FLAGS}
+SELECT split_part(metric, '@', 1) AS metric, split_part(metric, '@', 2)::INTEGER AS window_rows, split_part(metric, '@', 3)::DOUBLE AS fence_multiplier,
+       COUNT(*) FILTER (WHERE value IS NOT NULL AND low IS NOT NULL AND up IS NOT NULL) AS scored, CAST(SUM(is_alert) AS BIGINT) AS alerts
+FROM flags GROUP BY ALL
+"""
+
+_SEGMENT_ROWS = f"""
+acts AS (
+  SELECT struct_pack(os := os, source := source) AS seg, time_bucket(INTERVAL 15 MINUTE, ts) AS bucket, user_id, action FROM ({FEED})
+  WHERE ts >= {ALERT_START} AND ts < {ALERT_END}
+  UNION ALL SELECT struct_pack(os := os, source := source), time_bucket(INTERVAL 15 MINUTE, ts), user_id, 'message sent' FROM ({MESSAGES})
+  WHERE ts >= {ALERT_START} AND ts < {ALERT_END}),
+segs AS (SELECT seg, ROW_NUMBER() OVER () AS sid FROM (SELECT DISTINCT seg FROM acts)),
+grid AS (SELECT sid, range AS bucket FROM segs, range({ALERT_START}, {ALERT_END}, INTERVAL 15 MINUTE)),
+counted AS (
+  SELECT sid, bucket, COUNT(DISTINCT user_id) FILTER (WHERE action IS DISTINCT FROM 'message sent') AS users_action,
+         COUNT(*) FILTER (WHERE action = 'view') AS views, COUNT(*) FILTER (WHERE action = 'like') AS likes,
+         COUNT(DISTINCT user_id) FILTER (WHERE action = 'message sent') AS users_mess, COUNT(*) FILTER (WHERE action = 'message sent') AS messages
+  FROM acts JOIN segs ON acts.seg IS NOT DISTINCT FROM segs.seg GROUP BY ALL),
+wide AS (
+  SELECT sid, bucket, COALESCE(users_action, 0)::DOUBLE AS users_action, COALESCE(views, 0)::DOUBLE AS views, COALESCE(likes, 0)::DOUBLE AS likes,
+         {round_even(ratio("likes", "views"), 2)} AS ctr, COALESCE(users_mess, 0)::DOUBLE AS users_mess, COALESCE(messages, 0)::DOUBLE AS messages
+  FROM grid LEFT JOIN counted USING (sid, bucket)),
+plain AS (SELECT sid, metric, bucket, value FROM wide
+          UNPIVOT INCLUDE NULLS (value FOR metric IN (users_action, views, likes, ctr, users_mess, messages))),
+series AS (SELECT metric || '@' || sid AS metric, bucket, value FROM plain)"""
+
+SEGMENT_BUCKET_ALERTS_SQL = f"""
+WITH {_SEGMENT_ROWS},
+rules AS (SELECT metric || '@' || sid AS metric, fence_multiplier, window_rows FROM alert_rules, segs),
+{_bands(False).replace("JOIN alert_rules r", "JOIN rules r")}, {_FLAGS}
+SELECT split_part(metric, '@', 1) AS metric, seg.os AS os, seg.source AS source, bucket, value, low, up, deviation
+FROM alerts JOIN segs ON sid = split_part(metric, '@', 2)::BIGINT
+"""

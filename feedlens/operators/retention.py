@@ -28,6 +28,7 @@ from feedlens.functions import (
 from feedlens.operators.segments import week_rows
 
 BASES = ("window", "history")
+FIRST_DATES = ["first_feed_date", "first_message_date"]
 
 
 def user_first_seen(feed: DataFrame, messages: DataFrame) -> DataFrame:
@@ -43,6 +44,18 @@ def user_first_seen(feed: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
+def earlier_first_dates(stored: DataFrame, feed: DataFrame, messages: DataFrame) -> DataFrame:
+    """What ``feed`` and ``messages`` add to stored first dates: users who are new to a service, or whose date moves back.
+
+    ``stored`` has a row per user with ``first_feed_date`` and
+    ``first_message_date``; rows of the same form come back, for those users only.
+    """
+    seen = user_first_seen(feed, messages)
+    known = stored.select("user_id", *[F.col(c).alias(f"known_{c}") for c in FIRST_DATES])
+    news = [F.when(F.col(f"known_{c}").isNull() | (F.col(c) < F.col(f"known_{c}")), F.col(c)).alias(c) for c in FIRST_DATES]
+    return seen.join(known, "user_id", "left").select("user_id", *news).where(F.coalesce(*FIRST_DATES).isNotNull())
+
+
 def cohort_activity(log: DataFrame, as_of=DEFAULT_AS_OF, basis: str = "window") -> DataFrame:
     """Users per (start_date, event_date, source) for the week's active days.
 

@@ -102,3 +102,15 @@ def alert_backtest(spark: SparkSession, data_dir: str, start=SPAN_START, as_of=S
     feed, messages = inputs.logs(spark, data_dir)
     period = Period.between(start, floor_to_bucket(as_of))
     return anomaly.alert_backtest(feed, messages, inputs.alert_rules(spark, data_dir), period)
+
+
+def segment_bucket_alerts(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Alerts for each operating system and traffic source, which app-wide totals can hide."""
+    return anomaly.segment_bucket_alerts(*inputs.logs(spark, data_dir), inputs.alert_rules(spark, data_dir), Period.alert_range(as_of))
+
+
+def alert_rule_tuning(spark: SparkSession, data_dir: str, start=SPAN_START, as_of=SPAN_END) -> DataFrame:
+    """Alerts that each window and fence multiplier would have raised from ``start`` to ``as_of``."""
+    feed, messages = inputs.logs(spark, data_dir)
+    buckets = anomaly.bucket_metrics(feed, messages, Period.between(start, floor_to_bucket(as_of)))
+    return anomaly.alert_rule_tuning(anomaly.metric_series(buckets))

@@ -14,8 +14,10 @@ from feedlens.session import path_exists
 from feedlens.sources.tables import (
     append_slice_rows,
     create_slice_table,
+    read_loaded_slices,
     read_slice_table,
     replace_slice_days,
+    write_loaded_slices,
     write_slice_days,
     write_slice_table,
 )
@@ -214,3 +216,10 @@ def log_validation(spark: SparkSession, data_dir: str, warehouse: str | None = N
     quarantine = f"{inputs.warehouse_of(spark, data_dir, warehouse)}/quarantine/feed_actions"
     bad.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("rule").parquet(quarantine)
     return quality.log_validation(feed, messages)
+
+
+def slice_table_from_loads(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Rebuild the slice table from a record of repeated and broken-off loads; every slice shows its latest load."""
+    table = f"{inputs.warehouse_of(spark, data_dir, warehouse)}/slice_table_rebuilt"
+    write_loaded_slices(activity.latest_loads(inputs.slice_loads(spark, data_dir)), table)
+    return read_loaded_slices(spark, table)

@@ -10,13 +10,16 @@ from feedlens.sources import (
     read_feed,
     read_messages,
     read_slice_history,
+    read_table,
     table_path,
 )
+from feedlens.sources.tables import LOADED_SLICE_SCHEMA
 
 FEED = "feed_actions"
 MESSAGES = "message_actions"
 SLICE_HISTORY = "slice_history"
 ALERT_RULES = "alert_rules"
+SLICE_LOADS = "slice_loads"
 
 
 def feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +38,10 @@ def slice_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_slice_history(spark, table_path(data_dir, SLICE_HISTORY))
 
 
+def slice_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, table_path(data_dir, SLICE_LOADS), LOADED_SLICE_SCHEMA, SLICE_LOADS)
+
+
 def alert_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_alert_rules(spark, table_path(data_dir, ALERT_RULES))
 

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.functions import DEFAULT_AS_OF, DEFAULT_START, week_bounds
+from feedlens.functions import DEFAULT_AS_OF, DEFAULT_START, day_bounds, time_in, utc_date, week_bounds
 from feedlens.operators import kpis, retention, segments
 from feedlens.plans import inputs
 from feedlens.plans.concurrency import run_concurrently
-from feedlens.sources.tables import read_chart, run_key_of, write_chart, write_outbox
+from feedlens.sources.tables import add_first_seen, read_chart, read_first_seen, run_key_of, write_chart, write_outbox
 
 # --- feed report -----------------------------------------------------------
 
@@ -152,6 +152,25 @@ def user_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.user_first_seen(*inputs.logs(spark, data_dir))
 
 
+def update_first_seen(table: DataFrame, feed: DataFrame, messages: DataFrame, path: str) -> None:
+    """Take the first dates in ``feed`` and ``messages``, rows of any days, into the ``table`` stored at ``path``."""
+    add_first_seen(retention.earlier_first_dates(table, feed, messages), path)
+
+
+def user_first_seen_incremental(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """The stored table of first dates after taking in every date of both logs, one at a time.
+
+    An update reads only its own date's rows. Dates may come in any order and more than once.
+    """
+    path = f"{inputs.warehouse_of(spark, data_dir, warehouse)}/user_first_seen"
+    feed, messages = inputs.logs(spark, data_dir)
+    dates = feed.select(utc_date("time").alias("d")).distinct().union(messages.select(utc_date("time")).distinct()).distinct()
+    for (day,) in sorted(dates.collect()):
+        of_day = time_in("time", *day_bounds(day))
+        update_first_seen(read_first_seen(spark, path), feed.where(of_day), messages.where(of_day), path)
+    return read_first_seen(spark, path)
+
+
 def cohorts_feed(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Weekly cohort counts of feed users by first active date in the week."""
     return retention.cohort_activity(inputs.feed(spark, data_dir), as_of, "window")

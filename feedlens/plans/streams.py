@@ -55,6 +55,14 @@ def alert_stream(spark: SparkSession, data_dir: str, span_start=SPAN_START, span
     return buckets.read_stream_alerts(spark, state, span_start, table_path(data_dir, inputs.ALERT_RULES))
 
 
+def alert_stream_outbox(spark: SparkSession, data_dir: str, span_start=SPAN_START, span_end=SPAN_END,
+                        warehouse: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The alerts that the stream delivered, each with the batch that sent it."""
+    state = _state_dir(spark, data_dir, warehouse, "alert_deliveries", span_start, span_end)
+    _run_buckets(spark, data_dir, state, span_start, span_end, max_files_per_trigger, with_alerts=True)
+    return buckets.read_delivered_alerts(spark, f"{state}/outbox")
+
+
 def log_ingest_stream(spark: SparkSession, data_dir: str, span_start=SPAN_START, span_end=SPAN_END,
                       warehouse: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Good feed rows landed from a stream, partitioned by date, exactly once."""

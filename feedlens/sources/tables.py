@@ -28,6 +28,7 @@ OUTBOX_SCHEMA = T.StructType(
 )
 
 SLICE_COLUMNS = [f.name for f in SLICE_SCHEMA.fields]
+LOADED_SLICE_SCHEMA = T.StructType([*SLICE_SCHEMA.fields, T.StructField("load_id", T.LongType()), T.StructField("loaded_at", T.TimestampType())])
 
 
 def _overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
@@ -78,6 +79,17 @@ def write_slice_table(df: DataFrame, path: str) -> None:
     rows.partitionBy("event_date").parquet(path)
 
 
+def write_loaded_slices(df: DataFrame, path: str) -> None:
+    """Make slice rows with the load that each comes from the whole table at ``path``."""
+    rows = df.select(*LOADED_SLICE_SCHEMA.fieldNames()).write.mode("overwrite").option("partitionOverwriteMode", "static")
+    rows.partitionBy("event_date").parquet(path)
+
+
+def read_loaded_slices(spark: SparkSession, path: str) -> DataFrame:
+    """The table that :func:`write_loaded_slices` wrote."""
+    return spark.read.schema(LOADED_SLICE_SCHEMA).parquet(path).select(*LOADED_SLICE_SCHEMA.fieldNames())
+
+
 def append_slice_rows(df: DataFrame, path: str) -> None:
     """Add rows to the slice table without replacing anything."""
     as_slice_rows(df).write.mode("append").partitionBy("event_date").parquet(path)
@@ -98,6 +110,28 @@ def replace_slice_days(spark: SparkSession, rows: DataFrame, path: str) -> None:
         remove_staging_dir(spark, staging)
 
 
+FIRST_SEEN_SCHEMA = "user_id long, first_feed_date date, first_message_date date"
+
+
+def read_first_seen(spark: SparkSession, path: str) -> DataFrame:
+    """A stored table of first dates: one row per user with the earliest date of each service and of both."""
+    if path_exists(spark, path):
+        stored = spark.read.schema(FIRST_SEEN_SCHEMA).parquet(path)
+    else:
+        stored = spark.createDataFrame([], FIRST_SEEN_SCHEMA)
+    dates = stored.groupBy("user_id").agg(*[F.min(c).alias(c) for c in ("first_feed_date", "first_message_date")])
+    return dates.withColumn("first_date", F.least("first_feed_date", "first_message_date"))
+
+
+def add_first_seen(rows: DataFrame, path: str) -> None:
+    """Add earlier first dates to the table.
+
+    Readers take the earliest date of each user, so rows are only ever added:
+    what a stopped update has left is true already, and repeating it changes nothing.
+    """
+    rows.select("user_id", "first_feed_date", "first_message_date").write.mode("append").parquet(path)
+
+
 def write_outbox(rows: DataFrame, path: str, channel: str, run_key: str) -> None:
     """Store messages ``(key, text)`` for ``channel``; a rerun of ``run_key`` replaces them."""
     out = rows.select(

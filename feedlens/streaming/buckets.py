@@ -11,11 +11,12 @@ uncommitted batch, which then writes its own folders anew, so a stop at any
 point neither loses nor repeats a row. Rows outside the span are dropped before
 anything is stored and hold nothing back.
 
-With rules attached, each batch also rescores the zero-filled series from the
-span start to the latest bucket and sends alerts for closed buckets to the
-outbox once: alerts already in the outbox under another batch are skipped, and
-the batch's own partition is rewritten on replay. A bucket is closed when both
-logs have passed it, so a log that is read late raises no false alert.
+With rules attached, alerts on the zero-filled series go to the outbox, each
+once. A delivered alert can't be taken back, so it is held until no row can
+change it any more: by default until the input is read to its end, or, for a
+stream that never ends, until both logs are further than rows arrive late.
+Alerts already in the outbox under another batch are skipped, and the batch's own partition is
+rewritten on replay.
 """
 
 from __future__ import annotations
@@ -40,7 +41,7 @@ from feedlens.functions import (
 )
 from feedlens.functions.periods import bucket_label, floor_to_bucket
 from feedlens.operators import anomaly
-from feedlens.session import path_exists
+from feedlens.session import list_subdirs, path_exists
 from feedlens.sources.logs import FEED_SCHEMA, MESSAGE_SCHEMA, read_alert_rules, stream_log
 from feedlens.sources.tables import read_outbox, write_outbox
 
@@ -70,6 +71,8 @@ METRICS_SCHEMA = T.StructType(
 METRIC_COUNTS = ["users_action", "views", "likes", "users_mess", "messages"]
 STREAM_COLUMNS = ["bucket", "users_action", "views", "likes", "ctr", "users_mess", "messages"]
 ALERT_CHANNEL = "alert_stream"
+#: How long after their time rows still arrive.
+LATENESS = dt.timedelta(days=2)
 
 
 def tagged_rows(feed: DataFrame, messages: DataFrame, span_start=SPAN_START, span_end=SPAN_END) -> DataFrame:
@@ -107,18 +110,20 @@ def metrics_from_facts(facts: DataFrame) -> DataFrame:
 class BucketSink:
     """``foreachBatch`` target that maintains the facts and metrics tables under ``state_dir``.
 
+    ``lateness`` is how late rows may arrive; batches send no alerts without it.
     ``outage_after`` sets how far one log may fall behind the other before its
     missing rows count as an outage and raise alerts; by default they do so only
     once the input is drained.
     """
 
     def __init__(self, state_dir: str, span_start=SPAN_START, rules_path: str | None = None,
-                 outbox: str | None = None, outage_after: dt.timedelta | None = None):
+                 outbox: str | None = None, outage_after: dt.timedelta | None = None, lateness: dt.timedelta | None = None):
         self.state_dir = state_dir.rstrip("/")
         self.span_start = parse_instant(span_start)
         self.rules_path = rules_path
         self.outbox = outbox
         self.outage_after = outage_after
+        self.lateness = lateness
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -133,8 +138,10 @@ class BucketSink:
         self._write(fresh, "facts", n, "date")
         facts = spark.read.schema(FACTS_SCHEMA).parquet(f"{self.state_dir}/facts").where(F.col("batch") <= n)
         touched = facts.where(F.col("batch") == n).select("date", "bucket").distinct()
-        self._write(metrics_from_facts(facts.join(touched, ["date", "bucket"], "left_semi")), "metrics", n)
-        if self.rules_path and self.outbox:
+        days = [row["date"] for row in touched.select("date").distinct().collect()]  # at most those of the span
+        of_days = facts.where(F.col("date").isin(days))
+        self._write(metrics_from_facts(of_days.join(touched, ["date", "bucket"], "left_semi")), "metrics", n)
+        if self.rules_path and self.outbox and self.lateness is not None:
             self.send_alerts(spark, f"batch-{n:010d}", closed_only=True)
 
     def _write(self, df: DataFrame, table: str, n: int, *partition_by: str) -> None:
@@ -143,18 +150,26 @@ class BucketSink:
         writer.partitionBy(*partition_by).parquet(f"{self.state_dir}/{table}/batch={n}")
 
     def send_alerts(self, spark: SparkSession, run_key: str, closed_only: bool) -> None:
-        """Send alerts not yet in the outbox; ``closed_only`` skips buckets that a log has not passed."""
+        """Send alerts not yet in the outbox; ``closed_only`` skips buckets that later rows may change."""
         if not path_exists(spark, f"{self.state_dir}/metrics"):
             return
         alerts = series_alerts(spark, self.state_dir, self.span_start, self.rules_path)
         if closed_only:
-            alerts = alerts.join(closed_until(spark, self.state_dir, self.outage_after), F.col("bucket") < F.col("open"))
+            alerts = alerts.join(closed_until(spark, self.state_dir, self.outage_after, self.lateness), F.col("bucket") < F.col("open"))
         keyed = alerts.select(_alert_key().alias("key"), "text")
         sent = read_outbox(spark, self.outbox, ALERT_CHANNEL).where(F.col("run_key") != run_key)
         write_outbox(keyed.join(sent.select("key"), "key", "left_anti"), self.outbox, ALERT_CHANNEL, run_key)
 
 
-def closed_until(spark: SparkSession, state_dir: str, outage_after: dt.timedelta | None = None) -> DataFrame:
+    def send_remaining(self, spark: SparkSession) -> None:
+        """Send what is left once the input is read to its end, under the number of the last batch."""
+        batches = [int(name.partition("=")[2]) for name in list_subdirs(spark, f"{self.state_dir}/metrics") if name.startswith("batch=")]
+        if batches:
+            self.send_alerts(spark, f"drained-{max(batches):010d}", closed_only=False)
+
+
+def closed_until(spark: SparkSession, state_dir: str, outage_after: dt.timedelta | None = None,
+                 lateness: dt.timedelta | None = None) -> DataFrame:
     """One row: the first bucket (``open``) that may still change, null when a log has no rows yet."""
     def latest(column: str) -> Column:
         return F.max(F.when(F.col(column) > 0, F.col("bucket")))
@@ -162,9 +177,16 @@ def closed_until(spark: SparkSession, state_dir: str, outage_after: dt.timedelta
     ends = read_stream_metrics(spark, state_dir).agg(
         latest("users_action").alias("feed"), latest("messages").alias("msg"))
     both = F.when(F.col("feed").isNotNull() & F.col("msg").isNotNull(), F.least("feed", "msg"))
-    if outage_after is None:
-        return ends.select(both.alias("open"))
-    return ends.select(F.greatest(both, F.greatest("feed", "msg") - F.lit(outage_after)).alias("open"))
+    passed = both if outage_after is None else F.greatest(both, F.greatest("feed", "msg") - F.lit(outage_after))
+    return ends.select((passed - F.lit(lateness or dt.timedelta(0))).alias("open"))
+
+
+def read_delivered_alerts(spark: SparkSession, outbox: str) -> DataFrame:
+    """The outbox as the stream wrote it: metric, bucket, text and the number of the batch that delivered the alert."""
+    key = F.split("key", "@")
+    return read_outbox(spark, outbox, ALERT_CHANNEL).select(
+        key[0].alias("metric"), F.concat(key[1], F.lit("Z")).cast("timestamp").alias("bucket"), "text",
+        F.regexp_extract("run_key", r"(\d+)$", 1).cast("long").alias("first_batch"))
 
 
 def _alert_key():
@@ -220,17 +242,18 @@ def start_bucket_stream(
     outbox: str | None = None,
     trigger: dict | None = None,
     outage_after: dt.timedelta | None = None,
+    lateness: dt.timedelta | None = LATENESS,
 ):
     """Start the bucket stream; returns the ``StreamingQuery``.
 
     ``trigger`` is passed to ``DataStreamWriter.trigger``, e.g.
     ``{"processingTime": "1 minute"}``; the default processes what is available
-    and stops. ``outage_after``: see :class:`BucketSink`; set it for a stream that
+    and stops. ``outage_after`` and ``lateness``: see :class:`BucketSink`; set both for a stream that
     never drains its input.
     """
     feed = stream_log(spark, feed_location, FEED_SCHEMA, feed_glob, max_files_per_trigger)
     messages = stream_log(spark, message_location, MESSAGE_SCHEMA, message_glob, max_files_per_trigger)
-    sink = BucketSink(state_dir, span_start, rules_path, outbox, outage_after)
+    sink = BucketSink(state_dir, span_start, rules_path, outbox, outage_after, lateness)
     writer = (
         tagged_rows(feed, messages, span_start, span_end)
         .writeStream.foreachBatch(sink)
@@ -252,16 +275,17 @@ def run_bucket_stream(
     max_files_per_trigger: int | None = None,
     rules_path: str | None = None,
     outbox: str | None = None,
+    lateness: dt.timedelta | None = None,
 ) -> None:
     """Run the bucket stream until all available input is processed.
 
-    With an outbox, alerts of buckets that are still open are sent once the input
-    is drained, since no later row closes them.
+    With an outbox, alerts are sent once the input is drained, whatever the order in which
+    its rows came. With ``lateness`` those of older buckets go out before.
     """
     query = start_bucket_stream(
         spark, feed_location, message_location, state_dir, span_start, span_end,
-        feed_glob, message_glob, max_files_per_trigger, rules_path, outbox,
+        feed_glob, message_glob, max_files_per_trigger, rules_path, outbox, lateness=lateness,
     )
     query.awaitTermination()
     if rules_path and outbox:
-        BucketSink(state_dir, span_start, rules_path, outbox).send_alerts(spark, "drained", closed_only=False)
+        BucketSink(state_dir, span_start, rules_path, outbox).send_remaining(spark)

@@ -9,7 +9,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("feed_actions", "message_actions", "slice_history", "alert_rules")
+TABLES = ("feed_actions", "message_actions", "slice_history", "slice_loads", "alert_rules")
 
 
 def data_root() -> str:

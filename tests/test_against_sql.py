@@ -6,8 +6,8 @@ import os
 
 import pytest
 
-from feedlens.operators import activity_sql, anomaly_sql, kpis_sql, retention_sql, segments_sql
-from feedlens.plans import alerts, daily, reports, streams
+from feedlens.operators import activity_sql, anomaly_sql, kpis_sql, retention_sql, segments_sql, usage_sql
+from feedlens.plans import alerts, daily, reports, streams, usage
 from tests.conftest import data_dir, duck_over
 from tests.support import assert_same_rows, duck_rows, spark_rows
 
@@ -85,6 +85,14 @@ CASES = {
     "alert_backtest": (alerts.alert_backtest, anomaly_sql.ALERT_BACKTEST_SQL, False),
     "bucket_metrics_stream": (streams.bucket_metrics_stream, anomaly_sql.BUCKET_METRICS_STREAM_SQL, True),
     "alert_stream": (streams.alert_stream, anomaly_sql.ALERT_STREAM_SQL, True),
+    "alert_rule_tuning": (alerts.alert_rule_tuning, anomaly_sql.ALERT_RULE_TUNING_SQL, False),
+    "segment_bucket_alerts": (alerts.segment_bucket_alerts, anomaly_sql.SEGMENT_BUCKET_ALERTS_SQL, False),
+    "slice_table_from_loads": (daily.slice_table_from_loads, activity_sql.SLICE_TABLE_FROM_LOADS_SQL, True),
+    "user_first_seen_incremental": (reports.user_first_seen_incremental, retention_sql.USER_FIRST_SEEN_SQL, True),
+    "app_sessions": (usage.app_sessions, usage_sql.APP_SESSIONS_SQL, False),
+    "growth_accounting": (usage.growth_accounting, usage_sql.GROWTH_ACCOUNTING_SQL, False),
+    "post_week_ranking": (usage.post_week_ranking, usage_sql.POST_WEEK_RANKING_SQL, False),
+    "kpi_change_drivers": (usage.kpi_change_drivers, usage_sql.KPI_CHANGE_DRIVERS_SQL, False),
     "log_ingest_stream": (streams.log_ingest_stream, anomaly_sql.LOG_INGEST_STREAM_SQL, True),
 }
 

@@ -38,6 +38,12 @@ def test_message_counters_literal(message_case):
     assert got == {1: (1, 1, 2, 2), 2: (1, 1, 1, 1)}
 
 
+def test_groups_without_a_recipient_are_not_counted(spark):
+    rows = [{"user_id": 5, "receiver_id": None, "time": at(D)}, {"user_id": 6, "receiver_id": 5, "time": at(D)}, {"user_id": 6, "time": at(D)}]
+    got = _by_user(activity.user_message_activity_literal(message_rows(spark, rows)), MSG_COLS)
+    assert got == {5: (1, 1, 0, 0), 6: (0, 0, 1, 1)}
+
+
 def test_self_and_null_receiver(spark):
     rows = [
         {"user_id": 5, "receiver_id": 5, "time": at(D)},

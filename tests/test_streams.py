@@ -100,12 +100,38 @@ def test_alerts_wait_for_the_log_that_is_behind(spark, tmp_path):
             first = last
     rules = table_path(src, "alert_rules")
     buckets.run_bucket_stream(spark, f"{folder}/feed_actions", f"{folder}/message_actions", state,
-                              max_files_per_trigger=1, rules_path=rules, outbox=f"{state}/outbox")
+                              max_files_per_trigger=1, rules_path=rules, outbox=f"{state}/outbox", lateness=buckets.LATENESS)
     found = buckets.read_stream_alerts(spark, state, "2025-03-03 00:00:00", rules)
     sent = read_outbox(spark, f"{state}/outbox", buckets.ALERT_CHANNEL)
     keys = sorted(r["key"] for r in sent.collect())
     assert keys and keys == sorted(r[0] for r in found.select(buckets._alert_key()).collect())
-    assert sent.where("run_key <> 'drained'").count() > 0
+    assert sent.where("run_key LIKE 'batch%'").count() > 0
+
+
+def test_outbox_holds_the_final_alerts_after_a_stop_and_late_rows(spark, tmp_path, monkeypatch):
+    folder, state = str(tmp_path / "logs"), str(tmp_path / "state")
+    for part in (1, 0):  # each part spans all days, so most rows of the second come late
+        _land_half(spark, folder, part)
+    rules, work = table_path(data_dir(SRC), "alert_rules"), buckets.BucketSink.__call__
+
+    def stop_in_second_batch(sink, batch, number):
+        work(sink, batch, number)
+        if number == 1:
+            raise RuntimeError("stopped")
+
+    monkeypatch.setattr(buckets.BucketSink, "__call__", stop_in_second_batch)
+    with pytest.raises(Exception, match="stopped"):
+        _run(spark, folder, state, True)
+    assert read_outbox(spark, f"{state}/outbox").count() == 0
+    monkeypatch.undo()
+    for _ in range(2):
+        _run(spark, folder, state, True)
+        sent = buckets.read_delivered_alerts(spark, f"{state}/outbox")
+        assert sent.where("first_batch IS NULL").count() == 0
+        final = buckets.read_stream_alerts(spark, state, "2025-03-03 00:00:00", rules)
+        columns = ["metric", "bucket", "text"]
+        assert_same_rows(spark_rows(sent.select(*columns)), spark_rows(final.select(*columns)))
+        assert_same_rows(spark_rows(final), duck_rows(_duck(folder), anomaly_sql.ALERT_STREAM_SQL))
 
 
 def test_ingest_restart_is_exactly_once(spark, tmp_path):
