@@ -40,17 +40,16 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
                            (~failed & F.expr(quality_rules.case_expression(rules))).alias("kept"))
 
 
-def toxicity_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labelled documents without those held out for measuring (a quarter, by a checksum of their ids)."""
+def toxicity_network(spark: SparkSession, data_dir: str) -> toxicity.Network:
+    """The network trained on labelled documents without those held out for measuring (a quarter, by a checksum of their ids)."""
     learned = F.crc32(F.col("doc_id").cast("string")) % 4 != 2
-    labels = _table(spark, data_dir, "labels").where(learned).select("doc_id", "toxic")
-    return _table(spark, data_dir, "documents").select("doc_id", "text").join(labels, "doc_id")
+    return toxicity.fit(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels").where(learned))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The toxicity of each document, from 0 to 1, and whether it counts as toxic."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
-    scored = toxicity.score_toxicity(docs, toxicity.fit(toxicity_training(spark, data_dir)))
+    scored = toxicity.score_toxicity(docs, toxicity_network(spark, data_dir))
     return scored.select("doc_id", (F.crc32(F.col("doc_id").cast("string")) % 4 == 2).alias("held_out"),
                          F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.3).cast("int").alias("predicted"))
 

@@ -113,18 +113,20 @@ class Scorer:
         return 1 / (1 + np.exp(-np.maximum.reduceat(np.concatenate(logits), first).astype(np.float64)))
 
 
-def fit(labelled: DataFrame, per_class: int = 1500) -> Network:
-    """Train on ``labelled`` (``doc_id``, ``text``, ``toxic``), on at most ``per_class`` rows of each label.
+def fit(docs: DataFrame, labels: DataFrame, per_class: int = 1500, max_bytes: int = 100_000) -> Network:
+    """Train on the ``docs`` (``doc_id``, ``text``) that ``labels`` (``doc_id``, ``toxic``) mark, at most ``per_class`` of each label.
 
-    Which rows is decided by a hash of ``doc_id``. Null labels are left out. How
-    common toxic rows are is counted over all of ``labelled``.
+    Which ones is decided by a hash of ``doc_id``, among ids alone; only then are
+    the texts read, in one scan. Texts of more than ``max_bytes`` are no training
+    material, which bounds what reaches the driver. How common toxic rows are is counted over all labelled
+    documents. Labels that are null, or have no ``doc_id`` or no document, are left out.
     """
-    ids = labelled.select("doc_id", "toxic").where("toxic IN (0, 1)")
-    counts = {int(label): n for label, n in ids.groupBy("toxic").count().collect()}
-    some = [ids.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class).select("doc_id")
-            for label in (0, 1)]
-    picked = labelled.where("toxic IN (0, 1)").join(some[0].union(some[1]).distinct(), "doc_id")
-    rows = sorted(picked.select("doc_id", "toxic", "text").collect(), key=lambda r: (r["doc_id"], r["text"] or ""))
+    marked = labels.where("toxic IN (0, 1)").select("doc_id", "toxic").join(docs.select("doc_id"), "doc_id", "left_semi")
+    counts = {int(label): n for label, n in marked.groupBy("toxic").count().collect()}
+    some = [marked.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class) for label in (0, 1)]
+    chosen = F.broadcast(some[0].union(some[1]))  # 2 * per_class rows at most
+    texts = docs.select("doc_id", "text").where(F.coalesce(F.octet_length("text"), F.lit(0)) <= max_bytes)
+    rows = sorted(texts.join(chosen, "doc_id").collect(), key=lambda r: (r["doc_id"], r["text"] or ""))
     return train([(r["text"] or "").encode() for r in rows], np.array([r["toxic"] for r in rows]),
                  (counts.get(0, 0), counts.get(1, 0)))
 

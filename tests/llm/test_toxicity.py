@@ -51,7 +51,7 @@ def test_learns_insults_and_scores_whole_texts(spark):
 
     texts = [text(i, i % 5 == 0) for i in range(400)]
     docs = documents(spark, texts, extra=True)
-    network = fit(docs.selectExpr("doc_id", "text", "IF(doc_id % 5 = 0, 1, 0) AS toxic"))
+    network = fit(docs, docs.selectExpr("doc_id", "IF(doc_id % 5 = 0, 1, 0) AS toxic"))
     fresh = [text(1000 + i, i % 2 == 0) for i in range(60)] + [prose(1, 5000, 300) + " snirk wozzle " + prose(2, 5000, 300)]
     rows = score_toxicity(documents(spark, [*fresh, *ODD_TEXTS], extra=True), network).collect()
     got = {r["doc_id"]: r["toxicity"] for r in rows}
@@ -62,12 +62,13 @@ def test_learns_insults_and_scores_whole_texts(spark):
 
 def test_a_capped_sample_keeps_the_share_of_toxic_rows(spark):
     texts = [prose(i, 40, 300) + (" blorgface snirk" if i % 10 == 0 else "") for i in range(600)]
-    labelled = documents(spark, texts).selectExpr("doc_id", "text", "IF(doc_id % 10 = 0, 1, 0) AS toxic")
+    docs = documents(spark, texts)
+    labels = docs.selectExpr("doc_id", "IF(doc_id % 10 = 0, 1, 0) AS toxic")
     fresh = [None, "", "!!", *(prose(1000 + i, 40, 300) + (" snirk blorgface" if i % 2 else "") for i in range(40))]
     expected = [False] * 3 + [i % 2 == 1 for i in range(40)]
     bias = []
     for per_class in (50, 1500):
-        network = fit(labelled, per_class)
+        network = fit(docs, labels, per_class)
         got = {r["doc_id"]: r["toxicity"] >= 0.3 for r in score_toxicity(documents(spark, fresh), network).collect()}
         assert [got[i] for i in range(len(fresh))] == expected
         bias.append(float(network.p["b"][0]))
@@ -76,4 +77,4 @@ def test_a_capped_sample_keeps_the_share_of_toxic_rows(spark):
 
 def test_one_label_only(spark):
     docs = spark.createDataFrame([(1, "a b", 0), (2, None, 0), (3, "c", None)], "doc_id long, text string, toxic int")
-    assert {r["toxicity"] < 0.3 for r in score_toxicity(docs, fit(docs)).collect()} == {True}
+    assert {r["toxicity"] < 0.3 for r in score_toxicity(docs, fit(docs, docs)).collect()} == {True}
