@@ -29,7 +29,6 @@ RECORDS = ("path string, offset long, record_type string, record_id string, uri
            "payload_bytes long, payload_digest string, payload binary")
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _MAGIC = re.compile(rb"WARC/1\.[01]\r\n")
-_MOST_HEADER = 1 << 20
 
 
 def _name(page_id: int | None) -> str:
@@ -116,12 +115,19 @@ class _Block:
         return self.data[at:at + size] if at + size <= len(self.data) else self._file.read_at(size, start)
 
     def header(self, offset: int) -> tuple[bytes, int] | None:
-        """Header and block length of the record at ``offset``; None if there is none."""
+        """Header and block length of the record at ``offset``; None if there is none.
+
+        The block grows until the header ends, whatever its length.
+        """
         at = offset - self.start
-        end = self.data.find(b"\r\n\r\n", at)
-        head = self.data[at:end] if end >= 0 else self._file.read_at(_MOST_HEADER, offset).partition(b"\r\n\r\n")[0]
+        while (end := self.data.find(b"\r\n\r\n", at)) < 0:
+            more = self._file.read_at(max(1 << 20, len(self.data)), self.start + len(self.data))
+            if not more:
+                return None
+            self.data += more
+        head = self.data[at:end]
         length = re.search(rb"(?i)\r\ncontent-length:[ \t]*(\d{1,18})[ \t]*(?:\r\n|$)", head)
-        return (head, int(length[1])) if length and _MAGIC.match(head) and len(head) < _MOST_HEADER else None
+        return (head, int(length[1])) if length and _MAGIC.match(head) else None
 
 
 def block_links(path: str, start: int, end: int) -> tuple[np.ndarray, np.ndarray]:
@@ -144,16 +150,14 @@ def true_entries(archives: DataFrame, block_bytes: int) -> DataFrame:
 
     Candidates whose chain ends inside their block are dropped at once, which
     leaves jumps from block to block. Each round doubles the blocks that a jump
-    spans, so a file of n blocks takes log2(n) rounds; files of one block take none.
+    spans, so a file of n blocks takes log2(n) rounds, and one at least.
     """
     space = Workspace(archives.sparkSession, "warc-chain")
     blocks = archives.where("size > 0").select("path", "size", F.explode(F.sequence(
         F.lit(0).cast("long"), F.col("size") - 1, F.lit(block_bytes).cast("long"))).alias("start"))
     reached = archives.where("size > 0").select("path", F.lit(0).cast("long").alias("offset"))
     most = archives.agg(F.max("size")).first()[0] or 0
-    rounds = (max(0, -(-most // block_bytes) - 1)).bit_length()
-    if not rounds:
-        return reached
+    rounds = max(1, -(-most // block_bytes) - 1).bit_length()
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

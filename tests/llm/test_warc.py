@@ -46,6 +46,14 @@ def test_repeated_rows_null_ids_and_no_rows(spark):
     assert read_archives(write_archives(pages.limit(0))).count() == 0
 
 
+@pytest.mark.parametrize("block_bytes", [1 << 18, 1 << 24])
+def test_headers_of_any_length(spark, block_bytes):
+    urls = ["http://made-up.example/", "http://made-up.example/" + "a" * 1_100_000, None, "http://made-up.example/last"]
+    pages = spark.createDataFrame([(i, url, f"<p>{i}</p>") for i, url in enumerate(urls)], "page_id long, url string, html string")
+    got = {r["record_id"]: r["uri"] for r in read_archives(write_archives(pages.coalesce(1)), block_bytes).collect()}
+    assert got == {f"<urn:page:{i}>": url or "" for i, url in enumerate(urls)}
+
+
 def test_a_damaged_record_ends_its_file(spark, tmp_path):
     records = [page_record(i, None, b"text", None, "2000-01-01T00:00:00Z") for i in range(4)]
     records[2] = records[2].replace(b"WARC/1.1", b"WRAC/1.1")
