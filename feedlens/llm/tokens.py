@@ -5,8 +5,8 @@ from __future__ import annotations
 import functools
 import os
 import re
+from array import array
 
-import numpy as np
 from tokenizers import Tokenizer
 
 _SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
@@ -26,22 +26,24 @@ def text_encoder(path: str) -> TextEncoder:
 
 
 class TextEncoder:
-    """Ids of whole texts as little-endian unsigned 32-bit integers.
+    """Ids of whole texts as little-endian unsigned 32-bit integers, as the tokenizer gives them without adding special tokens.
 
     It serves tokenizers that cut texts at white space before they merge
     anything, which makes the ids of a text those of its words in a row. Ids of
-    words are kept for the next texts, up to ``max_words`` words and then those
-    of the latest texts. Special tokens written in a text are ordinary text.
+    words are kept for the next texts in two generations of ``max_words / 2`` words: a word
+    that is seen again moves to the younger one, and the older one is dropped when that is
+    full. Texts that may hold a special token are encoded as a whole.
     """
 
-    def __init__(self, path: str, max_words: int = 1_000_000):
+    def __init__(self, path: str, max_words: int = 2_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        self._special = [token.content.lower().encode() for token in self._tokenizer.get_added_tokens_decoder().values()]
         drops_space = not self._tokenizer.encode(" \n", add_special_tokens=False).ids
         self._words = bytes.split if drops_space else lambda text: _SPACED_WORD.findall(text.decode())
         self._known: dict[bytes | str, bytes] = {}
-        self._max_words = max_words
+        self._older: dict[bytes | str, bytes] = {}
+        self._max_words = max_words // 2
 
     @property
     def vocabulary_size(self) -> int:
@@ -49,16 +51,25 @@ class TextEncoder:
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Ids of each UTF-8 text; texts of a call share memory, so pass a bounded slice."""
-        words = [self._words(text) for text in texts]
-        known = self._known
+        lowered = [text.lower() for text in texts]
+        whole = {i for i, text in enumerate(lowered) if any(token in text for token in self._special)}
+        words = [[] if i in whole else self._words(text) for i, text in enumerate(texts)]
         distinct = set().union(*words)
-        new = list(distinct.difference(known))
-        if len(known) + len(new) > self._max_words:
-            known = self._known = {word: known[word] for word in distinct.intersection(known)}
+        missing = distinct.difference(self._known)
+        if len(self._known) + len(missing) > self._max_words:
+            self._older, self._known = self._known, {}
+            missing = distinct
+        known, older, new = self._known, self._older, []
+        for word in missing:
+            if word in older:
+                known[word] = older[word]
+            else:
+                new.append(word)
         for start in range(0, len(new), 10_000):
             part = new[start:start + 10_000]
             plain = [w.decode() if isinstance(w, bytes) else w for w in part]
-            found = self._tokenizer.encode_batch_fast(plain, add_special_tokens=False)
-            for word, encoding in zip(part, found):
-                known[word] = np.array(encoding.ids, "<u4").tobytes()
-        return [b"".join(map(known.__getitem__, text)) for text in words]
+            known.update(zip(part, self._ids(plain)))
+        return [self._ids([text.decode()])[0] if i in whole else b"".join(map(known.__getitem__, words[i])) for i, text in enumerate(texts)]
+
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        return [array("I", found.ids).tobytes() for found in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]

@@ -15,12 +15,12 @@ from feedlens.llm.token_store import look_up, write_token_store
 from feedlens.llm.tokens import TextEncoder, tokenizer_path
 from tests.llm.rows import ODD_TEXTS, documents, prose
 
-TEXTS = [*ODD_TEXTS, *ODD_TEXTS[:5], *(prose(i, 40 * i) for i in range(60))]
+SPECIAL = ["<|endoftext|>", "a<|endoftext|> b", "x <|EndOfText|>y", "<|startoftext|>one two<|endoftext|>", "<|endoftext|"]
+TEXTS = [*ODD_TEXTS, *SPECIAL, *ODD_TEXTS[:5], *(prose(i, 40 * i) for i in range(60))]
 
 
 def whole_text_ids(name, texts):
     tokenizer = Tokenizer.from_file(tokenizer_path(name))
-    tokenizer.encode_special_tokens = True
     return [tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
 
 
