@@ -2,7 +2,9 @@
 
 The model predicts a word's *unit* from the units of the words before it: the
 context's vectors, scaled by position, add up to one vector, whose products
-with all units' vectors become probabilities by a softmax. The most frequent
+with all units' vectors become probabilities by a softmax. Of the word further
+back the context keeps only a broad group, so there are few enough contexts to
+sum the softmax once for each, by matrix products shared out among tasks. The most frequent
 words are units of their own; their number grows with the vocabulary. The next
 ones share units with words about as frequent, and the rarest, which tasks hold
 no counts of, share units by their last letters. Within its unit a word is as
@@ -20,13 +22,15 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.llm.batches import text_bytes, text_slices
 from feedlens.llm.workspace import Workspace
 
 SIZE, CONTEXT, NOISE = 32, 2, 128
+#: Groups of units that stand for the word before the last one: single frequent units, then others in order of frequency.
+SINGLE, BROAD = 48, 16
 END = b"\n"  # no word holds white space
 _SCORED = ("row long, doc_id long, n_tokens long, n_known long, counts_log double, model_log double, rare array<bigint>")
 
@@ -48,7 +52,7 @@ def _endings(words: list[bytes]) -> np.ndarray:
 def units_for(distinct: int) -> tuple[int, int, int]:
     """For a vocabulary of ``distinct`` words, the numbers of words with an own unit, of units by count and by ending."""
     root = math.isqrt(distinct)
-    return 64 + 2 * root, 16 + root // 4, 16 + root // 4
+    return 64 + 5 * root, 16 + root // 2, 16 + root // 2
 
 
 class Vocabulary(NamedTuple):
@@ -88,10 +92,16 @@ class _Words:
         return lengths, units[at], counts[at], frequent[at], hashes[at]
 
 
-def _contexts(units: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Units of the words before each word; -1 before a text's start."""
+def broad_groups(n: int) -> np.ndarray:
+    """The group of each of ``n`` units."""
+    unit = np.arange(n)
+    return np.where(unit < SINGLE, unit, SINGLE + (unit - SINGLE) * BROAD // max(n - SINGLE, 1))
+
+
+def _contexts(units: np.ndarray, lengths: np.ndarray, n: int) -> np.ndarray:
+    """For each word the unit of the last word and, behind the ``n`` units, the group of the one before; -1 before a text's start."""
     within = np.arange(len(units)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    return np.stack([np.where(within >= j, np.roll(units, j), -1) for j in range(1, CONTEXT + 1)])
+    return np.stack([np.where(within >= 1, np.roll(units, 1), -1), np.where(within >= 2, n + np.roll(broad_groups(n)[units], 2), -1)])
 
 
 class Model:
@@ -99,7 +109,8 @@ class Model:
 
     def __init__(self, unit_counts: np.ndarray, flat: np.ndarray | None = None):
         n = len(unit_counts)
-        shapes = ((n + 1, SIZE), (n, SIZE), (CONTEXT, SIZE), (n,))
+        self.totals: np.ndarray | None = None
+        shapes = ((n + SINGLE + BROAD + 1, SIZE), (n, SIZE), (CONTEXT, SIZE), (n,))
         share = (unit_counts + 1) / (unit_counts.sum() + n)
         self.noise, self._squares = share, None
         if flat is None:
@@ -115,29 +126,33 @@ class Model:
         given, _, scale, _ = self.parts
         return sum(given[c] * scale[j] for j, c in enumerate(contexts))
 
-    def log_probabilities(self, units: np.ndarray, contexts: np.ndarray, batch: int = 512) -> np.ndarray:
-        """Normalised natural log-probability of each unit after its context.
+    def context_numbers(self, contexts: np.ndarray) -> np.ndarray:
+        """Contexts counted through: those with the same last unit stand together."""
+        last, before = contexts
+        return (last + 1) * (SINGLE + BROAD + 1) + np.where(before < 0, 0, before - len(self.noise) + 1)
 
-        The sum over all units is taken once per distinct context.
-        """
-        _, target, _, bias = self.parts
-        code = np.zeros(len(units), np.int64)
-        for c in contexts:
-            code = code * (len(target) + 1) + c + 1
-        _, first, at = np.unique(code, return_index=True, return_inverse=True)
-        distinct, total = contexts[:, first], np.empty(len(first), np.float32)
-        for i in range(0, len(first), batch):
-            logits = self.predicted(distinct[:, i:i + batch]) @ target.T + bias
+    def log_totals(self, last: np.ndarray) -> np.ndarray:
+        """For each unit in ``last`` (or -1) a row with the logarithm of the softmax's sum after it and every group."""
+        given, target, scale, bias = self.parts
+        groups = given[np.append(-1, len(target) + np.arange(SINGLE + BROAD))] * scale[1]
+        rows = []
+        for unit in last:
+            logits = (groups + given[unit] * scale[0]) @ target.T + bias
             most = logits.max(1)
             logits -= most[:, None]
-            total[i:i + batch] = most + np.log(np.exp(logits, out=logits).sum(1))
-        out = bias[units] - total[at]
+            rows.append(most + np.log(np.exp(logits, out=logits).sum(1)))
+        return np.array(rows, np.float32).reshape(-1, SINGLE + BROAD + 1)
+
+    def log_probabilities(self, units: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+        """Normalised natural log-probability of each unit after its context; needs ``totals``, the rows for -1 and all units."""
+        _, target, _, bias = self.parts
+        out = bias[units] - self.totals.ravel()[self.context_numbers(contexts)]
         for i in range(0, len(units), 8192):
-            out[i:i + 8192] += (self.predicted(contexts[:, i:i + 8192]) * target[units[i:i + 8192]]).sum(1)
+            out[i:i + 8192] += np.einsum("ij,ij->i", self.predicted(contexts[:, i:i + 8192]), target[units[i:i + 8192]])
         return out
 
     def learn(self, units: np.ndarray, contexts: np.ndarray, draw: np.random.Generator, rate: float,
-              batch: int = 256) -> None:
+              batch: int = 512) -> None:
         """Noise-contrastive steps: tell each word from ``NOISE`` words drawn by frequency."""
         given, target, scale, bias = self.parts
         if self._squares is None:
@@ -231,16 +246,36 @@ def train(docs: DataFrame, vocabulary: Vocabulary, rate: float = 0.1) -> Model:
         draw = np.random.default_rng(TaskContext.get().partitionId())
         for part in text_slices(batches):
             lengths, units, *_ = words.read(text_bytes(part))
-            model.learn(units, _contexts(units, lengths), draw, rate)
+            model.learn(units, _contexts(units, lengths, len(vocabulary.unit_counts)), draw, rate)
             seen += len(units)
         if seen:
-            flat = np.concatenate([p.ravel() for p in model.parts]).astype(np.float64)
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat))), pa.array(flat * seen),
-                                              pa.array(np.full(len(flat), seen))], ["i", "x", "seen"])
+            flat = np.concatenate([p.ravel() for p in model.parts]).astype(np.float64) * seen
+            parts = [flat[i:i + 1024] for i in range(0, len(flat), 1024)]
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(parts))), pa.array(parts, pa.list_(pa.float64())),
+                                              pa.array(np.full(len(parts), seen))], ["i", "x", "seen"])
+
+    def mean(rows: pa.Table) -> pa.Table:
+        x = sum(np.array(v) for v in rows.column("x").to_pylist()) / sum(rows.column("seen").to_pylist())
+        return pa.table({"i": rows.column("i")[:1], "x": pa.array([x], pa.list_(pa.float64()))})
+
+    parts = docs.select("text").mapInArrow(learn, "i long, x array<double>, seen long").groupBy("i").applyInArrow(
+        mean, "i long, x array<double>").collect()
+    flat = np.concatenate([r["x"] for r in sorted(parts, key=lambda r: r["i"])]) if parts else None
+    return Model(vocabulary.unit_counts, flat)
+
+
+def with_totals(model: Model, spark: SparkSession, units_per_task: int = 500) -> Model:
+    """Sum the model's softmax for every context, in tasks of ``units_per_task`` last units."""
+    n = len(model.noise)
+
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = model.log_totals(batch.column("id").to_numpy())
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(list(rows), pa.list_(pa.float32()))], ["id", "totals"])
 
-    mean = docs.select("text").mapInArrow(learn, "i long, x double, seen long").groupBy("i").agg(
-        (F.sum("x") / F.sum("seen")).alias("x")).toPandas().sort_values("i")
-    return Model(vocabulary.unit_counts, mean["x"].to_numpy() if len(mean) else None)
+    rows = spark.range(-1, n, 1, -(-n // units_per_task)).mapInArrow(total, "id long, totals array<float>").collect()
+    model.totals = np.array([r["totals"] for r in sorted(rows, key=lambda r: r["id"])], np.float32)
+    return model
 
 
 def score_texts(docs: DataFrame, training: DataFrame, most_words: int = 200_000) -> DataFrame:
@@ -258,14 +293,14 @@ def score_texts(docs: DataFrame, training: DataFrame, most_words: int = 200_000)
     space = Workspace(docs.sparkSession, "language-model")
     counts = space.save(count_words(training), "counts")
     vocabulary, least = _vocabulary(counts, most_words)
-    model = train(training, vocabulary)
+    model = with_totals(train(training, vocabulary), docs.sparkSession)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, row = _Words(vocabulary), TaskContext.get().partitionId() << 40
         for part in text_slices(batches):
             lengths, units, count, frequent, hashes = words.read(text_bytes(part))
             starts, log = np.cumsum(lengths) - lengths, np.log10(count + 1.0)
-            likely = model.log_probabilities(units, _contexts(units, lengths)) / np.log(10)
+            likely = model.log_probabilities(units, _contexts(units, lengths, len(vocabulary.unit_counts))) / np.log(10)
             within = log - vocabulary.shared_log[units]
             bounds = np.append(0, np.cumsum(~frequent))[np.append(starts, len(units))]
             n = len(lengths)

@@ -9,7 +9,7 @@ from collections import Counter
 
 import numpy as np
 
-from feedlens.llm.log_bilinear import CONTEXT, Model, score_texts
+from feedlens.llm.log_bilinear import BROAD, SINGLE, Model, _contexts, score_texts, with_totals
 from tests.llm.rows import ODD_TEXTS, documents
 
 
@@ -42,10 +42,23 @@ def test_scores(spark):
     assert {r["n_known"] for r in score_texts(docs, docs.limit(0)).collect()} == {0}
 
 
-def test_probabilities_add_up_to_one():
-    model = Model(np.arange(300))
-    contexts = np.full((CONTEXT, 300), 7)
-    assert np.isclose(np.exp(model.log_probabilities(np.arange(300), contexts)).sum(), 1, atol=1e-4)
+def test_probabilities_add_up_to_one(spark):
+    model = with_totals(Model(np.arange(300)), spark, units_per_task=70)
+    for last, before in ((7, 300 + 3), (299, 300 + SINGLE + BROAD - 1), (0, -1), (-1, -1)):
+        contexts = np.repeat([[last], [before]], 300, axis=1)
+        assert np.isclose(np.exp(model.log_probabilities(np.arange(300), contexts)).sum(), 1, atol=1e-4)
+
+
+def test_probabilities_equal_a_plain_softmax(spark):
+    model = with_totals(Model(np.arange(90)), spark)
+    given, target, scale, bias = (p.astype(float).tolist() for p in model.parts)
+    units, lengths = np.array([5, 80, 5, 2, 60, 61]), np.array([4, 2])
+    contexts = _contexts(units, lengths, 90)
+    assert contexts.tolist() == [[-1, 5, 80, 5, -1, 60], [-1, -1, 95, 90 + SINGLE + (80 - SINGLE) * BROAD // (90 - SINGLE), -1, -1]]
+    for unit, last, before, got in zip(units, *contexts, model.log_probabilities(units, contexts)):
+        vector = [a * s + b * t for a, s, b, t in zip(given[last], scale[0], given[before], scale[1])]
+        logits = [sum(x * y for x, y in zip(vector, row)) + add for row, add in zip(target, bias)]
+        assert math.isclose(got, logits[unit] - math.log(sum(map(math.exp, logits))), abs_tol=1e-4)
 
 
 def test_learns_which_of_many_words_follow_each_other(spark):
