@@ -102,22 +102,22 @@ def named(spans: Column) -> Column:
 def redact(docs: DataFrame, mark: str = "[REDACTED]") -> DataFrame:
     """``docs`` with every reported span of ``text`` replaced by ``mark``; overlapping ones by a single mark.
 
-    Rows and columns stay as they are otherwise; ``n_chars``, if there, is counted anew for changed texts.
+    Rows and columns of any names, null and empty texts included, stay as they are otherwise; ``n_chars``, if there, is counted anew for changed texts.
     """
     found = (find_secrets(docs).where(F.size("spans") > 0)
              .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("spans").alias("_spans"))
-             .dropDuplicates(["_id", "_hash"]))
-    joined = docs.join(found, docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_hash")), "left")
-    ends = F.transform("_spans", lambda s, i: F.struct(
+             .dropDuplicates(["_id", "_hash"]).alias("reported"))
+    joined = docs.join(found, docs["doc_id"].eqNullSafe(F.col("reported._id")) & (F.xxhash64(docs["text"]) == F.col("reported._hash")), "left")
+    ends = F.transform("reported._spans", lambda s, i: F.struct(
         s["start"].alias("start"), s["end"].alias("end"),
-        F.coalesce(F.array_max(F.transform(F.slice("_spans", 1, i), lambda e: e["end"])), F.lit(0)).alias("done")))
+        F.coalesce(F.array_max(F.transform(F.slice("reported._spans", 1, i), lambda e: e["end"])), F.lit(0)).alias("done")))
     kept = F.transform(ends, lambda s: F.when(s["start"] >= s["done"], F.concat(
         F.substring(docs["text"], (s["done"] + 1).cast("int"), (s["start"] - s["done"]).cast("int")), F.lit(mark))).otherwise(""))
-    last = F.array_max(F.transform("_spans", lambda s: s["end"])).cast("int")
-    text = F.when(F.col("_spans").isNull(), docs["text"]).otherwise(
+    last = F.array_max(F.transform("reported._spans", lambda s: s["end"])).cast("int")
+    text = F.when(F.col("reported._spans").isNull(), docs["text"]).otherwise(
         F.concat(F.array_join(kept, ""), F.substring(docs["text"], last + 1, F.char_length(docs["text"]))))
     columns = {"text": text}
     if "n_chars" in docs.columns:
-        columns["n_chars"] = F.when(F.col("_spans").isNull(), docs["n_chars"]).otherwise(
+        columns["n_chars"] = F.when(F.col("reported._spans").isNull(), docs["n_chars"]).otherwise(
             F.char_length(text)).cast(docs.schema["n_chars"].dataType)
     return joined.select([columns[c].alias(c) if c in columns else docs[c] for c in docs.columns])
