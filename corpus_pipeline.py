@@ -6,20 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.llm import credentials, decontamination, packing, similar, toxicity
-from feedlens.llm.queries import toxicity_training
+from feedlens.llm.queries import toxicity_network
 from feedlens.llm.workspace import Workspace
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """``docs`` without the rows whose id and text are in ``dropped`` (``doc_id``, ``text_hash``)."""
-    gone = dropped.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
-    return docs.join(gone, docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_hash")), "left_anti")
+    gone = dropped.select("doc_id", "text_hash").distinct().alias("gone")
+    same = docs["doc_id"].eqNullSafe(F.col("gone.doc_id")) & (F.xxhash64(docs["text"]) == F.col("gone.text_hash"))
+    return docs.join(gone, same, "left_anti")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents whose worst window is toxic (0.3 or more)."""
-    network = toxicity.fit(toxicity_training(spark, data_dir))
-    return toxicity.score_toxicity(docs, network).where("toxicity < 0.3").select(*docs.columns)
+    """Drop documents whose worst window is toxic (0.3 or more); null and empty texts stay."""
+    network = toxicity_network(spark, data_dir)
+    rows = docs.select(F.struct("*").alias("doc"), "text")  # keeps columns apart that are named like the score
+    return toxicity.score_toxicity(rows, network).where("toxicity < 0.3").select("doc.*")
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -39,7 +41,7 @@ def drop_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that share ten words in a row with a benchmark item."""
+    """Drop documents that share ten words in a row with a benchmark item; null and empty texts stay."""
     benchmark = spark.read.parquet(f"{data_dir.rstrip('/')}/benchmark.parquet")
     return _without(docs, decontamination.find_contamination(docs, benchmark).where("n_hit > 0"))
 
