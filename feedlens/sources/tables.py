@@ -99,15 +99,17 @@ def replace_slice_days(spark: SparkSession, rows: DataFrame, path: str) -> None:
     """Write rows derived from the table itself back over their own partitions.
 
     The rows are staged first, because Spark cannot overwrite a folder that the
-    same plan reads from.
+    same plan reads from. If writing them back fails, the staged copy stays, and the
+    error names it: :func:`write_slice_days` can restore the dates from there.
     """
     staging = new_staging_dir(spark, path + "_work")
     as_slice_rows(rows).write.mode("overwrite").parquet(staging)
+    staged = spark.read.schema(SLICE_SCHEMA).parquet(staging).select(*SLICE_COLUMNS)
     try:
-        staged = spark.read.schema(SLICE_SCHEMA).parquet(staging).select(*SLICE_COLUMNS)
         write_slice_days(staged, path)
-    finally:
-        remove_staging_dir(spark, staging)
+    except Exception as error:
+        raise RuntimeError(f"{path} is incomplete; all rows of the dates concerned are kept in {staging}") from error
+    remove_staging_dir(spark, staging)
 
 
 FIRST_SEEN_SCHEMA = "user_id long, first_feed_date date, first_message_date date"
