@@ -104,6 +104,13 @@ def _contexts(units: np.ndarray, lengths: np.ndarray, n: int) -> np.ndarray:
     return np.stack([np.where(within >= 1, np.roll(units, 1), -1), np.where(within >= 2, n + np.roll(broad_groups(n)[units], 2), -1)])
 
 
+def _sigmoid(x: np.ndarray) -> np.ndarray:
+    """The logistic function, in place."""
+    np.exp(np.negative(x, out=x), out=x)
+    x += 1
+    return np.reciprocal(x, out=x)
+
+
 class Model:
     """The vectors of context and predicted units, weights of positions, and biases."""
 
@@ -171,12 +178,16 @@ class Model:
             u, c = units[i:i + batch], contexts[:, i:i + batch]
             n = len(u)
             noise = np.minimum(np.searchsorted(ends, draw.random(NOISE)), len(ends) - 1)
-            vector = self.predicted(c)
-            false = 1 / (1 + np.exp(-(vector @ target[noise].T + bias[noise] - odds[noise])))
-            missed = 1 / (1 + np.exp((vector * target[u]).sum(1) + bias[u] - odds[u]))
-            back = missed[:, None] * target[u] - false @ target[noise]  # how the context's vector should move
-            to_scale = np.stack([(back * given[before]).sum(0) for before in c])
-            to_given = np.concatenate([back * scale[j] for j in range(CONTEXT)])
+            before, own, drawn = [given[x] for x in c], target[u], target[noise]
+            vector = sum(g * s for g, s in zip(before, scale))
+            false = vector @ drawn.T
+            false += bias[noise] - odds[noise]
+            _sigmoid(false)
+            missed = _sigmoid(odds[u] - bias[u] - np.einsum("ij,ij->i", vector, own))
+            back = own * missed[:, None]  # how the context's vector should move
+            back -= false @ drawn
+            to_scale = np.stack([np.einsum("ij,ij->j", back, g) for g in before])
+            to_given = np.concatenate([back * s for s in scale])
             both = np.concatenate([u, noise])
             update(1, both, np.concatenate([missed[:, None] * vector, -(false.T @ vector)]))
             update(3, both, np.concatenate([missed, -false.sum(0)]))
