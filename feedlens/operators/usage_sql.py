@@ -1,4 +1,4 @@
-"""DuckDB statements restating sessions, growth, post ranks and change drivers at their defaults."""
+"""DuckDB statements restating sessions, first weeks, growth, reach, attribute histories, post ranks and change drivers at their defaults."""
 
 from __future__ import annotations
 
@@ -58,3 +58,37 @@ SELECT *, now - before AS change,
        (now - before) / NULLIF((SELECT COUNT(*) FROM days t WHERE t.metric = c.metric AND t.d < {D}), 0)::DOUBLE AS contribution
 FROM counted c
 """
+
+ACTIVATION_FUNNEL_SQL = f"""
+WITH acts AS (SELECT * FROM (SELECT user_id, ts, d, source, action, false AS m FROM ({FEED}) UNION ALL SELECT user_id, ts, d, source, NULL, true FROM ({MESSAGES}))
+              WHERE d BETWEEN DATE '2025-03-03' AND DATE '2025-03-30'),
+came AS (SELECT user_id, MIN(ts) AS t FROM acts GROUP BY user_id),
+users AS (SELECT user_id, t, MAX(source) AS source FROM acts JOIN came USING (user_id) WHERE ts = t GROUP BY ALL HAVING CAST(t AS DATE) <= DATE '2025-03-23'),
+week AS (SELECT a.* FROM acts a JOIN users USING (user_id) WHERE ts <= t + INTERVAL 168 HOUR),
+v AS (SELECT user_id, MIN(ts) AS v FROM week WHERE action = 'view' GROUP BY user_id),
+l AS (SELECT user_id, MIN(ts) AS l FROM week JOIN v USING (user_id) WHERE action = 'like' AND ts >= v GROUP BY user_id),
+m AS (SELECT user_id, MIN(ts) AS m FROM (SELECT user_id, ts FROM week WHERE m) JOIN l USING (user_id) WHERE ts >= l GROUP BY user_id)
+SELECT CAST(t AS DATE) AS start_date, source, COUNT(*) AS joined, COUNT(v) AS viewed, COUNT(l) AS liked, COUNT(m) AS messaged
+FROM users LEFT JOIN v USING (user_id) LEFT JOIN l USING (user_id) LEFT JOIN m USING (user_id) GROUP BY ALL
+"""
+
+USER_PROFILE_HISTORY_SQL = f"""
+WITH acts AS (SELECT user_id, ts, d, gender, age, country, city, os, source FROM ({FEED})
+              UNION ALL SELECT user_id, ts, d, gender, age, country, city, os, source FROM ({MESSAGES})),
+said AS ({" UNION ALL ".join(
+    f"SELECT user_id, '{a}' AS attribute, ts, CAST(MAX({a}) AS VARCHAR) AS value FROM acts "
+    f"WHERE d BETWEEN DATE '2025-03-03' AND DATE '2025-03-30' AND {a} IS NOT NULL GROUP BY user_id, ts"
+    for a in ("gender", "age", "country", "city", "os", "source"))}),
+marked AS (SELECT *, LAG(value) OVER (PARTITION BY user_id, attribute ORDER BY ts) IS DISTINCT FROM value AS starts FROM said)
+SELECT user_id, attribute, value, ts AS valid_from, LEAD(ts) OVER (PARTITION BY user_id, attribute ORDER BY ts) AS valid_to FROM marked WHERE starts
+"""
+
+#: Exact numbers, which the sketches approach.
+REACH_ANY_PERIOD_SQL = f"""
+WITH acts AS (SELECT 'feed' AS service, user_id, d FROM ({FEED}) UNION ALL SELECT 'messenger', user_id, d FROM ({MESSAGES})),
+days AS (SELECT DISTINCT service, user_id, d FROM (SELECT * FROM acts UNION ALL SELECT 'app', user_id, d FROM acts)),
+dates AS (SELECT DATE '2025-03-03' + CAST(i AS INTEGER) AS d FROM range(28) t(i)),
+periods AS (SELECT service, a.d AS first_date, b.d AS last_date FROM dates a JOIN dates b ON a.d <= b.d, (VALUES ('feed'), ('messenger'), ('app')) s(service))
+SELECT p.service, first_date, last_date, COUNT(DISTINCT user_id) AS users
+FROM periods p LEFT JOIN days ON days.service = p.service AND d BETWEEN first_date AND last_date GROUP BY ALL
+"""

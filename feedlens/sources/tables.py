@@ -112,6 +112,12 @@ def replace_slice_days(spark: SparkSession, rows: DataFrame, path: str) -> None:
     remove_staging_dir(spark, staging)
 
 
+def write_derived(df: DataFrame, path: str) -> DataFrame:
+    """Make ``df``, which must not be read from there, the whole table at ``path`` and return it as stored."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 FIRST_SEEN_SCHEMA = "user_id long, first_feed_date date, first_message_date date"
 
 

@@ -92,6 +92,8 @@ CASES = {
     "app_sessions": (usage.app_sessions, usage_sql.APP_SESSIONS_SQL, False),
     "growth_accounting": (usage.growth_accounting, usage_sql.GROWTH_ACCOUNTING_SQL, False),
     "post_week_ranking": (usage.post_week_ranking, usage_sql.POST_WEEK_RANKING_SQL, False),
+    "activation_funnel": (usage.activation_funnel, usage_sql.ACTIVATION_FUNNEL_SQL, False),
+    "user_profile_history": (usage.user_profile_history, usage_sql.USER_PROFILE_HISTORY_SQL, True),
     "kpi_change_drivers": (usage.kpi_change_drivers, usage_sql.KPI_CHANGE_DRIVERS_SQL, False),
     "log_ingest_stream": (streams.log_ingest_stream, anomaly_sql.LOG_INGEST_STREAM_SQL, True),
 }
@@ -110,3 +112,12 @@ def test_matches_duckdb_statement(spark, tmp_path, folder, name):
     src = data_dir(folder)
     df = job(spark, src, warehouse=str(tmp_path)) if writes else job(spark, src)
     assert_same_rows(spark_rows(df), duck_rows(duck_over(src), sql))
+
+
+def test_reach_is_close_to_the_exact_number(spark, tmp_path, folder):
+    src = data_dir(folder)
+    names, got = spark_rows(usage.reach_any_period(spark, src, warehouse=str(tmp_path)))
+    columns, exact = duck_rows(duck_over(src), usage_sql.REACH_ANY_PERIOD_SQL)
+    exact = {row[:3]: row[3] for row in exact}
+    assert names == columns and len(got) == len(exact) == 1218
+    assert all(abs(users - exact[*period]) <= max(0.05 * exact[*period], min(exact[*period], 1)) for *period, users in got)

@@ -1,4 +1,4 @@
-"""Worked examples of sessions, growth, post ranks, change drivers, slice loads and first dates (all rows are made up for the tests)."""
+"""Worked examples of sessions, first weeks, attribute histories, reach, growth, post ranks, change drivers, slice loads and first dates (all rows are made up for the tests)."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from feedlens.operators import activity, anomaly, drivers, growth, posts, sessions
+from feedlens.operators import activation, activity, anomaly, drivers, growth, posts, profiles, reach, sessions
 from feedlens.plans.reports import update_first_seen
 from feedlens.sources.tables import LOADED_SLICE_SCHEMA, read_first_seen
 from tests.builders import at, feed_rows, message_rows
@@ -73,3 +73,39 @@ def test_first_dates_take_days_in_any_order(spark, tmp_path):
         update_first_seen(read_first_seen(spark, path), feed, message_rows(spark, [{"user_id": 2, "time": at(day)}]), path)
     got = {r["user_id"]: tuple(d and d.day for d in r[1:]) for r in read_first_seen(spark, path).collect()}
     assert got == {1: (5, None, 5), 2: (5, 4, 4), 3: (4, None, 4), 4: (5, None, 5)}
+
+
+def test_first_week_ends_after_168_hours(spark):
+    day, week, tick = at("2025-03-05"), dt.timedelta(hours=168), dt.timedelta(microseconds=1)
+    feed = [(1, "view", day, "ads"), (1, "view", day, None), (1, "like", day + week, "organic"),  # the limit counts
+            (2, "like", day, None), (2, "view", day + tick, "ads"),  # liked only before the first view
+            (3, "share", day, "ads"), (3, "view", day + week + tick, "ads"),  # viewed too late
+            (4, "view", at("2025-03-24"), "ads"), (5, "View", day, "ads"), (5, "view", at("2025-03-02"), "ads")]
+    sent = [(1, day + week), (2, day + week), (6, at("2025-03-23", 23))]
+    df = activation.activation_funnel(
+        feed_rows(spark, [{"user_id": u, "action": a, "time": t, "source": s} for u, a, t, s in feed * 2]),
+        message_rows(spark, [{"user_id": u, "time": t, "source": "organic"} for u, t in sent]))
+    assert {(r[0].day, *r[1:]) for r in df.collect()} == {(5, "ads", 3, 1, 1, 1), (5, None, 1, 1, 0, 0), (23, "organic", 1, 0, 0, 0)}
+
+
+def test_attribute_periods_cross_midnight_and_return(spark):
+    times = [at("2025-03-05", 23), at("2025-03-06", 1), at("2025-03-06", 2), at("2025-03-08"), at("2025-03-09")]
+    ages = [(0, 9), (0, 10), (1, 10), (2, None), (3, 9), (4, 10)]  # of 9 and 10 at one time the number 10 counts
+    feed = feed_rows(spark, [{"user_id": 1, "time": times[i], "age": age, "city": None} for i, age in ages] +
+                     [{"user_id": 1, "time": at("2025-03-31", 0), "age": 50}, {"user_id": 1, "time": at("2025-03-02"), "age": 51}])
+    got = profiles.user_profile_history(feed, message_rows(spark, [])).withColumns(
+        {c: F.unix_micros(c) for c in ("valid_from", "valid_to")}).collect()
+    micros = [(t - anomaly.EPOCH) // dt.timedelta(microseconds=1) for t in times]
+    assert sorted(tuple(r)[2:] for r in got if r["attribute"] == "age") == sorted(
+        [("10", micros[0], micros[3]), ("9", micros[3], micros[4]), ("10", micros[4], None)], key=str)
+    assert sorted(r["attribute"] for r in got if r["attribute"] != "age") == ["country", "gender", "os", "source"]
+
+
+def test_reach_counts_people_once(spark):
+    feed = feed_rows(spark, [{"user_id": u, "time": at(day)} for u, day in [(1, "2025-03-03"), (1, "2025-03-05"), (2, "2025-03-05")]])
+    sent = message_rows(spark, [{"user_id": u, "time": at("2025-03-05")} for u in (2, 3)])
+    rows = reach.reach_of_periods(reach.daily_reach(feed, sent, as_of="2025-03-06"), as_of="2025-03-06").collect()
+    got = {(r["service"], r["first_date"].day, r["last_date"].day): r["users"] for r in rows}
+    assert len(got) == 6 * 3
+    assert [got["feed", a, b] for a, b in ((3, 3), (4, 4), (3, 5), (4, 5))] == [1, 0, 2, 2]
+    assert got["app", 3, 5] == 3 and got["messenger", 3, 4] == 0 and got["messenger", 5, 5] == 2
