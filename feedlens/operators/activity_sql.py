@@ -256,3 +256,12 @@ FROM slice_loads s
 WHERE NOT EXISTS (FROM slice_loads l WHERE l.event_date = s.event_date AND l.dimension = s.dimension
                   AND (l.loaded_at > s.loaded_at OR l.loaded_at = s.loaded_at AND l.load_id > s.load_id))
 """
+
+USER_ERASURE_SQL = f"""
+WITH counted AS (
+  SELECT 'feed_actions' AS table_name, d AS event_date, COUNT(*) AS rows_before, COUNT(*) FILTER (WHERE user_id IN (1000042, 1000007)) AS rows_removed,
+         0 AS receivers_cleared FROM ({FEED}) GROUP BY d
+  UNION ALL SELECT 'message_actions', d, COUNT(*), COUNT(*) FILTER (WHERE user_id IN (1000042, 1000007)),
+         COUNT(*) FILTER (WHERE receiver_id IN (1000042, 1000007) AND user_id NOT IN (1000042, 1000007)) FROM ({MESSAGES}) GROUP BY d)
+SELECT *, rows_before - rows_removed AS rows_after FROM counted
+"""

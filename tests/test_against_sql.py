@@ -7,7 +7,7 @@ import os
 import pytest
 
 from feedlens.operators import activity_sql, anomaly_sql, kpis_sql, retention_sql, segments_sql, usage_sql
-from feedlens.plans import alerts, daily, reports, streams, usage
+from feedlens.plans import alerts, daily, privacy, reports, streams, usage
 from tests.conftest import data_dir, duck_over
 from tests.support import assert_same_rows, duck_rows, spark_rows
 
@@ -92,6 +92,7 @@ CASES = {
     "app_sessions": (usage.app_sessions, usage_sql.APP_SESSIONS_SQL, False),
     "growth_accounting": (usage.growth_accounting, usage_sql.GROWTH_ACCOUNTING_SQL, False),
     "post_week_ranking": (usage.post_week_ranking, usage_sql.POST_WEEK_RANKING_SQL, False),
+    "user_erasure_job": (privacy.user_erasure_job, activity_sql.USER_ERASURE_SQL, True),
     "activation_funnel": (usage.activation_funnel, usage_sql.ACTIVATION_FUNNEL_SQL, False),
     "user_profile_history": (usage.user_profile_history, usage_sql.USER_PROFILE_HISTORY_SQL, True),
     "kpi_change_drivers": (usage.kpi_change_drivers, usage_sql.KPI_CHANGE_DRIVERS_SQL, False),
