@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions import (
@@ -84,9 +84,9 @@ def feed_weekly_active_users(
 def weekly_active_users(log: DataFrame, as_of=DEFAULT_AS_OF, start=DEFAULT_START, days: int = 7) -> DataFrame:
     """Daily and rolling ``days``-day distinct users of any log with ``user_id`` and ``time``.
 
-    Each distinct user-day is spread to the (at most ``days``) report dates
-    whose window holds it, then counted per report date: the work is linear in
-    user-days and no user's rows are gathered in one place.
+    A user counts for a report date by their latest active date, which reaches up
+    to the next one or for ``days`` dates. Active dates with the same reach are counted
+    first, so only those few counts are spread over the report dates.
     """
     first_report = parse_date(start) + dt.timedelta(days=days - 1)
     last_report = report_day(as_of)
@@ -96,18 +96,14 @@ def weekly_active_users(log: DataFrame, as_of=DEFAULT_AS_OF, start=DEFAULT_START
         .select("user_id", utc_date("time").alias("active_date"))
         .distinct()
     )
-    spread = user_days.select(
-        "user_id",
-        "active_date",
-        F.explode(F.sequence(F.col("active_date"), F.date_add("active_date", days - 1))).alias(
-            "event_date"
-        ),
-    ).where(F.col("event_date").between(F.lit(first_report), F.lit(last_report)))
-    # user_days holds each (user, date) once, so the same-day rows count each
-    # user once for dau; wau needs the distinct users over the spread rows.
+    next_date = F.lead("active_date").over(Window.partitionBy("user_id").orderBy("active_date"))
+    reaching = user_days.select(
+        "active_date", F.least(F.date_sub(next_date, 1), F.date_add("active_date", days - 1)).alias("reach")
+    ).groupBy("active_date", "reach").agg(F.count("*").alias("n"))
+    spread = reaching.select("active_date", "n", F.explode(F.sequence("active_date", "reach")).alias("event_date"))
     counts = spread.groupBy("event_date").agg(
-        F.count_if(F.col("active_date") == F.col("event_date")).alias("dau"),
-        F.count_distinct("user_id").alias("wau"),
+        F.sum(F.when(F.col("active_date") == F.col("event_date"), F.col("n"))).alias("dau"),
+        F.sum("n").alias("wau"),
     )
     grid = _date_grid(log, first_report, last_report)
     return (
