@@ -81,8 +81,11 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     found = credentials.find_secrets(_table(spark, data_dir, "documents"))
     kinds = credentials.BASE_KINDS
     base = F.filter("spans", lambda s: s["kind"] < len(kinds))
-    counts = [F.size(F.filter("spans", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{kind}")
-              for i, kind in enumerate(kinds)]
+
+    def number_of(kind: int):  # the lambda takes one argument: a second one would be the place in the array
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+
+    counts = [number_of(i).alias(f"n_{kind}") for i, kind in enumerate(kinds)]
     return found.select("doc_id", *counts, F.sha2(credentials.named(base), 256).alias("base_sha256"),
                         credentials.named(F.col("spans")).alias("spans"))
 
