@@ -20,8 +20,8 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents whose worst window is toxic (0.3 or more); null and empty texts stay."""
     network = toxicity_network(spark, data_dir)
-    rows = docs.select(F.struct("*").alias("doc"), "text")  # keeps columns apart that are named like the score
-    return toxicity.score_toxicity(rows, network).where("toxicity < 0.3").select("doc.*")
+    names = ["text" if c.lower() == "text" else f"column_{i}" for i, c in enumerate(docs.columns)]  # none is named like the score
+    return toxicity.score_toxicity(docs.toDF(*names), network).where("toxicity < 0.3").drop("toxicity").toDF(*docs.columns)
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

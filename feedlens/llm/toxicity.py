@@ -89,9 +89,12 @@ class Scorer:
         self.network, self._max_words = network, max_words
         self._clear()
 
-    def _clear(self) -> None:
+    def _clear(self, room: int = 0) -> None:
+        """Forget all words; the last row of the gates stands for no word."""
         self._numbers: dict[bytes, int] = {}
-        self._gates = np.empty((0, len(self.network.p["c"])), np.float32)
+        none = self.network.gates(np.zeros((0, len(self.network.p["W"])), np.float32))
+        self._gates = np.empty((max(self._max_words, room) + 1, none.shape[1]), np.float32)
+        self._gates[-1] = none[0]
 
     def score(self, texts: list[bytes]) -> np.ndarray:
         """The probability of each text's worst window."""
@@ -99,17 +102,16 @@ class Scorer:
         words = [w for text in split for w in text]
         new = set(words).difference(self._numbers)
         if len(self._numbers) + len(new) > self._max_words:
-            self._clear()
             new = set(words)
+            self._clear(len(new))
         if new:
-            self._numbers.update(zip(new, range(len(self._numbers), len(self._numbers) + len(new))))
-            added = self.network.gates(self.network.inputs(*features(list(new))))[:-1]
-            self._gates = np.vstack([self._gates, added])
-        gates = np.vstack([self._gates, self.network.gates(np.zeros((0, len(self.network.p["W"])), np.float32))])
+            known = len(self._numbers)
+            self._numbers.update(zip(new, range(known, known + len(new))))
+            self._gates[known:known + len(new)] = self.network.gates(self.network.inputs(*features(list(new))))[:-1]
         numbers = np.fromiter(map(self._numbers.__getitem__, words), np.int64, len(words))
         windows, first = windows_of(np.array([len(text) for text in split], np.int64))
         numbers = np.append(numbers, -1)
-        logits = [self.network.logits(gates, numbers[windows[i:i + 1024]]) for i in range(0, len(windows), 1024)]
+        logits = [self.network.logits(self._gates, numbers[windows[i:i + 1024]]) for i in range(0, len(windows), 1024)]
         return 1 / (1 + np.exp(-np.maximum.reduceat(np.concatenate(logits), first).astype(np.float64)))
 
 

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 
 from feedlens.llm.gru import Network, features
-from feedlens.llm.toxicity import fit, score_toxicity, windows_of
+from feedlens.llm.toxicity import Scorer, fit, score_toxicity, windows_of
 from tests.llm.rows import ODD_TEXTS, documents, prose
 
 
@@ -40,6 +41,23 @@ def test_windows_cover_every_word_and_overlap():
     assert np.diff([*first, len(windows)]).tolist() == [1, 1, 1, 2, 20]
 
 
+def test_known_words_are_kept_without_copies():
+    scorer = Scorer(Network(3))
+    scorer.score([" ".join(f"w{i}" for i in range(30_000)).encode()])
+    tracemalloc.start()
+    scorer.score([b"w1 w2 another"])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 1 << 20  # what is kept of 30,000 words takes 5.8 MB
+
+
+def test_forgotten_words_score_the_same():
+    texts = [prose(i, 200, 300).encode() for i in range(6)] + [b""]
+    few, many = Scorer(Network(3), max_words=50), Scorer(Network(3))
+    for text in texts:
+        assert np.allclose(few.score([text]), many.score([text]), atol=1e-6)
+
+
 def test_learns_insults_and_scores_whole_texts(spark):
     draw = random.Random(4)
 
