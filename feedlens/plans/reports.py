@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.functions import DEFAULT_AS_OF, DEFAULT_START, day_bounds, time_in, utc_date, week_bounds
+from feedlens.functions import DEFAULT_AS_OF, DEFAULT_START, utc_date, week_bounds
 from feedlens.operators import kpis, retention, segments
 from feedlens.plans import inputs
 from feedlens.plans.concurrency import run_concurrently
+from feedlens.session import new_staging_dir, remove_staging_dir
 from feedlens.sources.tables import add_first_seen, read_chart, read_first_seen, run_key_of, write_chart, write_outbox
 
 # --- feed report -----------------------------------------------------------
@@ -160,14 +161,22 @@ def update_first_seen(table: DataFrame, feed: DataFrame, messages: DataFrame, pa
 def user_first_seen_incremental(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """The stored table of first dates after taking in every date of both logs, one at a time.
 
-    An update reads only its own date's rows. Dates may come in any order and more than once.
+    An update reads only its own date's rows: the logs are laid out by date first, in one pass, so
+    that no update has to look for its rows in the whole logs. Dates may come in any order and more than once.
     """
     path = f"{inputs.warehouse_of(spark, data_dir, warehouse)}/user_first_seen"
-    feed, messages = inputs.logs(spark, data_dir)
-    dates = feed.select(utc_date("time").alias("d")).distinct().union(messages.select(utc_date("time")).distinct()).distinct()
+    staging = new_staging_dir(spark, path + "_work")
+    by_date = []
+    for number, log in enumerate(inputs.logs(spark, data_dir)):
+        rows = log.select("user_id", "time", utc_date("time").alias("event_date"))
+        rows.write.partitionBy("event_date").parquet(f"{staging}/{number}")
+        by_date.append(spark.read.schema(rows.schema).parquet(f"{staging}/{number}"))
+    feed, messages = by_date
+    dates = feed.select("event_date").union(messages.select("event_date")).distinct()
     for (day,) in sorted(dates.collect()):
-        of_day = time_in("time", *day_bounds(day))
+        of_day = F.col("event_date") == F.lit(day)
         update_first_seen(read_first_seen(spark, path), feed.where(of_day), messages.where(of_day), path)
+    remove_staging_dir(spark, staging)
     return read_first_seen(spark, path)
 
 
