@@ -12,6 +12,8 @@ from __future__ import annotations
 import hashlib
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -34,6 +36,20 @@ def build_session(master: str | None = None, app_name: str = "feedlens", **conf:
     return builder.getOrCreate()
 
 
+@contextmanager
+def settings(spark: SparkSession, **values: object) -> Iterator[None]:
+    """Run the jobs of a block with other SQL settings (``_`` in a name stands for ``.``, after ``spark.sql``)."""
+    names = {name: f"spark.sql.{name.replace('_', '.')}" for name in values}
+    before = {key: spark.conf.get(key, None) for key in names.values()}
+    for name, key in names.items():
+        spark.conf.set(key, str(values[name]))
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder of ``spark.checkpoint.dir``; set for local sessions that lack it."""
     configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)

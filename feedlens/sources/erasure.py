@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedlens.functions import utc_date
-from feedlens.session import path_exists
+from feedlens.session import path_exists, settings
 from feedlens.sources.logs import FEED_SCHEMA, MESSAGE_SCHEMA
 
+#: Dates that a task writes side by side; only rows of further ones are sorted by date.
+OPEN_DATES = 40
 SCHEMAS = {"feed_actions": FEED_SCHEMA, "message_actions": MESSAGE_SCHEMA}
 
 
@@ -21,14 +23,14 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path}/_SUCCESS")
 
 
-def _write_all(rows: DataFrame, path: str) -> None:
-    writer = rows.hint("rebalance", F.col("event_date")).write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy("event_date").parquet(path)
+def _write(rows: DataFrame, path: str, overwrite: str) -> None:
+    with settings(rows.sparkSession, maxConcurrentOutputFileWriters=OPEN_DATES):
+        rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite).partitionBy("event_date").parquet(path)
 
 
 def store_log(log: DataFrame, path: str) -> None:
     """Make ``log`` the whole stored log at ``path``, partitioned by the UTC date of ``time``."""
-    _write_all(log.withColumn("event_date", utc_date("time")), path)
+    _write(log.withColumn("event_date", utc_date("time")).hint("rebalance", F.col("event_date")), path, "static")
 
 
 def read_log(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -38,7 +40,7 @@ def read_log(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 def replace_dates(rows: DataFrame, path: str, emptied: list) -> None:
     """Write ``rows`` over their dates in the stored log, and nothing over the ``emptied`` dates."""
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(path)
+    _write(rows, path, "dynamic")
     for date in emptied:
         rows.drop("event_date").where(F.lit(False)).write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
             f"{path}/event_date={date}")
@@ -83,11 +85,11 @@ def erase_accounts(spark: SparkSession, stored: dict[str, str], user_ids: Iterab
                 rows = log.where(F.col("event_date").isin([r["event_date"] for r in held]) & ~erased("user_id"))
                 if "receiver_id" in log.columns:
                     rows = rows.withColumn("receiver_id", F.when(~erased("receiver_id"), F.col("receiver_id")))
-                _write_all(rows, kept)
+                _write(rows, kept, "static")  # read by date, so there is nothing to deal out again
             replace_dates(read_log(spark, kept, name), path, [r["event_date"] for r in held if r["rows_before"] == r["rows_removed"]])
         spark.range(0).write.mode("overwrite").parquet(done)
         if held:  # the copy has served its purpose
-            _write_all(read_log(spark, path, name).where(F.lit(False)), kept)
+            _write(read_log(spark, path, name).where(F.lit(False)), kept, "static")
 
     after = [read_log(spark, path, name).groupBy(F.lit(name).alias("table_name"), "event_date").agg(F.count("*").alias("rows_after"))
              for name, path in stored.items()]

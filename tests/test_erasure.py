@@ -61,3 +61,15 @@ def test_a_stop_while_rewriting_loses_nothing(spark, stored, tmp_path, monkeypat
         erasure.erase_accounts(spark, stored, [1], str(tmp_path / "work"))
     monkeypatch.undo()
     check(spark, stored, erasure.erase_accounts(spark, stored, [1], str(tmp_path / "work")))
+
+
+def test_stored_rows_are_not_dealt_out_again(spark, stored, tmp_path, monkeypatch):
+    write, plans = erasure._write, []
+
+    def noted(rows, path, overwrite):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        write(rows, path, overwrite)
+
+    monkeypatch.setattr(erasure, "_write", noted)
+    check(spark, stored, erasure.erase_accounts(spark, stored, [1], str(tmp_path / "work")))
+    assert len(plans) == 6 and not any("Exchange" in plan for plan in plans)
