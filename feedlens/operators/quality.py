@@ -3,7 +3,9 @@
 Rules are plain column predicates evaluated in one pass. Exact repeats need the
 rows grouped by all columns once; each group then contributes its size to every
 rule it breaks (rules depend only on the row's values), so the whole check is
-one shuffle and one global aggregation per table.
+one shuffle and one global aggregation per table. The rows are dealt out before
+they are grouped: few repeat, so grouping them where they are read would only
+hold all rows of a file in memory.
 """
 
 from __future__ import annotations
@@ -45,7 +47,7 @@ def row_rules(table: str, span_start=SPAN_START, span_end=SPAN_END) -> dict[str,
 def rule_counts(log: DataFrame, table: str, span_start=SPAN_START, span_end=SPAN_END) -> DataFrame:
     """One row per rule of ``table``: (table_name, rule, rows), zero counts included."""
     rules = row_rules(table, span_start, span_end)
-    groups = log.groupBy(*log.columns).agg(F.count("*").alias("_n"))
+    groups = log.repartition("user_id", "time").groupBy(*log.columns).agg(F.count("*").alias("_n"))
     flagged = groups.select("_n", *[cond.alias(name) for name, cond in rules.items()])
     totals = flagged.agg(
         (F.sum("_n") - F.count("*")).alias("repeat"),

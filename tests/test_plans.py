@@ -5,8 +5,10 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from feedlens.operators import segments
+from feedlens.operators import quality, segments
 from feedlens.plans import alerts, daily, reports
+from feedlens.session import settings
+from feedlens.sources import read_feed, table_path
 from tests.conftest import data_dir
 
 CHECKED = {
@@ -101,3 +103,23 @@ def test_latest_attributes_are_taken_from_reduced_rows(spark):
         assert "SortAggregate" in plan
         below = plan[plan.rindex("SortAggregate"):]
         assert "HashAggregate(keys=[event_date" in below
+
+
+def _groups_as_read(df) -> bool:
+    """Whether rows are grouped in the tasks that read them, before any shuffle."""
+    plan = _plan(df)
+    return plan.rfind("HashAggregate") > plan.rfind("Exchange")
+
+
+def test_validation_deals_rows_out_before_grouping(spark):
+    log = read_feed(spark, table_path(data_dir("odd"), "feed_actions"))
+    assert not _groups_as_read(quality.rule_counts(log, "feed_actions"))
+
+
+def test_settings_are_put_back_after_an_error(spark):
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(key, None)
+    with pytest.raises(ConnectionError), settings(spark, maxConcurrentOutputFileWriters=7):
+        assert spark.conf.get(key) == "7"
+        raise ConnectionError
+    assert spark.conf.get(key, None) == before
