@@ -95,6 +95,21 @@ def tagged_rows(feed: DataFrame, messages: DataFrame, span_start=SPAN_START, spa
     return f.unionByName(m)
 
 
+def facts_of(rows: DataFrame) -> DataFrame:
+    """The facts of tagged rows.
+
+    Rows are dealt out by bucket and user before they are grouped. Few users have many rows in a bucket, so
+    grouping them where they are read would hold most rows of a file in memory.
+    """
+    dealt = rows.select(bucket_start("time").alias("bucket"), "src", "user_id", "is_view", "is_like").repartitionByRange(
+        "bucket", "src", "user_id")
+    return dealt.groupBy(utc_date("bucket").alias("date"), "bucket", "src", "user_id").agg(
+        F.count("*").alias("rows"),
+        F.sum("is_view").alias("views"),
+        F.sum("is_like").alias("likes"),
+    )
+
+
 def metrics_from_facts(facts: DataFrame) -> DataFrame:
     """Per bucket: the metric counts from stored facts."""
     feed, msg = F.col("src") == "feed", F.col("src") == "msg"
@@ -128,14 +143,7 @@ class BucketSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         n = int(batch_id)
-        fresh = batch.groupBy(
-            utc_date(bucket_start("time")).alias("date"), bucket_start("time").alias("bucket"), "src", "user_id"
-        ).agg(
-            F.count("*").alias("rows"),
-            F.sum("is_view").alias("views"),
-            F.sum("is_like").alias("likes"),
-        )
-        self._write(fresh, "facts", n, "date")
+        self._write(facts_of(batch), "facts", n, "date")
         facts = spark.read.schema(FACTS_SCHEMA).parquet(f"{self.state_dir}/facts").where(F.col("batch") <= n)
         touched = facts.where(F.col("batch") == n).select("date", "bucket").distinct()
         days = [row["date"] for row in touched.select("date").distinct().collect()]  # at most those of the span

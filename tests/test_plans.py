@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from feedlens.operators import quality, segments
 from feedlens.plans import alerts, daily, reports
 from feedlens.session import settings
-from feedlens.sources import read_feed, table_path
+from feedlens.sources import read_feed, read_messages, table_path
+from feedlens.streaming import buckets
 from tests.conftest import data_dir
 
 CHECKED = {
@@ -116,6 +117,11 @@ def test_validation_deals_rows_out_before_grouping(spark):
     assert not _groups_as_read(quality.rule_counts(log, "feed_actions"))
 
 
+def test_stream_deals_rows_out_before_taking_facts(spark):
+    logs = [reader(spark, table_path(data_dir("odd"), name)) for reader, name in ((read_feed, "feed_actions"), (read_messages, "message_actions"))]
+    assert not _groups_as_read(buckets.facts_of(buckets.tagged_rows(*logs)))
+
+
 def test_settings_are_put_back_after_an_error(spark):
     key = "spark.sql.maxConcurrentOutputFileWriters"
     before = spark.conf.get(key, None)
