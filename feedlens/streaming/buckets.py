@@ -113,11 +113,13 @@ def facts_of(rows: DataFrame) -> DataFrame:
 def metrics_from_facts(facts: DataFrame) -> DataFrame:
     """Per bucket: the metric counts from stored facts."""
     feed, msg = F.col("src") == "feed", F.col("src") == "msg"
-    return facts.groupBy("bucket").agg(
-        F.count_distinct(F.when(feed, F.col("user_id"))).alias("users_action"),
+    users = facts.repartition("bucket", "src", "user_id").groupBy("bucket", "src", "user_id").agg(
+        *[F.sum(c).alias(c) for c in ("rows", "views", "likes")])
+    return users.groupBy("bucket").agg(
+        F.count_if(feed & F.col("user_id").isNotNull()).alias("users_action"),
         F.coalesce(F.sum(F.when(feed, F.col("views"))), F.lit(0)).alias("views"),
         F.coalesce(F.sum(F.when(feed, F.col("likes"))), F.lit(0)).alias("likes"),
-        F.count_distinct(F.when(msg, F.col("user_id"))).alias("users_mess"),
+        F.count_if(msg & F.col("user_id").isNotNull()).alias("users_mess"),
         F.coalesce(F.sum(F.when(msg, F.col("rows"))), F.lit(0)).alias("messages"),
     )
 
@@ -148,7 +150,7 @@ class BucketSink:
         touched = facts.where(F.col("batch") == n).select("date", "bucket").distinct()
         days = [row["date"] for row in touched.select("date").distinct().collect()]  # at most those of the span
         of_days = facts.where(F.col("date").isin(days))
-        self._write(metrics_from_facts(of_days.join(touched, ["date", "bucket"], "left_semi")), "metrics", n)
+        self._write(metrics_from_facts(of_days.join(F.broadcast(touched), ["date", "bucket"], "left_semi")), "metrics", n)
         if self.rules_path and self.outbox and self.lateness is not None:
             self.send_alerts(spark, f"batch-{n:010d}", closed_only=True)
 

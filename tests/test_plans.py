@@ -122,6 +122,12 @@ def test_stream_deals_rows_out_before_taking_facts(spark):
     assert not _groups_as_read(buckets.facts_of(buckets.tagged_rows(*logs)))
 
 
+def test_stream_deals_facts_out_before_counting_users(spark):
+    facts = spark.range(3).selectExpr("timestamp_seconds(id) AS bucket", "'feed' AS src", "id AS user_id", "id AS rows", "id AS views", "id AS likes")
+    plan = _plan(buckets.metrics_from_facts(facts))
+    assert "Expand" not in plan and not _groups_as_read(buckets.metrics_from_facts(facts))
+
+
 def test_settings_are_put_back_after_an_error(spark):
     key = "spark.sql.maxConcurrentOutputFileWriters"
     before = spark.conf.get(key, None)
