@@ -41,7 +41,7 @@ from feedlens.functions import (
 )
 from feedlens.functions.periods import bucket_label, floor_to_bucket
 from feedlens.operators import anomaly
-from feedlens.session import list_subdirs, path_exists
+from feedlens.session import list_subdirs, path_exists, settings
 from feedlens.sources.logs import FEED_SCHEMA, MESSAGE_SCHEMA, read_alert_rules, stream_log
 from feedlens.sources.tables import read_outbox, write_outbox
 
@@ -73,6 +73,8 @@ STREAM_COLUMNS = ["bucket", "users_action", "views", "likes", "ctr", "users_mess
 ALERT_CHANNEL = "alert_stream"
 #: How long after their time rows still arrive.
 LATENESS = dt.timedelta(days=2)
+#: Shuffled bytes that a task of a batch takes. Rows here shrink to about ten bytes, so this is almost a million rows.
+TASK_BYTES = 8 << 20
 
 
 def tagged_rows(feed: DataFrame, messages: DataFrame, span_start=SPAN_START, span_end=SPAN_END) -> DataFrame:
@@ -143,8 +145,11 @@ class BucketSink:
         self.lateness = lateness
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        with settings(batch.sparkSession, adaptive_advisoryPartitionSizeInBytes=TASK_BYTES):
+            self._take(batch, int(batch_id))
+
+    def _take(self, batch: DataFrame, n: int) -> None:
         spark = batch.sparkSession
-        n = int(batch_id)
         self._write(facts_of(batch), "facts", n, "date")
         facts = spark.read.schema(FACTS_SCHEMA).parquet(f"{self.state_dir}/facts").where(F.col("batch") <= n)
         touched = facts.where(F.col("batch") == n).select("date", "bucket").distinct()

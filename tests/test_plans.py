@@ -128,6 +128,14 @@ def test_stream_deals_facts_out_before_counting_users(spark):
     assert "Expand" not in plan and not _groups_as_read(buckets.metrics_from_facts(facts))
 
 
+def test_stream_batches_run_in_tasks_of_bounded_size(spark, monkeypatch):
+    key, seen = "spark.sql.adaptive.advisoryPartitionSizeInBytes", []
+    before = spark.conf.get(key)
+    monkeypatch.setattr(buckets.BucketSink, "_take", lambda self, batch, n: seen.append(spark.conf.get(key)))
+    buckets.BucketSink("unused")(spark.range(1), 0)
+    assert seen == [str(buckets.TASK_BYTES)] and spark.conf.get(key) == before
+
+
 def test_settings_are_put_back_after_an_error(spark):
     key = "spark.sql.maxConcurrentOutputFileWriters"
     before = spark.conf.get(key, None)
