@@ -97,7 +97,7 @@ def _describe(docs: DataFrame, k: int, runs: int) -> DataFrame:
             def sampled(seed: int, expected: float) -> np.ndarray:
                 return np.flatnonzero(mix(tokens, seed) / 2.0**64 * share < expected)
 
-            chosen = [(owner[s], mix(tokens[s], 10 + run)) for run in range(runs) for s in [sampled(100 + run, SAMPLES)]]
+            chosen = [(owner[s], tokens[s]) for run in range(runs) for s in [sampled(100 + run, SAMPLES)]]
             reserve = [(owner[s], tokens[s]) for run in range(runs) for s in [sampled(10_000 + run, RESERVE)]]
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id").cast(pa.int64()), part.column("text_hash"),
@@ -121,17 +121,29 @@ def _least_linked(linked: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         label = further
 
 
-def _brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Within each small bucket, links between sets whose sketches are alike."""
+def _may_be_similar(a: tuple[np.ndarray, ...], b: tuple[np.ndarray, ...], similarity: float) -> np.ndarray:
+    """Whether sets, given as two halves of a sketch and a size, may reach ``similarity``.
+
+    A shingle that only one set has changes one sketch bit at most, so sets can't differ in more bits than in
+    shingles. This tells small sets apart, whose sketches are nearly empty and so look alike.
+    """
+    different = _bits(a[0] ^ b[0]) + _bits(a[1] ^ b[1])
+    shingles_apart = (1 - similarity) / (1 + similarity) * (a[2] + b[2]) + 1e-6
+    near_in_size = np.minimum(a[2], b[2]) >= similarity * np.maximum(a[2], b[2]) - 1e-6
+    return near_in_size & (different <= np.minimum(shingles_apart, MOST_DIFFERENT))
+
+
+def _brute_force(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
+    """Within each small bucket, links between sets whose sketches and sizes are alike."""
     for table, starts in key_groups(batches, "path"):
-        node, s0, s1 = (table.column(c).to_numpy() for c in ("node", "s0", "s1"))
+        node, *sketch = (table.column(c).to_numpy() for c in ("node", "s0", "s1", "size"))
         sizes = np.diff(starts)
         two = starts[:-1][sizes == 2]
-        alike = _bits(s0[two] ^ s0[two + 1]) + _bits(s1[two] ^ s1[two + 1]) <= MOST_DIFFERENT
+        alike = _may_be_similar(tuple(c[two] for c in sketch), tuple(c[two + 1] for c in sketch), similarity)
         out = [np.stack([node[two], node[two + 1]], 1)[alike]]
         for start, size in zip(starts[:-1][sizes > 2].tolist(), sizes[sizes > 2].tolist()):
-            a, b, own = (column[start:start + size] for column in (s0, s1, node))
-            root = _least_linked(_bits(a[:, None] ^ a) + _bits(b[:, None] ^ b) <= MOST_DIFFERENT, own)
+            own, *held = (column[start:start + size] for column in (node, *sketch))
+            root = _least_linked(_may_be_similar(tuple(c[:, None] for c in held), tuple(held), similarity), own)
             out.append(np.stack([own, root], 1)[own != root])
         pairs = np.concatenate(out)
         yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
@@ -141,28 +153,31 @@ def _bits(x: np.ndarray) -> np.ndarray:
     return np.bitwise_count(x.view(np.uint64)).astype(np.int16)
 
 
-def _candidates(sets: DataFrame, space: Workspace, bucket: int) -> DataFrame:
+def _candidates(sets: DataFrame, space: Workspace, bucket: int, similarity: float) -> DataFrame:
     """Links ``a``, ``b`` between sets that met on a chosen path and look alike."""
-    members = sets.select("node", F.posexplode("chosen").alias("run", "paths")).select(
-        "node", "run", F.explode(F.array_distinct("paths")).alias("path"))
+    members = sets.select("node", F.posexplode("chosen").alias("run", "tokens")).select(
+        "node", "run", F.explode("tokens").alias("token")).select(
+        "node", "run", F.xxhash64("run", "token").alias("path"), F.array("token").alias("used"))
     links = []
     for depth in range(SPLITS + 1):
         members = space.save(members, f"members_{depth}")
         full = space.save(members.groupBy("path").agg(F.count("*").alias("n"), F.min("node").alias("least"))
                           .where("n > 1"), f"buckets_{depth}")
         met = members.join(full, "path")
-        small = met.where(F.col("n") <= bucket).select("path", "node").join(sets.select("node", "s0", "s1"), "node")
+        small = met.where(F.col("n") <= bucket).select("path", "node").join(sets.select("node", "s0", "s1", "size"), "node")
         links.append(space.save(small.repartition("path").sortWithinPartitions("path").mapInArrow(
-            _brute_force, "a long, b long").distinct(), f"links_{depth}"))
+            lambda batches: _brute_force(batches, similarity), "a long, b long").distinct(), f"links_{depth}"))
         more = met.where(F.col("n") > bucket)
         if depth == SPLITS:
             links.append(more.where("node <> least").select(F.col("node").alias("a"), F.col("least").alias("b")))
         else:
-            share = F.lit(FURTHER) / F.least("size", F.lit(RESERVE))
-            taken = F.filter(F.col("reserve")[F.col("run")],
-                             lambda t: F.pmod(F.xxhash64("path", t), F.lit(1 << 20)) < share * (1 << 20))
-            members = more.select("path", "node", "run").join(sets.select("node", "size", "reserve"), "node").select(
-                "node", "run", F.explode(F.transform(taken, lambda t: F.xxhash64(F.lit(depth), "path", t))).alias("path"))
+            # a shingle that all sets of the bucket have in common already can't split it
+            share = F.lit(FURTHER) / F.least(F.greatest(F.col("size") - F.size("used"), F.lit(1)), F.lit(RESERVE))
+            taken = F.filter(F.col("reserve")[F.col("run")], lambda t: ~F.array_contains("used", t) & (
+                F.pmod(F.xxhash64("path", t), F.lit(1 << 20)) < share * (1 << 20)))
+            members = more.select("path", "node", "run", "used").join(sets.select("node", "size", "reserve"), "node").select(
+                "node", "run", "path", "used", F.explode(taken).alias("token")).select(
+                "node", "run", F.xxhash64(F.lit(depth), "path", "token").alias("path"), F.array_append("used", F.col("token")).alias("used"))
     out = links[0]
     for more in links[1:]:
         out = out.union(more)
@@ -233,7 +248,7 @@ def similar_documents(docs: DataFrame, similarity: float = 0.8, k: int = 5, reca
     sets = space.save(texts.where("node IS NOT NULL").groupBy("node").agg(
         F.count("*").alias("weight"), F.min(F.struct("doc_id", "text_hash")).alias("first"),
         *[F.first(c).alias(c) for c in ("size", "s0", "s1", "chosen", "reserve")]), "sets")
-    groups = connected_components(_candidates(sets, space, bucket), space, "candidates")
+    groups = connected_components(_candidates(sets, space, bucket, similarity), space, "candidates")
 
     sizes = groups.groupBy("root").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
     wanted = space.save(groups.withColumnRenamed("v", "node").join(sizes, "root").join(

@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
+from feedlens.llm import similar
 from feedlens.llm.similar import similar_documents
 from tests.llm.rows import ODD_TEXTS, documents, prose
 
@@ -64,3 +66,25 @@ def test_short_texts_that_share_a_line_in_full_buckets(spark):
     got = {r["doc_id"]: (r["class_id"], r["n_links"])
            for r in similar_documents(documents(spark, texts), bucket=6).collect()}
     assert got == {9 * i + j: (9 * i, 1 if j else 8) for i in range(250) for j in range(9)}
+
+
+def test_texts_that_share_a_phrase_are_not_compared(spark, monkeypatch):
+    phrase = "read more on our page"  # a line made up for the test
+    docs = spark.createDataFrame([(i, f"{phrase} today word{i}") for i in range(60)], "doc_id long, text string")
+    compare, compared = similar._exact, []
+
+    def counted(rows, *args):
+        compared.append(rows.count())
+        return compare(rows, *args)
+
+    monkeypatch.setattr(similar, "_exact", counted)
+    assert similar_documents(docs, bucket=10).where("n_links > 0 OR class_id <> doc_id").count() == 0
+    assert compared == [0]
+
+
+def test_small_sets_differ_in_few_sketch_bits():
+    def pair(size, other_size):
+        return [(np.array([bits]), np.array([0]), np.array([n])) for bits, n in ((0b111, size), (0, other_size))]
+
+    assert [bool(similar._may_be_similar(*pair(*sizes), 0.8)[0]) for sizes in ((5, 5), (13, 13), (14, 14), (80, 100), (79, 100))] == [
+        False, False, True, True, False]
