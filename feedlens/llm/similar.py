@@ -111,11 +111,17 @@ def _describe(docs: DataFrame, k: int, runs: int) -> DataFrame:
                   "chosen array<array<long>>, reserve array<array<long>>")
 
 
+def _row_slices(n: int) -> list[slice]:
+    """Slices of the rows of an n x n matrix, so that steps need no further matrices of its size."""
+    return [slice(start, start + 256) for start in range(0, n, 256)]
+
+
 def _least_linked(linked: np.ndarray, nodes: np.ndarray) -> np.ndarray:
     """The smallest node that each row of a symmetric link matrix reaches."""
     label = nodes
     while True:
-        further = np.where(linked, label[None, :], np.iinfo(np.int64).max).min(axis=1)
+        further = np.concatenate([np.where(linked[part], label[None, :], np.iinfo(np.int64).max).min(axis=1)
+                                  for part in _row_slices(len(nodes))])
         if np.array_equal(further, label):
             return label
         label = further
@@ -200,8 +206,9 @@ def _exact(docs: DataFrame, k: int, similarity: float) -> DataFrame:
                 linked = _similar(tokens, similarity)
                 counted = linked & (own[0] == other[0] or block[:, None] != block)
                 np.fill_diagonal(counted, False)
+                links = np.concatenate([counted[part] @ weight for part in _row_slices(len(node))])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(node), pa.array(counted @ weight), pa.array(_least_linked(linked, node))],
+                    [pa.array(node), pa.array(links), pa.array(_least_linked(linked, node))],
                     ["node", "links", "least"])
 
     return docs.mapInArrow(compare, "node long, links long, least long")
@@ -222,7 +229,9 @@ def _similar(sets: list[np.ndarray], similarity: float) -> np.ndarray:
         holds = np.zeros((len(sets), 2048), np.float32)
         holds[row[start:end], column[start:end] - first] = 1
         common += holds @ holds.T
-    linked = common >= similarity * (size[:, None] + size - common) - 1e-3
+    linked = np.empty(common.shape, bool)
+    for part in _row_slices(len(sets)):
+        linked[part] = common[part] >= similarity * (size[part, None] + size - common[part]) - 1e-3
     np.fill_diagonal(linked, True)
     return linked
 
