@@ -25,25 +25,36 @@ def text_encoder(path: str) -> TextEncoder:
     return TextEncoder(path)
 
 
+class _KnownWords(dict):
+    """Ids of words that came up again; those of the ``new`` ones are found as well."""
+
+    def __init__(self):
+        super().__init__()
+        self.new: dict[bytes | str, bytes] = {}
+
+    def __missing__(self, word: bytes | str) -> bytes:
+        return self.new[word]
+
+
 class TextEncoder:
     """Ids of whole texts as little-endian unsigned 32-bit integers, as the tokenizer gives them without adding special tokens.
 
     It serves tokenizers that cut texts at white space before they merge
     anything, which makes the ids of a text those of its words in a row. Ids of
-    words are kept for the next texts in two generations of ``max_words / 2`` words: a word
-    that is seen again moves to the younger one, and the older one is dropped when that is
-    full. Texts that may hold a special token are encoded as a whole.
+    words are kept for the next texts. Most words of a corpus never come up again: new ones
+    are dropped when they are more than ``max_words``, and only those seen
+    in a second call stay, as many at most. That keeps the encoder small while its process does other work.
+    Texts that may hold a special token are encoded as a whole.
     """
 
-    def __init__(self, path: str, max_words: int = 2_000_000):
+    def __init__(self, path: str, max_words: int = 400_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_file(path)
         self._special = [token.content.lower().encode() for token in self._tokenizer.get_added_tokens_decoder().values()]
         drops_space = not self._tokenizer.encode(" \n", add_special_tokens=False).ids
         self._words = bytes.split if drops_space else lambda text: _SPACED_WORD.findall(text.decode())
-        self._known: dict[bytes | str, bytes] = {}
-        self._older: dict[bytes | str, bytes] = {}
-        self._max_words = max_words // 2
+        self._known = _KnownWords()
+        self._max_words = max_words
 
     @property
     def vocabulary_size(self) -> int:
@@ -54,21 +65,20 @@ class TextEncoder:
         lowered = [text.lower() for text in texts]
         whole = {i for i, text in enumerate(lowered) if any(token in text for token in self._special)}
         words = [[] if i in whole else self._words(text) for i, text in enumerate(texts)]
-        distinct = set().union(*words)
-        missing = distinct.difference(self._known)
-        if len(self._known) + len(missing) > self._max_words:
-            self._older, self._known = self._known, {}
-            missing = distinct
-        known, older, new = self._known, self._older, []
-        for word in missing:
-            if word in older:
-                known[word] = older[word]
-            else:
-                new.append(word)
+        known = self._known
+        if len(known) > self._max_words:  # only the words of this call are taken over
+            known.new = dict(known)
+            known.clear()
+        missing = set().union(*words).difference(known)
+        again = missing.intersection(known.new)
+        known.update((word, known.new.pop(word)) for word in again)
+        if len(known.new) > self._max_words:
+            known.new = {}
+        new = list(missing - again)
         for start in range(0, len(new), 10_000):
             part = new[start:start + 10_000]
             plain = [w.decode() if isinstance(w, bytes) else w for w in part]
-            known.update(zip(part, self._ids(plain)))
+            known.new.update(zip(part, self._ids(plain)))
         return [self._ids([text.decode()])[0] if i in whole else b"".join(map(known.__getitem__, words[i])) for i, text in enumerate(texts)]
 
     def _ids(self, texts: list[str]) -> list[bytes]:

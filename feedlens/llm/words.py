@@ -28,7 +28,7 @@ class _Known(dict):
 class WordHashes:
     """Hashes of words, kept for the next texts until there are more than ``max_words``."""
 
-    def __init__(self, max_words: int = 1_000_000):
+    def __init__(self, max_words: int = 250_000):
         self._known = _Known()
         self._max_words = max_words
 

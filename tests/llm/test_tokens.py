@@ -35,6 +35,22 @@ def test_encoder_equals_the_tokenizer_on_whole_texts(name):
     assert got == whole_text_ids(name, TEXTS)
 
 
+def test_encoder_stays_small_over_words_that_come_once(monkeypatch):
+    encoder = TextEncoder(tokenizer_path("word_bpe_49k.json"))
+    monkeypatch.setattr(encoder, "_ids", lambda texts: [b"made-up ids" for _ in texts])
+    for start in range(0, 1_600_000, 100_000):
+        encoder.encode([b"often " + b" ".join(b"once%d" % i for i in range(start, start + 100_000))])
+    assert b"often" in encoder._known
+    assert sum(type(x) is bytes and x.startswith(b"once") for x in [*encoder._known, *getattr(encoder._known, "new", ())]) <= 500_000
+
+
+def test_words_are_right_after_others_were_dropped():
+    name, texts = "byte_bpe_50k.json", [prose(i, 60, 300) for i in range(40)]
+    encoder = TextEncoder(tokenizer_path(name), max_words=40)
+    got = [np.frombuffer(encoder.encode([text.encode()])[0], "<u4").tolist() for text in texts]
+    assert got == whole_text_ids(name, texts)
+
+
 def test_perfect_hash_is_minimal_and_perfect():
     keys = np.random.default_rng(1).integers(0, 1 << 62, 5000).astype(np.uint64)
     keys = np.unique(keys)
