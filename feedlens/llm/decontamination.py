@@ -19,12 +19,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.llm.batches import text_bytes, text_slices
+from feedlens.llm.hash_filter import BITS, hash_filter
 from feedlens.llm.words import WordHashes, plain_words, shingles
 from feedlens.llm.workspace import Workspace
 
 _MARK = "print:bigint,at:int,before:int,need:int,around:binary"
 _SCANNED = f"row long, id long, text_hash long, n_words long, marks array<struct<{_MARK}>>"
-_FILTER_BITS = 1 << 23
 
 
 def winnow(grams: np.ndarray, window: int) -> np.ndarray:
@@ -60,7 +60,7 @@ def _scan(rows: DataFrame, span: int, k: int, short: list[int], wanted: np.ndarr
                     size = lengths[owner[:len(grams)]]
                     chosen &= size >= span if need == span else size == need
                 else:
-                    chosen &= wanted[(grams % np.uint64(_FILTER_BITS)).astype(np.int64)]
+                    chosen &= wanted[(grams % np.uint64(BITS)).astype(np.int64)]
                 for at in np.flatnonzero(chosen).tolist():
                     first, text = int(starts[owner[at]]), owner[at]
                     left = max(first, at - need + length)
@@ -122,14 +122,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, span: int = 10, k:
     short = [r[0] for r in prints.where(f"n_words between 1 and {span - 1}").select("n_words").distinct().collect()]
     prints = prints.select(F.col("id").alias("item"), F.explode("marks").alias("theirs")).distinct()
 
-    place = F.col("theirs.print").bitwiseAND(F.lit(_FILTER_BITS - 1)) + 1  # bitmap functions count from 1
-    bitmap = prints.select(place.alias("p")).groupBy(F.bitmap_bucket_number("p").alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("p")).alias("bits")).collect()
-    wanted = np.zeros(_FILTER_BITS, bool)
-    for bucket, bits in bitmap:
-        part = np.unpackbits(np.frombuffer(bits, np.uint8), bitorder="little").astype(bool)
-        wanted[(bucket - 1) * len(part):bucket * len(part)] = part[:_FILTER_BITS - (bucket - 1) * len(part)]
-
+    wanted = hash_filter(prints, F.col("theirs.print"))
     scanned = space.save(_scan(docs.select(F.col("doc_id").alias("id"), "text"), span, k, short, wanted), "documents")
     pairs = scanned.select("row", F.explode("marks").alias("ours")).join(
         prints, (F.col("ours.print") == F.col("theirs.print")) & (F.col("ours.need") == F.col("theirs.need")))

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from feedlens.llm.batches import key_groups, text_bytes, text_slices
 from feedlens.llm.components import connected_components
+from feedlens.llm.hash_filter import BITS, hash_filter
 from feedlens.llm.perfect_hash import mix
 from feedlens.llm.words import WordHashes, plain_words, shingles
 from feedlens.llm.workspace import Workspace
@@ -263,21 +264,23 @@ def similar_documents(docs: DataFrame, similarity: float = 0.8, k: int = 5, reca
     wanted = space.save(groups.withColumnRenamed("v", "node").join(sizes, "root").join(
         sets.select("node", "weight", "first"), "node").select("node", "root", "blocks", "weight", "first.*"), "wanted")
 
+    chosen = hash_filter(wanted, F.xxhash64("doc_id", "text_hash"))
+
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHashes()
-        for part in text_slices(batches):
+        for part in text_slices(batch.filter(pa.array(chosen[batch.column("mark").to_numpy() & (BITS - 1)])) for batch in batches):
             found, owner = shingle_sets(text_bytes(part), hasher, k)
             bounds = np.searchsorted(owner, np.arange(part.num_rows + 1)).tolist()
             found = found.astype(np.uint32)
             packed = [found[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
-            yield pa.RecordBatch.from_arrays(
-                [*(part.column(c) for c in ("node", "root", "blocks", "weight")), pa.array(packed, pa.binary())],
-                ["node", "root", "blocks", "weight", "tokens"])
-
-    source = docs.select(F.col("doc_id").alias("id"), "text")
-    held = source.join(wanted, F.col("id").eqNullSafe(F.col("doc_id")) & (F.xxhash64("text") == F.col("text_hash")))
-    held = (held.select("node", "root", "blocks", "weight", "text").dropDuplicates(["node"])
-            .mapInArrow(tokens, "node long, root long, blocks int, weight long, tokens binary"))
+            yield pa.RecordBatch.from_arrays([part.column("id"), part.column("hash"), pa.array(packed, pa.binary())],
+                                             ["id", "hash", "tokens"])
+
+    # texts stay where they are read: only the shingles of those to compare are shuffled
+    source = docs.select(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("hash"), "text")
+    source = source.select("*", F.xxhash64("id", "hash").alias("mark")).mapInArrow(tokens, "id long, hash long, tokens binary")
+    held = source.join(wanted, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("text_hash")))
+    held = held.select("node", "root", "blocks", "weight", "tokens").dropDuplicates(["node"])
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     parts = (held.withColumn("block", own)
              .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))

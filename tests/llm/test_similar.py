@@ -82,6 +82,20 @@ def test_texts_that_share_a_phrase_are_not_compared(spark, monkeypatch):
     assert compared == [0]
 
 
+def test_texts_are_not_shuffled(spark, monkeypatch):
+    compare, plans = similar._exact, []
+
+    def planned(rows, *args):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return compare(rows, *args)
+
+    monkeypatch.setattr(similar, "_exact", planned)
+    docs = spark.createDataFrame([(i, prose(i % 5, 40)) for i in range(20)], "doc_id int, text string")
+    assert {r["n_links"] for r in similar_documents(docs).collect()} == {3}
+    joined = plans[0][plans[0].index("Join"):]
+    assert "MapInArrow" in joined  # below the join, only shingles of texts to compare leave the scan
+
+
 def test_small_sets_differ_in_few_sketch_bits():
     def pair(size, other_size):
         return [(np.array([bits]), np.array([0]), np.array([n])) for bits, n in ((0b111, size), (0, other_size))]
