@@ -20,12 +20,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.llm.batches import text_bytes, text_slices
+from feedlens.llm.batches import text_slices
 from feedlens.llm.workspace import Workspace
 
 SIZE, CONTEXT, NOISE = 32, 2, 128
@@ -35,9 +36,18 @@ END = b"\n"  # no word holds white space
 _SCORED = ("row long, doc_id long, n_tokens long, n_known long, counts_log double, model_log double, rare array<bigint>")
 
 
-def tokens_of(text: bytes) -> list[bytes]:
-    """Words between ASCII white space, A-Z in lower case, and an end."""
-    return [*text.lower().split(), END]
+def numbered_tokens(texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """Distinct tokens of texts, the number of every token, and each text's count of them.
+
+    Tokens are the words between ASCII white space, A-Z in lower case, and an end behind each text, which has number 0.
+    """
+    split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    words = split.flatten()
+    filled = pc.binary_length(words).to_numpy() > 0  # white space around a text leaves empty words
+    lengths = np.add.reduceat(filled.astype(np.int64), split.offsets.to_numpy()[:-1])
+    coded = words.filter(pa.array(filled)).dictionary_encode()
+    numbers = np.insert(coded.indices.to_numpy() + 1, np.cumsum(lengths), 0)
+    return [END, *coded.dictionary.cast(pa.binary()).to_pylist()], numbers, lengths + 1
 
 
 def _hashes(words: list[bytes]) -> np.ndarray:
@@ -77,18 +87,14 @@ class _Words:
     def __init__(self, vocabulary: Vocabulary):
         self.v = vocabulary
 
-    def read(self, texts: list[bytes]) -> tuple[np.ndarray, ...]:
-        split = [tokens_of(text) for text in texts]
-        words = [w for text in split for w in text]
-        numbers: dict[bytes, int] = {w: i for i, w in enumerate(dict.fromkeys(words))}
-        distinct, at = list(numbers), np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
+    def read(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
+        distinct, at, lengths = numbered_tokens(texts)
         hashes = _hashes(distinct)
         place = np.minimum(np.searchsorted(self.v.hashes, hashes), len(self.v.hashes) - 1)
         frequent = self.v.hashes[place] == hashes
         others = len(self.v.unit_counts) - self.v.endings + _endings(distinct) % self.v.endings
         units = np.where(frequent, self.v.units[place], others)
         counts = np.where(frequent, self.v.counts[place], 0)
-        lengths = np.array([len(text) for text in split])
         return lengths, units[at], counts[at], frequent[at], hashes[at]
 
 
@@ -166,19 +172,32 @@ class Model:
             self._squares = [np.full_like(p, 1e-3) for p in self.parts]
         odds, ends = np.log(NOISE * self.noise).astype(np.float32), np.cumsum(self.noise)
 
-        def update(part: int, rows: np.ndarray, steps: np.ndarray) -> None:
+        def update(rows: np.ndarray, steps: dict[int, np.ndarray]) -> None:
             order = np.argsort(rows, kind="stable")
-            rows = rows[order]
+            rows = rows.take(order)
             starts = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
-            step, rows = np.add.reduceat(steps[order], starts) / n, rows[starts]
-            self._squares[part][rows] += step**2
-            self.parts[part][rows] += rate * step / np.sqrt(self._squares[part][rows])
-
+            rows = rows.take(starts)
+            for part, step in steps.items():
+                move(part, rows, np.add.reduceat(step.take(order, 0), starts))
+
+        def move(part: int, rows: np.ndarray, step: np.ndarray) -> None:
+            step /= n
+            squares = self._squares[part].take(rows, 0)
+            squares += step * step
+            self._squares[part][rows] = squares
+            step *= rate
+            step /= np.sqrt(squares, out=squares)
+            step += self.parts[part].take(rows, 0)
+            self.parts[part][rows] = step
+
+        # numbers of 16 bits are sorted several times as fast
+        small = np.uint16 if len(given) <= 1 << 16 else np.int64
+        units, contexts = units.astype(small), (contexts % len(given)).astype(small)
         for i in range(0, len(units), batch):
             u, c = units[i:i + batch], contexts[:, i:i + batch]
             n = len(u)
-            noise = np.minimum(np.searchsorted(ends, draw.random(NOISE)), len(ends) - 1)
-            before, own, drawn = [given[x] for x in c], target[u], target[noise]
+            noise = np.minimum(np.searchsorted(ends, draw.random(NOISE)), len(ends) - 1).astype(small)
+            before, own, drawn = [given.take(x, 0) for x in c], target.take(u, 0), target.take(noise, 0)
             vector = sum(g * s for g, s in zip(before, scale))
             false = vector @ drawn.T
             false += bias[noise] - odds[noise]
@@ -188,11 +207,10 @@ class Model:
             back -= false @ drawn
             to_scale = np.stack([np.einsum("ij,ij->j", back, g) for g in before])
             to_given = np.concatenate([back * s for s in scale])
-            both = np.concatenate([u, noise])
-            update(1, both, np.concatenate([missed[:, None] * vector, -(false.T @ vector)]))
-            update(3, both, np.concatenate([missed, -false.sum(0)]))
-            update(0, c.ravel() % len(given), to_given)
-            update(2, np.arange(CONTEXT), to_scale)
+            update(np.concatenate([u, noise]), {1: np.concatenate([missed[:, None] * vector, -(false.T @ vector)]),
+                                                3: np.concatenate([missed, -false.sum(0)])})
+            update(c.ravel(), {0: to_given})
+            move(2, np.arange(CONTEXT), to_scale)
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -206,8 +224,8 @@ def count_words(docs: DataFrame) -> DataFrame:
                                                pa.array(list(counts.values()), pa.int64())], ["hash", "ending", "n"])
 
         for part in text_slices(batches):
-            for text in text_bytes(part):
-                counts.update(tokens_of(text))
+            words, numbers, _ = numbered_tokens(part.column("text"))
+            counts.update(dict(zip(words, np.bincount(numbers).tolist())))
             if len(counts) > 500_000:
                 yield counted()
                 counts.clear()
@@ -256,7 +274,7 @@ def train(docs: DataFrame, vocabulary: Vocabulary, rate: float = 0.1) -> Model:
         words, model, seen = _Words(vocabulary), Model(vocabulary.unit_counts), 0
         draw = np.random.default_rng(TaskContext.get().partitionId())
         for part in text_slices(batches):
-            lengths, units, *_ = words.read(text_bytes(part))
+            lengths, units, *_ = words.read(part.column("text"))
             model.learn(units, _contexts(units, lengths, len(vocabulary.unit_counts)), draw, rate)
             seen += len(units)
         if seen:
@@ -309,7 +327,7 @@ def score_texts(docs: DataFrame, training: DataFrame, most_words: int = 200_000)
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, row = _Words(vocabulary), TaskContext.get().partitionId() << 40
         for part in text_slices(batches):
-            lengths, units, count, frequent, hashes = words.read(text_bytes(part))
+            lengths, units, count, frequent, hashes = words.read(part.column("text"))
             starts, log = np.cumsum(lengths) - lengths, np.log10(count + 1.0)
             likely = model.log_probabilities(units, _contexts(units, lengths, len(vocabulary.unit_counts))) / np.log(10)
             within = log - vocabulary.shared_log[units]

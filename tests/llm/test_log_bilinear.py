@@ -8,8 +8,9 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
-from feedlens.llm.log_bilinear import BROAD, SINGLE, Model, _contexts, score_texts, with_totals
+from feedlens.llm.log_bilinear import BROAD, SINGLE, Model, _contexts, numbered_tokens, score_texts, with_totals
 from tests.llm.rows import ODD_TEXTS, documents
 
 
@@ -17,6 +18,13 @@ def tokens(text):
     return [*re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")), None]
 
 
+def test_tokens_have_numbers():
+    words, numbers, lengths = numbered_tokens(pa.array(ODD_TEXTS))
+    want = [[b"\n" if t is None else t.encode() for t in tokens(text)] for text in ODD_TEXTS]
+    assert [words[i] for i in numbers] == sum(want, []) and lengths.tolist() == [len(w) for w in want]
+    assert len(words) == len(set(words))
+
+
 def two_languages(seed, n):
     draw = random.Random(seed)
     letters = "abcde" if seed % 2 else "vwxyz"
