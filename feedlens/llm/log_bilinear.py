@@ -47,7 +47,7 @@ def numbered_tokens(texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarra
     lengths = np.add.reduceat(filled.astype(np.int64), split.offsets.to_numpy()[:-1])
     coded = words.filter(pa.array(filled)).dictionary_encode()
     numbers = np.insert(coded.indices.to_numpy() + 1, np.cumsum(lengths), 0)
-    return [END, *coded.dictionary.cast(pa.binary()).to_pylist()], numbers, lengths + 1
+    return [END, *coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)], numbers, lengths + 1
 
 
 def _hashes(words: list[bytes]) -> np.ndarray:
