@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from feedlens.llm.batches import text_bytes, text_slices
 from feedlens.llm.hash_filter import BITS, hash_filter
-from feedlens.llm.words import WordHashes, plain_words, shingles
+from feedlens.llm.words import WORDS_BYTES, WordHashes, plain_words, shingles
 from feedlens.llm.workspace import Workspace
 
 _MARK = "print:bigint,at:int,before:int,need:int,around:binary"
@@ -46,7 +46,7 @@ def _scan(rows: DataFrame, span: int, k: int, short: list[int], wanted: np.ndarr
     """
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, row = WordHashes(), TaskContext.get().partitionId() << 40
-        for part in text_slices(batches):
+        for part in text_slices(batches, max_bytes=WORDS_BYTES):
             texts = [plain_words(text) for text in text_bytes(part)]
             lengths = np.array([len(words) for words in texts], np.int64)
             words = [word for text in texts for word in text]

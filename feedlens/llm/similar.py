@@ -26,7 +26,7 @@ from feedlens.llm.batches import key_groups, text_bytes, text_slices
 from feedlens.llm.components import connected_components
 from feedlens.llm.hash_filter import BITS, hash_filter
 from feedlens.llm.perfect_hash import mix
-from feedlens.llm.words import WordHashes, plain_words, shingles
+from feedlens.llm.words import WORDS_BYTES, WordHashes, plain_words, shingles
 from feedlens.llm.workspace import Workspace
 
 #: Shingles that a set samples in each run, and per further split of a full bucket.
@@ -82,7 +82,7 @@ def _describe(docs: DataFrame, k: int, runs: int) -> DataFrame:
     """For each document its set's hash and size, sketch, and each run's sampled shingles and reserve."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHashes()
-        for part in text_slices(batches):
+        for part in text_slices(batches, max_bytes=WORDS_BYTES):
             n = part.num_rows
             tokens, owner = shingle_sets(text_bytes(part), hasher, k)
             size = np.bincount(owner, minlength=n)
@@ -268,7 +268,8 @@ def similar_documents(docs: DataFrame, similarity: float = 0.8, k: int = 5, reca
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHashes()
-        for part in text_slices(batch.filter(pa.array(chosen[batch.column("mark").to_numpy() & (BITS - 1)])) for batch in batches):
+        wanted_rows = (batch.filter(pa.array(chosen[batch.column("mark").to_numpy() & (BITS - 1)])) for batch in batches)
+        for part in text_slices(wanted_rows, max_bytes=WORDS_BYTES):
             found, owner = shingle_sets(text_bytes(part), hasher, k)
             bounds = np.searchsorted(owner, np.arange(part.num_rows + 1)).tolist()
             found = found.astype(np.uint32)

@@ -10,6 +10,8 @@ from feedlens.llm.perfect_hash import mix
 #: Keeps 0-9, a-z and all non-ASCII bytes, lower-cases A-Z, turns the rest into spaces.
 _LETTERS = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in range(256)).lower()
 _FACTOR = 0x9E3779B97F4A7C15
+#: UTF-8 bytes of text whose words a task holds at a time; as Python objects they take several times as much.
+WORDS_BYTES = 1 << 19
 
 
 def plain_words(text: bytes) -> list[bytes]:
@@ -28,7 +30,7 @@ class _Known(dict):
 class WordHashes:
     """Hashes of words, kept for the next texts until there are more than ``max_words``."""
 
-    def __init__(self, max_words: int = 250_000):
+    def __init__(self, max_words: int = 60_000):
         self._known = _Known()
         self._max_words = max_words
 
